@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from viewsight.functions.categories import row_seconds
 from viewsight.functions.scoring import band_score, monetary_score, rfm_cell, rfm_score_text, segment
 from viewsight.operators.profile import month_of
-from viewsight.spec import DEFAULT_RFM, DEFAULT_USAGE, RfmSpec, UsageSpec
+from viewsight.spec import DEFAULT_RFM, DEFAULT_USAGE, RfmSpec, UsageSpec, duration_column
 
 RFM_COLUMNS = [
     "Contract",
@@ -40,21 +40,34 @@ def month_period(month: str) -> tuple[dt.date, dt.date]:
     return dt.date(year, mon, 1), dt.date(year, mon, calendar.monthrange(year, mon)[1])
 
 
-def _measures(daily: DataFrame, keys: list, spec: UsageSpec) -> DataFrame:
+def measures(daily: DataFrame, keys: list, spec: UsageSpec = DEFAULT_USAGE, with_categories: bool = False) -> DataFrame:
+    """Latest date, distinct active days and summed seconds per key, in one aggregate.
+
+    With `with_categories`, the per-category totals (for Taste) are computed in
+    the same pass.
+    """
     seconds = row_seconds([F.col(c) for c in spec.daily_columns()])
-    return daily.groupBy(*keys).agg(
+    aggs = [
         F.max("Date").alias("last_date"),
         F.size(F.collect_set("Date")).alias("Frequency"),
         F.sum(seconds).alias("Monetary"),
-    )
+    ]
+    if with_categories:
+        aggs += [F.sum(duration_column(c)).alias(duration_column(c)) for c in spec.categories]
+    return daily.groupBy(*keys).agg(*aggs)
+
+
+def score(measured: DataFrame, period_end, period_days, rfm: RfmSpec = DEFAULT_RFM) -> DataFrame:
+    """Add Recency, the three scores, RFM_CELL, RFM_SCORE and Segment to measures."""
+    return _score(measured, period_end, period_days, rfm)
 
 
-def _score(measures: DataFrame, period_end, period_days, rfm: RfmSpec) -> DataFrame:
+def _score(measured: DataFrame, period_end, period_days, rfm: RfmSpec) -> DataFrame:
     r = F.col("R_Score")
     f = F.col("F_Score")
     m = F.col("M_Score")
     return (
-        measures.withColumn("Recency", F.datediff(period_end, F.col("last_date")))
+        measured.withColumn("Recency", F.datediff(period_end, F.col("last_date")))
         .withColumn("R_Score", band_score(F.col("Recency"), rfm.recency_bands))
         .withColumn("F_Score", band_score(F.col("Frequency"), rfm.frequency_bands))
         .withColumn("M_Score", monetary_score(F.col("Monetary"), period_days, rfm))
@@ -77,7 +90,7 @@ def rfm_segments(
     """
     in_period = daily.filter(F.col("Date").between(F.lit(start), F.lit(end)))
     days = (end - start).days + 1
-    scored = _score(_measures(in_period, ["Contract"], spec), F.lit(end), F.lit(days), rfm)
+    scored = _score(measures(in_period, ["Contract"], spec), F.lit(end), F.lit(days), rfm)
     return scored.select(
         "Contract",
         F.col("Recency").cast("int").alias("Recency"),
@@ -97,10 +110,10 @@ def rfm_for_month(daily: DataFrame, month: str, spec: UsageSpec = DEFAULT_USAGE,
 
 def rfm_every_month(daily: DataFrame, spec: UsageSpec = DEFAULT_USAGE, rfm: RfmSpec = DEFAULT_RFM) -> DataFrame:
     """Scores per (Month, Contract) for every calendar month present, each month its own period."""
-    measures = _measures(daily.withColumn("Month", month_of("Date")), ["Month", "Contract"], spec)
+    measured = measures(daily.withColumn("Month", month_of("Date")), ["Month", "Contract"], spec)
     period_end = F.last_day(F.col("last_date"))
     period_days = F.dayofmonth(period_end)
-    scored = _score(measures, period_end, period_days, rfm)
+    scored = _score(measured, period_end, period_days, rfm)
     return scored.select(
         "Month",
         "Contract",
