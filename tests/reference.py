@@ -1,0 +1,69 @@
+"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+
+TABLES = ("view_log", "log_feed", "usage_daily", "app_catalog")
+
+
+def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    rows = cur.fetchall()
+    con.close()
+    return cols, rows
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "__int__") and type(v).__name__ in ("Decimal", "int64", "int32"):
+        return int(v)
+    return v
+
+
+def multiset(rows) -> Counter:
+    return Counter(tuple(_norm(x) for x in r) for r in rows)
+
+
+def compare(spark_df, base_dir: str, sql: str) -> list[str]:
+    """Differences between the Spark result and the SQL result (empty when equal as multisets)."""
+    problems = []
+    cols, expected = duckdb_rows(base_dir, sql)
+    got_cols = spark_df.columns
+    if [c.lower() for c in cols] != [c.lower() for c in got_cols]:
+        problems.append(f"columns differ: spark {got_cols} vs sql {cols}")
+        return problems
+    got = multiset(spark_df.collect())
+    want = multiset(expected)
+    if got != want:
+        missing = want - got
+        extra = got - want
+        problems.append(
+            f"rows differ: {sum(missing.values())} missing, {sum(extra.values())} extra; "
+            f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}"
+        )
+    return problems

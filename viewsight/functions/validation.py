@@ -31,9 +31,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters trimmed as white space around text fields.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_spaces(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_missing_text(c: Column | str, spec: UsageSpec = DEFAULT_USAGE) -> Column:

@@ -198,3 +198,197 @@ CLEAN_LOG_SCHEMA = T.StructType(
         T.StructField("TotalDuration", T.LongType()),
     ]
 )
+
+
+# --- Reference SQL (DuckDB, over views named like the tables) -------------
+
+# Validated raw records: flattened fields, file day, parsed duration, first failing test.
+VALIDATED_LOG_SQL = r"""
+WITH flat AS (
+  SELECT file_name, _id, _source IS NOT NULL AS has_source,
+         _source.Contract AS Contract, _source.Mac AS Mac,
+         _source.TotalDuration AS TotalDuration, _source.AppName AS AppName
+  FROM view_log
+), dated AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(file_name, '[0-9]{8}\.json')
+         THEN CAST(try_strptime(substr(file_name, 1, 8), '%Y%m%d') AS DATE) END AS Date,
+    CASE WHEN regexp_full_match(trim(TotalDuration), '[+-]?[0-9]+')
+         THEN try_cast(trim(TotalDuration) AS BIGINT) END AS Duration
+  FROM flat
+), validated AS (
+  SELECT *,
+    CASE WHEN NOT has_source THEN 'no_source'
+         WHEN Date IS NULL THEN 'bad_file_name'
+         WHEN Contract IS NULL OR Contract = '' OR contains(Contract, 'None')
+              OR contains(Contract, 'NULL') OR lower(trim(Contract)) = 'nan' THEN 'bad_contract'
+         WHEN AppName IS NULL OR AppName = '' OR contains(AppName, 'None')
+              OR contains(AppName, 'NULL') OR lower(trim(AppName)) = 'nan' THEN 'bad_app'
+         WHEN TotalDuration IS NULL OR TotalDuration = '' OR contains(TotalDuration, 'None')
+              OR contains(TotalDuration, 'NULL') OR lower(trim(TotalDuration)) = 'nan'
+              OR Duration IS NULL THEN 'bad_duration'
+    END AS reason,
+    CASE WHEN AppName IN ('CHANNEL', 'KPLUS') THEN 'TV'
+         WHEN AppName IN ('VOD', 'FIMS', 'BHD') THEN 'Movie'
+         WHEN AppName = 'RELAX' THEN 'Relax'
+         WHEN AppName = 'CHILD' THEN 'Child'
+         WHEN AppName = 'SPORT' THEN 'Sport'
+         ELSE 'Error' END AS Category
+  FROM dated
+), clean AS (
+  SELECT file_name, Date, Contract, AppName, Category, Duration AS TotalDuration, Mac
+  FROM validated WHERE reason IS NULL
+), cells AS (
+  SELECT Contract, Date, Category, CAST(sum(TotalDuration) AS BIGINT) AS TotalDuration
+  FROM clean WHERE Category <> 'Error' GROUP BY Contract, Date, Category
+), daily AS (
+  SELECT Contract, Date,
+    max(TotalDuration) FILTER (WHERE Category = 'Relax') AS Relax_Duration,
+    max(TotalDuration) FILTER (WHERE Category = 'Movie') AS Movie_Duration,
+    max(TotalDuration) FILTER (WHERE Category = 'Child') AS Child_Duration,
+    max(TotalDuration) FILTER (WHERE Category = 'Sport') AS Sport_Duration,
+    max(TotalDuration) FILTER (WHERE Category = 'TV') AS TV_Duration
+  FROM cells WHERE TotalDuration BETWEEN 0 AND 86400
+  GROUP BY Contract, Date
+)
+"""
+
+FLATTEN_ENVELOPE_SQL = VALIDATED_LOG_SQL + "SELECT file_name, Contract, Mac, TotalDuration, AppName FROM flat"
+
+DATE_FROM_FILE_NAME_SQL = (
+    VALIDATED_LOG_SQL + "SELECT file_name, any_value(Date) AS Date, count(*) AS records FROM dated GROUP BY file_name"
+)
+
+CLEAN_LOG_SQL = VALIDATED_LOG_SQL + "SELECT Date, Contract, AppName, TotalDuration FROM clean"
+
+MISSING_LOG_ROWS_SQL = (
+    VALIDATED_LOG_SQL
+    + "SELECT file_name, Contract, AppName, TotalDuration, reason FROM validated WHERE reason IS NOT NULL"
+)
+
+COUNT_MISSING_SQL = (
+    VALIDATED_LOG_SQL + "SELECT reason, count(*) AS rows FROM validated WHERE reason IS NOT NULL GROUP BY reason"
+)
+
+MAP_CATEGORY_SQL = VALIDATED_LOG_SQL + "SELECT Date, Contract, AppName, Category, TotalDuration FROM clean"
+
+UNMAPPED_APP_NAMES_SQL = (
+    VALIDATED_LOG_SQL
+    + """SELECT AppName, count(*) AS rows, count(DISTINCT Contract) AS contracts,
+       CAST(sum(TotalDuration) AS BIGINT) AS seconds
+FROM clean WHERE Category = 'Error' GROUP BY AppName"""
+)
+
+DAILY_CATEGORY_TOTALS_SQL = VALIDATED_LOG_SQL + "SELECT Contract, Date, Category, TotalDuration FROM cells"
+
+DAILY_USAGE_LONG_SQL = (
+    VALIDATED_LOG_SQL
+    + "SELECT Contract, Date, Category, TotalDuration FROM cells WHERE TotalDuration BETWEEN 0 AND 86400"
+)
+
+CELLS_OUT_OF_RANGE_SQL = (
+    VALIDATED_LOG_SQL
+    + """SELECT Contract, Date, Category, TotalDuration,
+       CASE WHEN TotalDuration < 0 THEN 'negative' ELSE 'over_day' END AS side
+FROM cells WHERE NOT (TotalDuration BETWEEN 0 AND 86400)"""
+)
+
+DUPLICATE_LOG_RECORDS_SQL = """
+SELECT file_name, _id, _source.Contract AS Contract, count(*) AS copies
+FROM view_log
+GROUP BY file_name, _index, _type, _id, _score, _source
+HAVING count(*) >= 2
+"""
+
+DAILY_USAGE_LOAD_SQL = (
+    VALIDATED_LOG_SQL
+    + "SELECT Contract, Date, Relax_Duration, Movie_Duration, Child_Duration, Sport_Duration, TV_Duration FROM daily"
+)
+
+LOG_QUALITY_REPORT_SQL = (
+    VALIDATED_LOG_SQL
+    + """, file_cells AS (
+  SELECT file_name, Contract, Category, sum(TotalDuration) AS s
+  FROM clean WHERE Category <> 'Error' GROUP BY file_name, Contract, Category
+), per_file AS (
+  SELECT file_name, count(*) AS records,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+         count(*) FILTER (WHERE reason IS NULL AND Category = 'Error') AS unmapped
+  FROM validated GROUP BY file_name
+), cell_counts AS (
+  SELECT file_name, count(*) AS cells,
+         count(*) FILTER (WHERE s < 0) AS cells_negative,
+         count(*) FILTER (WHERE s > 86400) AS cells_over_day,
+         count(*) FILTER (WHERE s BETWEEN 0 AND 86400) AS cells_kept
+  FROM file_cells GROUP BY file_name
+)
+SELECT p.file_name, p.records, p.rejected, p.unmapped,
+       coalesce(c.cells, 0) AS cells, coalesce(c.cells_negative, 0) AS cells_negative,
+       coalesce(c.cells_over_day, 0) AS cells_over_day, coalesce(c.cells_kept, 0) AS cells_kept
+FROM per_file p LEFT JOIN cell_counts c USING (file_name)"""
+)
+
+# Monthly profile over the rebuilt daily rows (also the stored-table profile with `daily` swapped).
+PROFILE_FROM_DAILY_SQL = """
+, totals AS (
+  SELECT strftime(Date, '%Y-%m') AS Month, Contract,
+    CAST(sum(Child_Duration) AS BIGINT) AS Child_Duration,
+    CAST(sum(Movie_Duration) AS BIGINT) AS Movie_Duration,
+    CAST(sum(Relax_Duration) AS BIGINT) AS Relax_Duration,
+    CAST(sum(Sport_Duration) AS BIGINT) AS Sport_Duration,
+    CAST(sum(TV_Duration) AS BIGINT) AS TV_Duration
+  FROM daily GROUP BY 1, 2
+), tasted AS (
+  SELECT *,
+    concat_ws('-',
+      CASE WHEN Child_Duration IS NOT NULL THEN 'Child' END,
+      CASE WHEN Movie_Duration IS NOT NULL THEN 'Movie' END,
+      CASE WHEN Relax_Duration IS NOT NULL THEN 'Relax' END,
+      CASE WHEN Sport_Duration IS NOT NULL THEN 'Sport' END,
+      CASE WHEN TV_Duration IS NOT NULL THEN 'TV' END) AS Taste,
+    greatest(Child_Duration, Movie_Duration, Relax_Duration, Sport_Duration, TV_Duration) AS top
+  FROM totals
+), profile AS (
+  SELECT t.Month, t.Contract, t.Child_Duration, t.Movie_Duration, t.Relax_Duration, t.Sport_Duration,
+         t.TV_Duration, t.Taste, l.label AS Most_watch
+  FROM tasted t
+  JOIN (VALUES ('Child'), ('Movie'), ('Relax'), ('Sport'), ('TV')) AS l(label)
+    ON t.top IS NULL
+    OR (l.label = 'Child' AND t.Child_Duration = t.top)
+    OR (l.label = 'Movie' AND t.Movie_Duration = t.top)
+    OR (l.label = 'Relax' AND t.Relax_Duration = t.top)
+    OR (l.label = 'Sport' AND t.Sport_Duration = t.top)
+    OR (l.label = 'TV' AND t.TV_Duration = t.top)
+)
+"""
+
+LOG_TO_MONTHLY_PROFILE_SQL = VALIDATED_LOG_SQL + PROFILE_FROM_DAILY_SQL + "SELECT * FROM profile"
+
+APP_USAGE_SUMMARY_SQL = (
+    VALIDATED_LOG_SQL
+    + """SELECT AppName, any_value(Category) AS Category, count(*) AS records,
+       count(DISTINCT Contract) AS contracts, CAST(sum(TotalDuration) AS BIGINT) AS seconds,
+       count(DISTINCT Date) AS active_days
+FROM clean WHERE Category <> 'Error' GROUP BY AppName"""
+)
+
+APP_CATALOG_COVERAGE_SQL = (
+    VALIDATED_LOG_SQL
+    + """SELECT c.AppName, c.rows, a.app_name IS NOT NULL AS in_catalog,
+       CASE WHEN a.is_mapped THEN a.category END AS category
+FROM (SELECT AppName, count(*) AS rows FROM clean GROUP BY AppName) c
+LEFT JOIN app_catalog a ON a.app_name = c.AppName"""
+)
+
+DEVICES_PER_CONTRACT_SQL = (
+    VALIDATED_LOG_SQL
+    + """SELECT Contract, count(DISTINCT Mac) AS devices, count(*) AS records,
+       count(*) FILTER (WHERE Mac IS NULL) AS records_without_device
+FROM clean GROUP BY Contract"""
+)
+
+HEAVY_HITTER_CONTRACTS_EXACT_SQL = (
+    VALIDATED_LOG_SQL
+    + """SELECT Contract, count(*) AS approx_rows FROM clean GROUP BY Contract
+HAVING count(*) >= 0.0075 * (SELECT count(*) FROM clean)"""
+)
