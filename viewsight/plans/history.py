@@ -20,6 +20,7 @@ from viewsight.operators import ranking as K
 from viewsight.operators import rfm as R
 from viewsight.operators.activity import day_seconds
 from viewsight.sources import tables
+from viewsight.plans.raw_log import VALIDATED_LOG_SQL
 from viewsight.spec import DEFAULT_USAGE, duration_column
 
 STORED_MONTH = "2022-03"
@@ -141,3 +142,160 @@ def usage_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Four viewing-mix clusters of April contracts by k-means on category shares."""
     return C.kmeans(C.share_features(rebuilt_month(spark, base_dir)), k=k)
 
+
+
+# --- Reference SQL (DuckDB, over views named like the tables) -------------
+
+# `daily` is the rebuilt daily table; `april` its April rows, `march` the stored March rows.
+_TWO_MONTHS = (
+    VALIDATED_LOG_SQL
+    + """, april AS (SELECT * FROM daily WHERE Date BETWEEN DATE '2022-04-01' AND DATE '2022-04-30'),
+march AS (SELECT * FROM usage_daily WHERE Date BETWEEN DATE '2022-03-01' AND DATE '2022-03-31'),
+both_months AS (SELECT 0 AS side, * FROM march UNION ALL SELECT 1, * FROM april),
+per AS (
+  SELECT Contract, side, count(*) AS n, max(Date) AS last_date, count(DISTINCT Date) AS days,
+    sum(CASE WHEN Relax_Duration IS NULL AND Movie_Duration IS NULL AND Child_Duration IS NULL
+                  AND Sport_Duration IS NULL AND TV_Duration IS NULL THEN NULL
+             ELSE coalesce(Relax_Duration, 0) + coalesce(Movie_Duration, 0) + coalesce(Child_Duration, 0)
+                + coalesce(Sport_Duration, 0) + coalesce(TV_Duration, 0) END) AS seconds,
+    concat_ws('-',
+      CASE WHEN count(Child_Duration) > 0 THEN 'Child' END, CASE WHEN count(Movie_Duration) > 0 THEN 'Movie' END,
+      CASE WHEN count(Relax_Duration) > 0 THEN 'Relax' END, CASE WHEN count(Sport_Duration) > 0 THEN 'Sport' END,
+      CASE WHEN count(TV_Duration) > 0 THEN 'TV' END) AS taste,
+    count(Child_Duration) > 0 AS u_child, count(Movie_Duration) > 0 AS u_movie, count(Relax_Duration) > 0 AS u_relax,
+    count(Sport_Duration) > 0 AS u_sport, count(TV_Duration) > 0 AS u_tv
+  FROM both_months GROUP BY Contract, side
+), seg AS (
+  SELECT *, CASE WHEN r + f + m >= 6 THEN 'High' WHEN r + f + m = 5 THEN 'Mid' ELSE 'Low' END AS segment FROM (
+    SELECT *,
+      CASE WHEN (CASE side WHEN 0 THEN DATE '2022-03-31' ELSE DATE '2022-04-30' END) - last_date <= 5 THEN 3
+           WHEN (CASE side WHEN 0 THEN DATE '2022-03-31' ELSE DATE '2022-04-30' END) - last_date <= 14 THEN 2
+           ELSE 1 END AS r,
+      CASE WHEN days >= 15 THEN 3 WHEN days >= 6 THEN 2 ELSE 1 END AS f,
+      CASE WHEN seconds * 10 >= 6 * (CASE side WHEN 0 THEN 31 ELSE 30 END) * 86400 THEN 3
+           WHEN seconds * 10 >= 3 * (CASE side WHEN 0 THEN 31 ELSE 30 END) * 86400 THEN 2 ELSE 1 END AS m
+    FROM per)
+)
+"""
+)
+
+UNION_DAILY_HISTORY_SQL = (
+    VALIDATED_LOG_SQL
+    + """SELECT * FROM usage_daily WHERE Date < DATE '2022-04-01'
+UNION ALL SELECT * FROM daily WHERE Date BETWEEN DATE '2022-04-01' AND DATE '2022-04-30'"""
+)
+
+DAILY_LOAD_RECONCILIATION_SQL = (
+    VALIDATED_LOG_SQL
+    + """, s AS (SELECT DISTINCT * FROM usage_daily WHERE Date BETWEEN DATE '2022-04-01' AND DATE '2022-04-10'),
+r AS (SELECT * FROM daily WHERE Date BETWEEN DATE '2022-04-01' AND DATE '2022-04-10'),
+sec AS (
+  SELECT *, CASE WHEN Relax_Duration IS NULL AND Movie_Duration IS NULL AND Child_Duration IS NULL
+                      AND Sport_Duration IS NULL AND TV_Duration IS NULL THEN NULL
+                 ELSE coalesce(Relax_Duration, 0) + coalesce(Movie_Duration, 0) + coalesce(Child_Duration, 0)
+                    + coalesce(Sport_Duration, 0) + coalesce(TV_Duration, 0) END AS secs
+  FROM (SELECT 0 AS side, * FROM s UNION ALL SELECT 1, * FROM r)
+), k AS (
+  SELECT Contract, Date,
+    count(*) FILTER (WHERE side = 0) AS ns, count(*) FILTER (WHERE side = 1) AS nr,
+    coalesce(sum(secs) FILTER (WHERE side = 0), 0) AS ss, coalesce(sum(secs) FILTER (WHERE side = 1), 0) AS sr
+  FROM sec GROUP BY Contract, Date
+), eq AS (
+  SELECT s.Contract, s.Date, count(*) AS n_equal FROM s JOIN r ON s.Contract = r.Contract AND s.Date = r.Date
+    AND s.Relax_Duration IS NOT DISTINCT FROM r.Relax_Duration AND s.Movie_Duration IS NOT DISTINCT FROM r.Movie_Duration
+    AND s.Child_Duration IS NOT DISTINCT FROM r.Child_Duration AND s.Sport_Duration IS NOT DISTINCT FROM r.Sport_Duration
+    AND s.TV_Duration IS NOT DISTINCT FROM r.TV_Duration
+  GROUP BY s.Contract, s.Date
+)
+SELECT k.Contract, k.Date,
+  CASE WHEN nr = 0 THEN 'only_stored' WHEN ns = 0 THEN 'only_rebuilt'
+       WHEN coalesce(eq.n_equal, 0) = ns THEN 'same' ELSE 'different' END AS status,
+  CAST(sr - ss AS BIGINT) AS diff_seconds
+FROM k LEFT JOIN eq ON k.Contract = eq.Contract AND k.Date = eq.Date"""
+)
+
+DAILY_USAGE_UPSERT_SQL = (
+    VALIDATED_LOG_SQL
+    + """SELECT * FROM daily
+UNION ALL
+SELECT DISTINCT * FROM usage_daily s
+WHERE NOT EXISTS (SELECT 1 FROM daily d WHERE d.Contract = s.Contract AND d.Date = s.Date)"""
+)
+
+TASTE_CHANGES_SQL = (
+    _TWO_MONTHS
+    + """SELECT a.Contract, a.taste AS march_taste, b.taste AS april_taste,
+  concat_ws('-', CASE WHEN b.u_child AND NOT a.u_child THEN 'Child' END,
+    CASE WHEN b.u_movie AND NOT a.u_movie THEN 'Movie' END, CASE WHEN b.u_relax AND NOT a.u_relax THEN 'Relax' END,
+    CASE WHEN b.u_sport AND NOT a.u_sport THEN 'Sport' END, CASE WHEN b.u_tv AND NOT a.u_tv THEN 'TV' END) AS added,
+  concat_ws('-', CASE WHEN a.u_child AND NOT b.u_child THEN 'Child' END,
+    CASE WHEN a.u_movie AND NOT b.u_movie THEN 'Movie' END, CASE WHEN a.u_relax AND NOT b.u_relax THEN 'Relax' END,
+    CASE WHEN a.u_sport AND NOT b.u_sport THEN 'Sport' END, CASE WHEN a.u_tv AND NOT b.u_tv THEN 'TV' END) AS dropped
+FROM per a JOIN per b ON a.Contract = b.Contract AND a.side = 0 AND b.side = 1
+WHERE a.taste <> b.taste"""
+)
+
+MONTH_OVER_MONTH_CHANGE_SQL = (
+    _TWO_MONTHS
+    + """SELECT Contract,
+  CAST(max(seconds) FILTER (WHERE side = 0) AS BIGINT) AS march_seconds,
+  CAST(max(seconds) FILTER (WHERE side = 1) AS BIGINT) AS april_seconds,
+  CAST(coalesce(max(seconds) FILTER (WHERE side = 1), 0) - coalesce(max(seconds) FILTER (WHERE side = 0), 0)
+       AS BIGINT) AS change
+FROM per GROUP BY Contract"""
+)
+
+SEGMENT_MIGRATION_SQL = (
+    _TWO_MONTHS
+    + """SELECT coalesce(max(segment) FILTER (WHERE side = 0), 'None') AS march_segment,
+       coalesce(max(segment) FILTER (WHERE side = 1), 'None') AS april_segment, Contract
+FROM seg GROUP BY Contract"""
+)
+SEGMENT_MIGRATION_SQL = (
+    "SELECT march_segment, april_segment, count(*) AS contracts FROM ("
+    + SEGMENT_MIGRATION_SQL
+    + ") GROUP BY 1, 2"
+)
+
+HEAVY_VIEWERS_TOP_K_SQL = (
+    _TWO_MONTHS
+    + """SELECT CAST(rank AS INTEGER) AS rank, Contract, seconds FROM (
+  SELECT Contract, CAST(seconds AS BIGINT) AS seconds,
+         row_number() OVER (ORDER BY seconds DESC, Contract COLLATE C ASC) AS rank
+  FROM per WHERE side = 1 AND seconds IS NOT NULL) WHERE rank <= 100"""
+)
+
+TOP_CONTRACTS_PER_CATEGORY_SQL = (
+    _TWO_MONTHS
+    + """, l AS (
+  SELECT Contract, 'Child' AS Category, sum(Child_Duration) AS s FROM april GROUP BY Contract
+  UNION ALL SELECT Contract, 'Movie', sum(Movie_Duration) FROM april GROUP BY Contract
+  UNION ALL SELECT Contract, 'Relax', sum(Relax_Duration) FROM april GROUP BY Contract
+  UNION ALL SELECT Contract, 'Sport', sum(Sport_Duration) FROM april GROUP BY Contract
+  UNION ALL SELECT Contract, 'TV', sum(TV_Duration) FROM april GROUP BY Contract
+)
+SELECT Category, CAST(rank AS INTEGER) AS rank, Contract, CAST(s AS BIGINT) AS seconds FROM (
+  SELECT *, row_number() OVER (PARTITION BY Category ORDER BY s DESC, Contract COLLATE C ASC) AS rank
+  FROM l WHERE s IS NOT NULL) WHERE rank <= 10"""
+)
+
+CATEGORY_DAILY_TREND_SQL = (
+    _TWO_MONTHS
+    + """, l AS (
+  SELECT Date, 'Child' AS Category, Child_Duration AS v FROM april
+  UNION ALL SELECT Date, 'Movie', Movie_Duration FROM april
+  UNION ALL SELECT Date, 'Relax', Relax_Duration FROM april
+  UNION ALL SELECT Date, 'Sport', Sport_Duration FROM april
+  UNION ALL SELECT Date, 'TV', TV_Duration FROM april
+)
+SELECT Date, Category, CAST(sum(v) AS BIGINT) AS seconds, count(v) AS contracts
+FROM l GROUP BY Date, Category HAVING count(v) > 0"""
+)
+
+LOG_TO_SEGMENTS_SQL = (
+    _TWO_MONTHS
+    + """SELECT Contract, CAST(DATE '2022-04-30' - last_date AS INTEGER) AS Recency, CAST(days AS INTEGER) AS Frequency,
+  CAST(seconds AS BIGINT) AS Monetary, r AS R_Score, f AS F_Score, m AS M_Score,
+  concat_ws(',', r, f, m) AS RFM_CELL, printf('%.2f', (r + f + m) / 3.0) AS RFM_SCORE, segment AS Segment
+FROM seg WHERE side = 1"""
+)

@@ -251,3 +251,352 @@ def csv_export(spark: SparkSession, base_dir: str, target: str | None = None) ->
     write_csv(_daily(spark, base_dir), path)
     return read_csv(spark, path, tables.DAILY_USAGE_SCHEMA)
 
+
+
+# --- Reference SQL (DuckDB, over views named like the tables) -------------
+
+# Row seconds of a stored daily row: sum of its non-NULL durations, NULL when all are NULL.
+_ROW_SECONDS = """CASE WHEN Relax_Duration IS NULL AND Movie_Duration IS NULL AND Child_Duration IS NULL
+       AND Sport_Duration IS NULL AND TV_Duration IS NULL THEN NULL
+  ELSE coalesce(Relax_Duration, 0) + coalesce(Movie_Duration, 0) + coalesce(Child_Duration, 0)
+     + coalesce(Sport_Duration, 0) + coalesce(TV_Duration, 0) END"""
+
+# Stored daily rows as `daily`, then the monthly profile CTEs.
+STORED_PROFILE_SQL = (
+    "WITH daily AS (SELECT * FROM usage_daily)\n"
+    + """, totals AS (
+  SELECT strftime(Date, '%Y-%m') AS Month, Contract,
+    CAST(sum(Child_Duration) AS BIGINT) AS Child_Duration,
+    CAST(sum(Movie_Duration) AS BIGINT) AS Movie_Duration,
+    CAST(sum(Relax_Duration) AS BIGINT) AS Relax_Duration,
+    CAST(sum(Sport_Duration) AS BIGINT) AS Sport_Duration,
+    CAST(sum(TV_Duration) AS BIGINT) AS TV_Duration
+  FROM daily GROUP BY 1, 2
+), tasted AS (
+  SELECT *,
+    concat_ws('-',
+      CASE WHEN Child_Duration IS NOT NULL THEN 'Child' END,
+      CASE WHEN Movie_Duration IS NOT NULL THEN 'Movie' END,
+      CASE WHEN Relax_Duration IS NOT NULL THEN 'Relax' END,
+      CASE WHEN Sport_Duration IS NOT NULL THEN 'Sport' END,
+      CASE WHEN TV_Duration IS NOT NULL THEN 'TV' END) AS Taste,
+    greatest(Child_Duration, Movie_Duration, Relax_Duration, Sport_Duration, TV_Duration) AS top
+  FROM totals
+), profile AS (
+  SELECT t.Month, t.Contract, t.Child_Duration, t.Movie_Duration, t.Relax_Duration, t.Sport_Duration,
+         t.TV_Duration, t.Taste, l.label AS Most_watch
+  FROM tasted t
+  JOIN (VALUES ('Child'), ('Movie'), ('Relax'), ('Sport'), ('TV')) AS l(label)
+    ON t.top IS NULL
+    OR (l.label = 'Child' AND t.Child_Duration = t.top)
+    OR (l.label = 'Movie' AND t.Movie_Duration = t.top)
+    OR (l.label = 'Relax' AND t.Relax_Duration = t.top)
+    OR (l.label = 'Sport' AND t.Sport_Duration = t.top)
+    OR (l.label = 'TV' AND t.TV_Duration = t.top)
+), filled AS (
+  SELECT Month, Contract, coalesce(Child_Duration, 0) AS Child_Duration,
+         coalesce(Movie_Duration, 0) AS Movie_Duration, coalesce(Relax_Duration, 0) AS Relax_Duration,
+         coalesce(Sport_Duration, 0) AS Sport_Duration, coalesce(TV_Duration, 0) AS TV_Duration,
+         Taste, Most_watch
+  FROM profile
+), filled_long AS (
+  SELECT Month, Contract, 'Child' AS Category, Child_Duration AS value FROM filled
+  UNION ALL SELECT Month, Contract, 'Movie', Movie_Duration FROM filled
+  UNION ALL SELECT Month, Contract, 'Relax', Relax_Duration FROM filled
+  UNION ALL SELECT Month, Contract, 'Sport', Sport_Duration FROM filled
+  UNION ALL SELECT Month, Contract, 'TV', TV_Duration FROM filled
+)
+"""
+)
+
+UNPIVOT_DURATIONS_SQL = """
+SELECT Contract, Date, 'Relax' AS Category, Relax_Duration AS TotalDuration FROM usage_daily
+UNION ALL SELECT Contract, Date, 'Movie', Movie_Duration FROM usage_daily
+UNION ALL SELECT Contract, Date, 'Child', Child_Duration FROM usage_daily
+UNION ALL SELECT Contract, Date, 'Sport', Sport_Duration FROM usage_daily
+UNION ALL SELECT Contract, Date, 'TV', TV_Duration FROM usage_daily
+"""
+
+PIVOT_PERIOD_SQL = STORED_PROFILE_SQL + "SELECT * FROM totals"
+
+PERIOD_CATEGORY_TOTALS_SQL = (
+    STORED_PROFILE_SQL
+    + """SELECT Month, Contract, 'Child' AS Category, Child_Duration AS TotalDuration FROM totals
+UNION ALL SELECT Month, Contract, 'Movie', Movie_Duration FROM totals
+UNION ALL SELECT Month, Contract, 'Relax', Relax_Duration FROM totals
+UNION ALL SELECT Month, Contract, 'Sport', Sport_Duration FROM totals
+UNION ALL SELECT Month, Contract, 'TV', TV_Duration FROM totals"""
+)
+
+CONTRACT_TASTE_SQL = STORED_PROFILE_SQL + "SELECT Month, Contract, Taste FROM tasted"
+
+MOST_WATCH_SQL = STORED_PROFILE_SQL + "SELECT Month, Contract, Most_watch FROM profile"
+
+MONTHLY_PROFILE_SQL = STORED_PROFILE_SQL + "SELECT * FROM profile"
+
+ZERO_FILLED_PROFILE_SQL = STORED_PROFILE_SQL + "SELECT * FROM filled"
+
+TOP_TASTES_SQL = (
+    STORED_PROFILE_SQL
+    + """SELECT Month, CAST(rank AS INTEGER) AS rank, Taste, count FROM (
+  SELECT Month, Taste, count(*) AS count,
+         row_number() OVER (PARTITION BY Month ORDER BY count(*) DESC, Taste COLLATE C ASC) AS rank
+  FROM profile GROUP BY Month, Taste) WHERE rank <= 5"""
+)
+
+MOST_WATCH_DISTRIBUTION_SQL = (
+    STORED_PROFILE_SQL + "SELECT Month, Most_watch, count(*) AS count FROM profile GROUP BY Month, Most_watch"
+)
+
+BOX_SUMMARY_SQL = (
+    STORED_PROFILE_SQL
+    + """, q AS (
+  SELECT Month, Category,
+         quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2, quantile_cont(value, 0.75) AS q3
+  FROM filled_long GROUP BY Month, Category
+), f AS (
+  SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q
+)
+SELECT f.Month, f.Category, f.q1, f.q2, f.q3, f.iqr, f.lower_fence, f.upper_fence,
+       least(min(v.value) FILTER (WHERE v.value >= f.lower_fence), f.q1) AS whisker_low,
+       greatest(max(v.value) FILTER (WHERE v.value <= f.upper_fence), f.q3) AS whisker_high,
+       count(*) FILTER (WHERE v.value < f.lower_fence OR v.value > f.upper_fence) AS outliers
+FROM f JOIN filled_long v USING (Month, Category)
+GROUP BY f.Month, f.Category, f.q1, f.q2, f.q3, f.iqr, f.lower_fence, f.upper_fence"""
+)
+
+BOX_OUTLIERS_SQL = (
+    STORED_PROFILE_SQL
+    + """, q AS (
+  SELECT Month, Category, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+  FROM filled_long GROUP BY Month, Category
+)
+SELECT v.Month, v.Contract, v.Category, v.value
+FROM filled_long v JOIN q USING (Month, Category)
+WHERE v.value < q.q1 - 1.5 * (q.q3 - q.q1) OR v.value > q.q3 + 1.5 * (q.q3 - q.q1)"""
+)
+
+# RFM for March 2022 (31 days).
+RFM_MARCH_SQL = f"""
+WITH m AS (
+  SELECT Contract, max(Date) AS last_date, count(DISTINCT Date) AS Frequency,
+         CAST(sum({_ROW_SECONDS}) AS BIGINT) AS Monetary
+  FROM usage_daily WHERE Date BETWEEN DATE '2022-03-01' AND DATE '2022-03-31'
+  GROUP BY Contract
+), s AS (
+  SELECT Contract, CAST(DATE '2022-03-31' - last_date AS INTEGER) AS Recency, CAST(Frequency AS INTEGER) AS Frequency,
+         Monetary
+  FROM m
+), sc AS (
+  SELECT *,
+    CASE WHEN Recency <= 5 THEN 3 WHEN Recency <= 14 THEN 2 ELSE 1 END AS R_Score,
+    CASE WHEN Frequency >= 15 THEN 3 WHEN Frequency >= 6 THEN 2 ELSE 1 END AS F_Score,
+    CASE WHEN Monetary >= 1607040 THEN 3 WHEN Monetary >= 803520 THEN 2 ELSE 1 END AS M_Score
+  FROM s
+), rfm AS (
+  SELECT Contract, Recency, Frequency, Monetary, R_Score, F_Score, M_Score,
+    concat_ws(',', R_Score, F_Score, M_Score) AS RFM_CELL,
+    printf('%.2f', (R_Score + F_Score + M_Score) / 3.0) AS RFM_SCORE,
+    CASE WHEN R_Score + F_Score + M_Score >= 6 THEN 'High'
+         WHEN R_Score + F_Score + M_Score = 5 THEN 'Mid' ELSE 'Low' END AS Segment
+  FROM sc
+)
+"""
+
+RFM_SEGMENTS_SQL = RFM_MARCH_SQL + "SELECT * FROM rfm"
+RECENCY_SCORE_SQL = RFM_MARCH_SQL + "SELECT Contract, Recency, R_Score FROM rfm"
+FREQUENCY_SCORE_SQL = RFM_MARCH_SQL + "SELECT Contract, Frequency, F_Score FROM rfm"
+MONETARY_SCORE_SQL = RFM_MARCH_SQL + "SELECT Contract, Monetary, M_Score FROM rfm"
+SEGMENT_SCORE_MEANS_SQL = (
+    RFM_MARCH_SQL
+    + """SELECT Segment, avg(R_Score) AS mean_r_score, avg(F_Score) AS mean_f_score,
+       avg(M_Score) AS mean_m_score FROM rfm GROUP BY Segment"""
+)
+RFM_CELL_DISTRIBUTION_SQL = (
+    RFM_MARCH_SQL + "SELECT RFM_CELL, any_value(Segment) AS Segment, count(*) AS contracts FROM rfm GROUP BY RFM_CELL"
+)
+TASTE_BY_SEGMENT_SQL = (
+    RFM_MARCH_SQL
+    + """, taste AS (
+  SELECT Contract, concat_ws('-',
+      CASE WHEN count(Child_Duration) > 0 THEN 'Child' END,
+      CASE WHEN count(Movie_Duration) > 0 THEN 'Movie' END,
+      CASE WHEN count(Relax_Duration) > 0 THEN 'Relax' END,
+      CASE WHEN count(Sport_Duration) > 0 THEN 'Sport' END,
+      CASE WHEN count(TV_Duration) > 0 THEN 'TV' END) AS Taste
+  FROM usage_daily WHERE Date BETWEEN DATE '2022-03-01' AND DATE '2022-03-31' GROUP BY Contract
+)
+SELECT Segment, Taste, count(*) AS contracts FROM rfm JOIN taste USING (Contract) GROUP BY Segment, Taste"""
+)
+
+CONTRACT_TOTALS_SQL = f"""
+SELECT strftime(Date, '%Y-%m') AS Month, Contract, CAST(sum({_ROW_SECONDS}) AS BIGINT) AS Monetary
+FROM usage_daily GROUP BY 1, 2
+"""
+
+RFM_BY_MONTH_SQL = f"""
+WITH m AS (
+  SELECT strftime(Date, '%Y-%m') AS Month, Contract, max(Date) AS last_date,
+         count(DISTINCT Date) AS Frequency, CAST(sum({_ROW_SECONDS}) AS BIGINT) AS Monetary
+  FROM usage_daily GROUP BY 1, 2
+), s AS (
+  SELECT Month, Contract, CAST(last_day(last_date) - last_date AS INTEGER) AS Recency,
+         CAST(Frequency AS INTEGER) AS Frequency, Monetary, day(last_day(last_date)) AS N
+  FROM m
+), sc AS (
+  SELECT *,
+    CASE WHEN Recency <= 5 THEN 3 WHEN Recency <= 14 THEN 2 ELSE 1 END AS R_Score,
+    CASE WHEN Frequency >= 15 THEN 3 WHEN Frequency >= 6 THEN 2 ELSE 1 END AS F_Score,
+    CASE WHEN Monetary * 10 >= 6 * N * 86400 THEN 3 WHEN Monetary * 10 >= 3 * N * 86400 THEN 2 ELSE 1 END AS M_Score
+  FROM s
+)
+SELECT Month, Contract, Recency, Frequency, Monetary, R_Score, F_Score, M_Score,
+  concat_ws(',', R_Score, F_Score, M_Score) AS RFM_CELL,
+  printf('%.2f', (R_Score + F_Score + M_Score) / 3.0) AS RFM_SCORE,
+  CASE WHEN R_Score + F_Score + M_Score >= 6 THEN 'High'
+       WHEN R_Score + F_Score + M_Score = 5 THEN 'Mid' ELSE 'Low' END AS Segment
+FROM sc
+"""
+
+LATEST_ACTIVE_DAY_SQL = """
+SELECT * FROM usage_daily u
+WHERE Date = (SELECT max(Date) FROM usage_daily v WHERE v.Contract = u.Contract)
+"""
+
+ACTIVE_DAY_COUNTS_SQL = """
+SELECT Contract, count(*) AS daily_rows, count(DISTINCT Date) AS active_days,
+       min(Date) AS first_date, max(Date) AS last_date
+FROM usage_daily GROUP BY Contract
+"""
+
+DAILY_ACTIVE_CONTRACTS_SQL = f"""
+SELECT Date, count(DISTINCT Contract) AS contracts, count(*) AS stored_rows,
+       CAST(sum({_ROW_SECONDS}) AS BIGINT) AS seconds
+FROM usage_daily GROUP BY Date
+"""
+
+NEW_CONTRACTS_PER_DAY_SQL = """
+SELECT Date, count(*) AS new_contracts,
+       CAST(sum(count(*)) OVER (ORDER BY Date) AS BIGINT) AS cumulative_contracts
+FROM (SELECT Contract, min(Date) AS Date FROM usage_daily GROUP BY Contract) GROUP BY Date
+"""
+
+USAGE_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT Contract, Date FROM usage_daily),
+i AS (SELECT Contract, Date, Date - CAST(row_number() OVER (PARTITION BY Contract ORDER BY Date) AS INTEGER) AS g FROM d),
+r AS (SELECT Contract, count(*) AS len, min(Date) AS start FROM i GROUP BY Contract, g)
+SELECT Contract, CAST(max(len) AS INTEGER) AS longest_streak,
+       arg_max(start, len * 100000 - (start - DATE '1970-01-01')) AS streak_start,
+       CAST(sum(len) AS INTEGER) AS active_days
+FROM r GROUP BY Contract
+"""
+
+ROLLING_7DAY_USAGE_SQL = f"""
+WITH d AS (
+  SELECT Contract, Date, CAST(coalesce(sum({_ROW_SECONDS}), 0) AS BIGINT) AS seconds_day
+  FROM usage_daily GROUP BY Contract, Date
+)
+SELECT a.Contract, a.Date, a.seconds_day, CAST(sum(b.seconds_day) AS BIGINT) AS seconds_7d,
+       CAST(count(*) AS INTEGER) AS active_days_7d
+FROM d a JOIN d b ON a.Contract = b.Contract AND b.Date BETWEEN a.Date - 6 AND a.Date
+GROUP BY a.Contract, a.Date, a.seconds_day
+"""
+
+WEEKLY_RETENTION_COHORTS_SQL = """
+WITH w AS (SELECT DISTINCT Contract, date_trunc('week', Date)::DATE AS week FROM usage_daily),
+c AS (SELECT Contract, week, min(week) OVER (PARTITION BY Contract) AS cohort_week FROM w),
+k AS (SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS active_contracts
+      FROM c GROUP BY 1, 2)
+SELECT cohort_week, week_offset, active_contracts,
+       max(active_contracts) FILTER (WHERE week_offset = 0) OVER (PARTITION BY cohort_week) AS cohort_size
+FROM k
+"""
+
+WEEKDAY_CATEGORY_PROFILE_SQL = """
+WITH l AS (
+  SELECT isodow(Date) AS weekday, 'Relax' AS Category, Relax_Duration AS v FROM usage_daily
+  UNION ALL SELECT isodow(Date), 'Movie', Movie_Duration FROM usage_daily
+  UNION ALL SELECT isodow(Date), 'Child', Child_Duration FROM usage_daily
+  UNION ALL SELECT isodow(Date), 'Sport', Sport_Duration FROM usage_daily
+  UNION ALL SELECT isodow(Date), 'TV', TV_Duration FROM usage_daily
+)
+SELECT CAST(weekday AS INTEGER) AS weekday, Category, CAST(coalesce(sum(v), 0) AS BIGINT) AS seconds,
+       count(v) AS cells
+FROM l GROUP BY 1, 2
+"""
+
+MONTHLY_CATEGORY_SHARE_SQL = """
+WITH l AS (
+  SELECT strftime(Date, '%Y-%m') AS Month, 'Relax' AS Category, Relax_Duration AS v FROM usage_daily
+  UNION ALL SELECT strftime(Date, '%Y-%m'), 'Movie', Movie_Duration FROM usage_daily
+  UNION ALL SELECT strftime(Date, '%Y-%m'), 'Child', Child_Duration FROM usage_daily
+  UNION ALL SELECT strftime(Date, '%Y-%m'), 'Sport', Sport_Duration FROM usage_daily
+  UNION ALL SELECT strftime(Date, '%Y-%m'), 'TV', TV_Duration FROM usage_daily
+), s AS (SELECT Month, Category, CAST(coalesce(sum(v), 0) AS BIGINT) AS seconds FROM l GROUP BY 1, 2)
+SELECT Month, Category, seconds,
+       CASE WHEN sum(seconds) OVER (PARTITION BY Month) <> 0
+            THEN seconds / sum(seconds) OVER (PARTITION BY Month) END AS share
+FROM s
+"""
+
+CATEGORY_PAIR_AFFINITY_SQL = (
+    STORED_PROFILE_SQL
+    + """, l AS (
+  SELECT Month, Contract, 'Child' AS c, Child_Duration IS NOT NULL AS u FROM totals
+  UNION ALL SELECT Month, Contract, 'Movie', Movie_Duration IS NOT NULL FROM totals
+  UNION ALL SELECT Month, Contract, 'Relax', Relax_Duration IS NOT NULL FROM totals
+  UNION ALL SELECT Month, Contract, 'Sport', Sport_Duration IS NOT NULL FROM totals
+  UNION ALL SELECT Month, Contract, 'TV', TV_Duration IS NOT NULL FROM totals
+)
+SELECT a.Month, a.c AS category_a, b.c AS category_b,
+       count(*) FILTER (WHERE a.u AND b.u) AS contracts_both,
+       count(*) FILTER (WHERE a.u) AS contracts_a,
+       count(*) FILTER (WHERE b.u) AS contracts_b
+FROM l a JOIN l b ON a.Month = b.Month AND a.Contract = b.Contract AND a.c < b.c
+GROUP BY 1, 2, 3"""
+)
+
+DAILY_TABLE_VALIDATION_SQL = """
+WITH c AS (
+  SELECT Contract, Date, Relax_Duration, Movie_Duration, Child_Duration, Sport_Duration, TV_Duration,
+         count(*) AS n
+  FROM usage_daily GROUP BY ALL
+), k AS (
+  SELECT Contract, Date,
+    sum(n) FILTER (WHERE n >= 2) AS repeated_row,
+    CASE WHEN count(*) >= 2 THEN sum(n) END AS conflicting_rows,
+    sum(n) FILTER (WHERE Relax_Duration IS NULL AND Movie_Duration IS NULL AND Child_Duration IS NULL
+                   AND Sport_Duration IS NULL AND TV_Duration IS NULL) AS all_null,
+    sum(n) FILTER (WHERE Relax_Duration < 0 OR Relax_Duration > 86400 OR Movie_Duration < 0
+                   OR Movie_Duration > 86400 OR Child_Duration < 0 OR Child_Duration > 86400
+                   OR Sport_Duration < 0 OR Sport_Duration > 86400 OR TV_Duration < 0
+                   OR TV_Duration > 86400) AS out_of_range
+  FROM c GROUP BY Contract, Date
+)
+SELECT Contract, Date, problem, CAST(rows AS BIGINT) AS rows FROM (
+  SELECT Contract, Date, 'repeated_row' AS problem, repeated_row AS rows FROM k
+  UNION ALL SELECT Contract, Date, 'conflicting_rows', conflicting_rows FROM k
+  UNION ALL SELECT Contract, Date, 'all_null', all_null FROM k
+  UNION ALL SELECT Contract, Date, 'out_of_range', out_of_range FROM k
+) WHERE rows > 0
+"""
+
+DAILY_ROWS_DEDUP_SQL = "SELECT DISTINCT * FROM usage_daily"
+
+TERTILE_RFM_SCORES_SQL = (
+    RFM_MARCH_SQL
+    + """, t AS (
+  SELECT Contract, count(*) OVER () AS n,
+         rank() OVER (ORDER BY Recency DESC) - 1 AS br,
+         rank() OVER (ORDER BY Frequency ASC) - 1 AS bf,
+         rank() OVER (ORDER BY coalesce(Monetary, 0) ASC) - 1 AS bm
+  FROM rfm
+), ts AS (
+  SELECT Contract, CAST(1 + floor(3 * br / n) AS INTEGER) AS R_Score,
+         CAST(1 + floor(3 * bf / n) AS INTEGER) AS F_Score, CAST(1 + floor(3 * bm / n) AS INTEGER) AS M_Score
+  FROM t
+)
+SELECT *, CASE WHEN R_Score + F_Score + M_Score >= 6 THEN 'High'
+               WHEN R_Score + F_Score + M_Score = 5 THEN 'Mid' ELSE 'Low' END AS Segment
+FROM ts"""
+)
