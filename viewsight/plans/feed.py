@@ -124,3 +124,129 @@ def feed_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions(first, "Contract", "event_time", "TotalDuration").select(
         "Contract", "session_start", "session_end", "messages", "seconds"
     )
+
+
+# --- Reference SQL (DuckDB, over views named like the tables) -------------
+
+# Parsed feed messages with the first failing test (`reason`), lateness and category.
+PARSED_FEED_SQL = r"""
+WITH j AS (
+  SELECT seq, ingest_ts, payload, TRY_CAST(payload AS JSON) AS doc FROM log_feed
+), o AS (
+  SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS is_object FROM j
+), f AS (
+  SELECT seq, ingest_ts, payload, is_object,
+    CASE WHEN is_object THEN json_type(doc, '$._source') = 'OBJECT' ELSE false END AS has_source,
+    CASE WHEN is_object THEN json_extract_string(doc, '$."@timestamp"') END AS stamp,
+    CASE WHEN is_object THEN json_extract_string(doc, '$._source.Contract') END AS Contract,
+    CASE WHEN is_object THEN json_extract_string(doc, '$._source.Mac') END AS Mac,
+    CASE WHEN is_object THEN json_extract_string(doc, '$._source.AppName') END AS AppName,
+    CASE WHEN is_object THEN json_extract_string(doc, '$._source.TotalDuration') END AS TotalDuration
+  FROM o
+), t AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(stamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+         THEN CAST(try_strptime(stamp, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) END AS event_time,
+    CASE WHEN regexp_full_match(trim(TotalDuration), '[+-]?[0-9]+')
+         THEN try_cast(trim(TotalDuration) AS BIGINT) END AS Duration
+  FROM f
+), parsed AS (
+  SELECT *,
+    CASE WHEN NOT is_object THEN 'not_json'
+         WHEN NOT coalesce(has_source, false) THEN 'no_source'
+         WHEN event_time IS NULL THEN 'bad_timestamp'
+         WHEN Contract IS NULL OR Contract = '' OR contains(Contract, 'None')
+              OR contains(Contract, 'NULL') OR lower(trim(Contract)) = 'nan' THEN 'bad_contract'
+         WHEN AppName IS NULL OR AppName = '' OR contains(AppName, 'None')
+              OR contains(AppName, 'NULL') OR lower(trim(AppName)) = 'nan' THEN 'bad_app'
+         WHEN TotalDuration IS NULL OR TotalDuration = '' OR contains(TotalDuration, 'None')
+              OR contains(TotalDuration, 'NULL') OR lower(trim(TotalDuration)) = 'nan'
+              OR Duration IS NULL THEN 'bad_duration'
+    END AS reason,
+    ingest_ts > event_time + INTERVAL 24 HOUR AS is_late,
+    CAST(event_time AS DATE) AS event_date,
+    CASE WHEN AppName IN ('CHANNEL', 'KPLUS') THEN 'TV'
+         WHEN AppName IN ('VOD', 'FIMS', 'BHD') THEN 'Movie'
+         WHEN AppName = 'RELAX' THEN 'Relax'
+         WHEN AppName = 'CHILD' THEN 'Child'
+         WHEN AppName = 'SPORT' THEN 'Sport'
+         ELSE 'Error' END AS Category
+  FROM t
+), first_valid AS (
+  SELECT * FROM parsed p
+  WHERE reason IS NULL AND seq = (SELECT min(seq) FROM parsed q WHERE q.payload = p.payload)
+), counted AS (
+  SELECT * FROM first_valid WHERE NOT is_late AND Category <> 'Error'
+)
+"""
+
+FEED_REJECTED_MESSAGES_SQL = PARSED_FEED_SQL + "SELECT seq, reason FROM parsed WHERE reason IS NOT NULL"
+
+FEED_INGEST_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT seq, ingest_ts, event_time, Contract, Mac, AppName, Duration AS TotalDuration
+FROM parsed WHERE reason IS NULL"""
+)
+
+FEED_DEDUP_REDELIVERIES_SQL = """
+SELECT min(seq) AS seq, count(*) AS deliveries, max(ingest_ts) AS last_ingest_ts
+FROM log_feed GROUP BY payload, CASE WHEN payload IS NULL THEN seq END
+"""
+
+FEED_LATE_MESSAGES_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT event_date, count(*) AS late_messages,
+       max((epoch_us(ingest_ts) - epoch_us(event_time)) // 1000000) AS max_delay_seconds
+FROM first_valid WHERE is_late GROUP BY event_date"""
+)
+
+FEED_HOURLY_CATEGORY_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT date_trunc('hour', event_time) AS window_start, Category, count(*) AS messages,
+       CAST(sum(Duration) AS BIGINT) AS seconds
+FROM counted GROUP BY 1, 2"""
+)
+
+FEED_DAILY_USAGE_SQL = (
+    PARSED_FEED_SQL
+    + """, cells AS (
+  SELECT Contract, event_date AS Date, Category, sum(Duration) AS s FROM counted GROUP BY 1, 2, 3
+)
+SELECT Contract, Date,
+  CAST(max(s) FILTER (WHERE Category = 'Relax') AS BIGINT) AS Relax_Duration,
+  CAST(max(s) FILTER (WHERE Category = 'Movie') AS BIGINT) AS Movie_Duration,
+  CAST(max(s) FILTER (WHERE Category = 'Child') AS BIGINT) AS Child_Duration,
+  CAST(max(s) FILTER (WHERE Category = 'Sport') AS BIGINT) AS Sport_Duration,
+  CAST(max(s) FILTER (WHERE Category = 'TV') AS BIGINT) AS TV_Duration
+FROM cells WHERE s BETWEEN 0 AND 86400 GROUP BY Contract, Date"""
+)
+
+FEED_CONTRACT_TOTALS_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT Contract, Category, CAST(sum(Duration) AS BIGINT) AS seconds,
+       count(DISTINCT event_date) AS active_days, count(*) AS messages
+FROM counted GROUP BY Contract, Category"""
+)
+
+FEED_LATEST_ACTIVITY_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT Contract, max(event_time) AS last_event_time,
+       arg_max(AppName, [epoch_us(event_time), seq]) AS last_app, count(*) AS messages
+FROM first_valid GROUP BY Contract"""
+)
+
+FEED_SESSIONS_SQL = (
+    PARSED_FEED_SQL
+    + """, ordered AS (
+  SELECT Contract, event_time, Duration,
+         lag(event_time) OVER (PARTITION BY Contract ORDER BY event_time) AS prev
+  FROM first_valid WHERE NOT is_late
+), flagged AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY Contract ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid
+  FROM ordered
+)
+SELECT Contract, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS messages,
+       CAST(sum(Duration) AS BIGINT) AS seconds
+FROM flagged GROUP BY Contract, sid"""
+)
