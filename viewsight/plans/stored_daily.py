@@ -583,6 +583,9 @@ SELECT Contract, Date, problem, CAST(rows AS BIGINT) AS rows FROM (
 
 DAILY_ROWS_DEDUP_SQL = "SELECT DISTINCT * FROM usage_daily"
 
+# The CSV export read back equals the stored table.
+CSV_EXPORT_SQL = "SELECT * FROM usage_daily"
+
 TERTILE_RFM_SCORES_SQL = (
     RFM_MARCH_SQL
     + """, t AS (

@@ -26,13 +26,22 @@ def write_csv(df: DataFrame, path: str, overwrite: bool = False, single_file: bo
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV export back with a declared schema (empty fields are NULL)."""
-    return spark.read.schema(schema).option("header", "true").option("nullValue", "").csv(path)
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def write_partitioned_by_date(df: DataFrame, path: str, date_column: str = "Date") -> None:
