@@ -44,14 +44,20 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def write_partitioned_by_date(df: DataFrame, path: str, date_column: str = "Date") -> None:
+def write_partitioned_by_date(
+    df: DataFrame, path: str, date_column: str = "Date", files_per_date: int = 16, key: str = "Contract"
+) -> None:
     """Write a daily table partitioned by day; a rerun replaces only the days it carries.
 
     Dynamic partition overwrite keeps days that are absent from `df`, so
-    reloading one day's files never touches the rest of the table.
+    reloading one day's files never touches the rest of the table. Rows are
+    spread over `files_per_date` hash buckets of `key` within each day, so a
+    day is written by several tasks and the table gets a bounded number of
+    files per day.
     """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_date))
     (
-        df.repartition(date_column)
+        df.repartition(F.col(date_column), bucket)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_column)
