@@ -412,6 +412,8 @@ SEGMENT_SCORE_MEANS_SQL = (
     + """SELECT Segment, avg(R_Score) AS mean_r_score, avg(F_Score) AS mean_f_score,
        avg(M_Score) AS mean_m_score FROM rfm GROUP BY Segment"""
 )
+SEGMENT_DISTRIBUTION_SQL = RFM_MARCH_SQL + 'SELECT Segment, count(*) AS "Number of Customers" FROM rfm GROUP BY Segment'
+
 RFM_CELL_DISTRIBUTION_SQL = (
     RFM_MARCH_SQL + "SELECT RFM_CELL, any_value(Segment) AS Segment, count(*) AS contracts FROM rfm GROUP BY RFM_CELL"
 )
