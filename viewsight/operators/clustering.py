@@ -1,6 +1,6 @@
 """K-means on per-contract viewing-mix features (Lloyd iterations on Spark).
 
-The feature table (one row per contract) is checkpointed once. Each round is
+The feature table (one row per contract) is written once to the shared folder. Each round is
 ONE aggregation over it: rows are assigned to the nearest centre by column
 expressions that carry the k centres as literals (no join), and the same
 pass returns the new centre means and how many assignments changed. Only
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewsight.session import materialize
 from viewsight.spec import DEFAULT_USAGE, UsageSpec, duration_column
 
 
@@ -29,15 +30,16 @@ def share_features(daily: DataFrame, spec: UsageSpec = DEFAULT_USAGE) -> DataFra
     )
 
 
-def _sq_dist(features: list[Column], centre: list[float]) -> Column:
+def _sq_dist(features: list[Column], centre: list) -> Column:
     total = None
     for f, c in zip(features, centre, strict=True):
-        term = (f - F.lit(float(c))) * (f - F.lit(float(c)))
+        cv = c if isinstance(c, Column) else F.lit(float(c))
+        term = (f - cv) * (f - cv)
         total = term if total is None else total + term
     return total
 
 
-def assign(features: list[Column], centres: list[list[float]]) -> Column:
+def assign(features: list[Column], centres: list[list]) -> Column:
     """Index of the nearest centre; ties go to the lower index."""
     dists = [_sq_dist(features, c) for c in centres]
     best_d = dists[0]
@@ -65,30 +67,43 @@ def kmeans(feats: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
 
     Each round assigns every contract to its nearest centre, then moves each
     centre to its members' mean (an empty centre stays); it stops when no
-    assignment changes or after `max_rounds` rounds.
+    assignment changes or after `max_rounds` rounds. A round is one global
+    aggregate (per-centre counts and means as conditional aggregates), so
+    no keyed shuffle is needed.
     """
     names = [c for c in feats.columns if c != "Contract"]
-    data = feats.checkpoint(eager=True)
-    cols = [F.col(n) for n in names]
-    centres = initial_centres(data, names, k)
-    previous: list[list[float]] | None = None
-    for _ in range(max_rounds):
-        current = assign(cols, centres)
-        aggs = [F.count(F.lit(1)).alias("_n")]
-        aggs += [F.avg(c).alias(n) for c, n in zip(cols, names, strict=True)]
-        if previous is not None:
-            aggs.append(F.count_if(assign(cols, previous) != current).alias("_changed"))
-        stats = data.groupBy(current.alias("_cluster")).agg(*aggs).collect()
-        if previous is not None and sum(r["_changed"] for r in stats) == 0:
-            break
-        moved = [list(c) for c in centres]
-        for r in stats:
-            moved[r["_cluster"]] = [float(r[n]) for n in names]
-        previous, centres = centres, moved
-    final = assign(cols, previous if previous is not None else centres)
-    out = data.withColumn("cluster", final.cast("int"))
-    dist = None
-    for i, c in enumerate(centres):
-        d = F.sqrt(_sq_dist(cols, c))
-        dist = F.when(F.col("cluster") == i, d) if dist is None else dist.when(F.col("cluster") == i, d)
-    return out.select("Contract", "cluster", dist.alias("distance"))
+    # Lineage cut in the shared folder, kept in memory for the rounds.
+    data = materialize(feats, "kmeans-features").persist()
+    try:
+        cols = [F.col(n) for n in names]
+        centres = initial_centres(data, names, k)
+        previous: list[list[float]] | None = None
+        for _ in range(max_rounds):
+            projected = data.select(
+                *cols,
+                assign(cols, centres).alias("_c"),
+                (assign(cols, previous) if previous is not None else F.lit(-1)).alias("_p"),
+            )
+            aggs = [F.count_if(F.col("_c") != F.col("_p")).alias("_changed")]
+            for j in range(len(centres)):
+                member = F.col("_c") == j
+                aggs.append(F.count_if(member).alias(f"_n{j}"))
+                aggs += [F.avg(F.when(member, F.col(n))).alias(f"_m{j}_{n}") for n in names]
+            stats = projected.agg(*aggs).first()
+            if previous is not None and stats["_changed"] == 0:
+                break
+            moved = [
+                [float(stats[f"_m{j}_{n}"]) for n in names] if stats[f"_n{j}"] > 0 else list(centres[j])
+                for j in range(len(centres))
+            ]
+            previous, centres = centres, moved
+        final = assign(cols, previous if previous is not None else centres)
+        out = data.withColumn("cluster", final.cast("int"))
+        dist = None
+        for i, c in enumerate(centres):
+            d = F.sqrt(_sq_dist(cols, c))
+            dist = F.when(F.col("cluster") == i, d) if dist is None else dist.when(F.col("cluster") == i, d)
+        result = materialize(out.select("Contract", "cluster", dist.alias("distance")), "kmeans-result")
+    finally:
+        data.unpersist()
+    return result

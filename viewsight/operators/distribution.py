@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewsight.operators.profile import profile_values_long
+from viewsight.session import materialize
 from viewsight.spec import DEFAULT_USAGE, UsageSpec
 
 # Grid of sketch quantiles used to bracket a rank, and the sketch accuracy
@@ -171,7 +172,7 @@ def box_summary(profile: DataFrame, spec: UsageSpec = DEFAULT_USAGE, checkpoint:
     """
     values = profile_values_long(profile, spec)
     if checkpoint:
-        values = values.checkpoint(eager=True)
+        values = materialize(values, "box-values")
     keys = ["Month", "Category"]
     fences = box_fences(values, keys)
     v = F.col("value").cast("double")
@@ -202,7 +203,7 @@ def box_outliers(profile: DataFrame, spec: UsageSpec = DEFAULT_USAGE, checkpoint
     """Profile values outside their (Month, Category) fences, one row per profile row."""
     values = profile_values_long(profile, spec)
     if checkpoint:
-        values = values.checkpoint(eager=True)
+        values = materialize(values, "box-values")
     keys = ["Month", "Category"]
     fences = box_fences(values, keys).select(*keys, "lower_fence", "upper_fence")
     v = F.col("value").cast("double")

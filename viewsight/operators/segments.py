@@ -9,6 +9,7 @@ from viewsight.functions.categories import taste
 from viewsight.functions.scoring import segment
 from viewsight.operators import rfm as R
 from viewsight.operators.distribution import exact_ranked_values
+from viewsight.session import materialize
 from viewsight.spec import DEFAULT_RFM, DEFAULT_USAGE, RfmSpec, UsageSpec, duration_column
 
 REPEATED_ROW = "repeated_row"
@@ -50,7 +51,8 @@ def tertile_scores(rfm_rows: DataFrame, rfm: RfmSpec = DEFAULT_RFM) -> DataFrame
         F.col("Recency").cast("double").alias("R"),
         F.col("Frequency").cast("double").alias("F"),
         F.coalesce(F.col("Monetary"), F.lit(0)).cast("double").alias("M"),
-    ).checkpoint(eager=True)
+    )
+    rows = materialize(rows, "tertile-rows")
     # Larger recency is worse: negate it so that "better" is always "larger".
     values = rows.select(
         F.explode(

@@ -46,11 +46,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/viewsight/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame reused by several actions (reliable checkpoint).
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame reused by several passes as Parquet in the shared folder and read it back.
 
-    Uses the shared checkpoint folder, so lost executors do not force a
-    recomputation from the scan.
+    This cuts the lineage (a lost executor does not force recomputation from
+    the scan) and, unlike an RDD checkpoint, computes the plan once and keeps
+    a columnar copy that later passes scan with pruning.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
