@@ -24,7 +24,7 @@ from viewsight.spec import DEFAULT_USAGE, UsageSpec
 # Grid of sketch quantiles used to bracket a rank, and the sketch accuracy
 # (relative rank error 1/accuracy). A bracket holds about 2/GRID of a group.
 GRID = 1000
-SKETCH_ACCURACY = 100_000
+SKETCH_ACCURACY = 20_000
 
 
 def exact_ranked_values(

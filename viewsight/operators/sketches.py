@@ -48,11 +48,12 @@ def heavy_hitters(df: DataFrame, key: str, share: float, count_name: str = "appr
     """Keys whose row share is at least `share`.
 
     Per-key counts are an ordinary map-side-combined aggregate (a hot key
-    costs one partial row per task); the total is a scalar subquery, so no
-    join or driver round trip is needed.
+    costs one partial row per task); the total is a scalar subquery over the
+    same counts, whose exchange Spark reuses, so the input is scanned once
+    and no join or driver round trip is needed.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    total = counts.select(F.sum(count_name)).scalar()
     return counts.filter(F.col(count_name).cast("double") >= total.cast("double") * F.lit(share))
 
 
