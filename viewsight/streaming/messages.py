@@ -65,22 +65,31 @@ def parse(feed: DataFrame, spec: UsageSpec = DEFAULT_USAGE) -> DataFrame:
     reason and is_late.
     """
     payload = F.col("payload")
-    is_object = F.json_object_keys(payload).isNotNull()
-    doc = F.from_json(payload, PAYLOAD_SCHEMA)
-    stamp = doc["@timestamp"]
-    event_time = F.when(stamp.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(stamp, F.lit(TIMESTAMP_FORMAT)))
-    src = doc["_source"]
-    parsed = feed.select(
+    # Parse once into its own column; the fields below read the parsed
+    # document instead of re-parsing the text for every field.
+    docs = feed.select(
         "*",
-        is_object.alias("_is_object"),
+        F.json_object_keys(payload).isNotNull().alias("_is_object"),
+        F.from_json(payload, PAYLOAD_SCHEMA).alias("_doc"),
+    )
+    stamp = F.col("_doc")["@timestamp"]
+    src = F.col("_doc")["_source"]
+    fields = docs.select(
+        *feed.columns,
+        "_is_object",
         src.isNotNull().alias("_has_source"),
-        event_time.alias("event_time"),
-        F.when(stamp.rlike(TIMESTAMP_PATTERN), F.to_date(F.substring(stamp, 1, 10))).alias("event_date"),
+        stamp.alias("_stamp"),
         src["Contract"].alias("Contract"),
         src["Mac"].alias("Mac"),
         src["AppName"].alias("AppName"),
         src["TotalDuration"].alias("TotalDuration"),
     )
+    stamp_ok = F.col("_stamp").rlike(TIMESTAMP_PATTERN)
+    parsed = fields.select(
+        "*",
+        F.when(stamp_ok, F.try_to_timestamp(F.col("_stamp"), F.lit(TIMESTAMP_FORMAT))).alias("event_time"),
+        F.when(stamp_ok, F.to_date(F.substring(F.col("_stamp"), 1, 10))).alias("event_date"),
+    )
     duration = parse_integer("TotalDuration")
     reason = (
         F.when(~F.coalesce(F.col("_is_object"), F.lit(False)), F.lit(NOT_JSON))
@@ -95,7 +104,7 @@ def parse(feed: DataFrame, spec: UsageSpec = DEFAULT_USAGE) -> DataFrame:
         .withColumn("Category", category_of("AppName", spec))
         .withColumn("reason", reason)
         .withColumn("is_late", late(F.col("ingest_ts"), F.col("event_time")))
-        .drop("_is_object", "_has_source")
+        .drop("_is_object", "_has_source", "_stamp")
     )
 
 
