@@ -7,6 +7,7 @@ executor can reach), never to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,20 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises if none is configured."""
+    """The cluster's shared checkpoint folder.
+
+    Read from the session (`spark.checkpoint.dir` or
+    `SparkContext.setCheckpointDir`). Only a local-mode session without one
+    gets a fresh folder of its own; on a cluster a missing setting is an
+    error, because a machine-local folder is not shared by executors.
+    """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
-        base = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+        base = sc.getConf().get("spark.checkpoint.dir", None)
+    if not base and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="viewsight-"))
+        base = sc.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "No shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
