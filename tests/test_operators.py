@@ -213,3 +213,16 @@ def test_sample_rate_per_segment(spark, mid_dir):
     assert sample.select("Contract").distinct().count() == sample.count()
     assert sample.join(rfm, rfm.columns, "left_anti").count() == 0
     assert K.DISTINCT_RSD <= 0.05
+
+
+def test_exact_ranked_values_narrow_wide_brackets(spark):
+    rng = random.Random(11)
+    rows = [(g, rng.randint(0, 2000)) for g in range(2) for _ in range(20_000)]
+    df = spark.createDataFrame(rows, "g int, v bigint")
+    ranks = {"q1": lambda n: F.floor((n - 1) / 4), "q3": lambda n: F.floor(3 * (n - 1) / 4)}
+    got = {r["g"]: r for r in X.exact_ranked_values(df, ["g"], "v", ranks, max_bracket_rows=5).collect()}
+    for g in range(2):
+        vals = sorted(v for gg, v in rows if gg == g)
+        n = len(vals)
+        assert got[g]["q1"] == vals[(n - 1) // 4]
+        assert got[g]["q3"] == vals[3 * (n - 1) // 4]

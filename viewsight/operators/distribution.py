@@ -1,13 +1,14 @@
 """Distribution statistics: approximate and exact quartiles, box-plot summaries.
 
 Exact order statistics are computed without gathering a group's values into
-one task. Pass 1 builds a mergeable quantile sketch per group; for each
-wanted rank it yields a value range (a bracket) guaranteed to contain that
-rank's value. Pass 2 counts, per group, the values below each bracket and the
-distinct values inside it (a few thousandths of the group), and walks those
-sorted counts to the exact value. Only the small per-group bracket tables
-are joined back (broadcast: one row per group, and groups are few by use,
-e.g. month x category).
+one task. A mergeable quantile sketch per group gives, for each wanted rank,
+a value range (a bracket) guaranteed to contain that rank's value. Each
+following pass counts, per group, the values below and inside every bracket;
+a bracket holding more than a fixed number of rows is narrowed by a sketch
+over just its rows. Once every bracket is small, its distinct values are
+counted and walked to the exact value. Only the per-group bracket tables are
+joined back (broadcast: one row per group, and groups are few by use, e.g.
+month x category).
 """
 
 from __future__ import annotations
@@ -22,9 +23,24 @@ from viewsight.session import materialize
 from viewsight.spec import DEFAULT_USAGE, UsageSpec
 
 # Grid of sketch quantiles used to bracket a rank, and the sketch accuracy
-# (relative rank error 1/accuracy). A bracket holds about 2/GRID of a group.
+# (relative rank error 1/accuracy). A bracket holds about 2/GRID of the rows
+# it narrows.
 GRID = 1000
 SKETCH_ACCURACY = 20_000
+# Largest number of rows a bracket may hold before its distinct values are
+# gathered; wider brackets are narrowed by another sketch pass.
+MAX_BRACKET_ROWS = 100_000
+MAX_PASSES = 8
+
+
+def _grid_bracket(grid: Column, frac: Column, low: Column, high: Column) -> tuple[Column, Column]:
+    """Value range around quantile `frac` from a grid of sketch quantiles (clamped to [low, high])."""
+    eps = 1.0 / SKETCH_ACCURACY
+    lo_ix = F.floor((frac - 2 * eps) * GRID).cast("int")
+    hi_ix = F.ceil((frac + 2 * eps) * GRID).cast("int")
+    lo = F.when(lo_ix <= 0, low).otherwise(F.element_at(grid, lo_ix + 1).cast("double"))
+    hi = F.when(hi_ix >= GRID, high).otherwise(F.element_at(grid, hi_ix + 1).cast("double"))
+    return lo, hi
 
 
 def exact_ranked_values(
@@ -32,12 +48,16 @@ def exact_ranked_values(
     keys: list[str],
     value: str,
     ranks: dict[str, Callable[[Column], Column]],
+    max_bracket_rows: int = MAX_BRACKET_ROWS,
 ) -> DataFrame:
     """Exact values at given 0-based ranks of `value` (ascending) within each group.
 
     `ranks` maps an output name to a function of the group size `n` giving the
-    rank. Returns one row per group with `n` and one column per name.
-    NULL values are ignored.
+    rank. Returns one row per group with `n` and one column per name. NULL
+    values are ignored. Groups are expected to be few (their bracket table is
+    broadcast and read back to the driver between passes); each group may be
+    arbitrarily large. The input is scanned once per pass, so pass a
+    materialised DataFrame.
     """
     global_group = not keys
     if global_group:
@@ -45,48 +65,80 @@ def exact_ranked_values(
         # row) joins by equality instead of a cross product.
         df = df.withColumn("_g", F.lit(0))
         keys = ["_g"]
+    spark = df.sparkSession
     data = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     grid = [j / GRID for j in range(GRID + 1)]
+    names = list(ranks)
+    v = F.col("_v")
+
     stats = data.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", grid, SKETCH_ACCURACY).alias("_grid"),
     )
-    eps = 1.0 / SKETCH_ACCURACY
-    names = list(ranks)
-    brackets = stats
+    cols = [*keys, "n"]
     for name in names:
         r = ranks[name](F.col("n")).cast("bigint")
-        frac = (r + 1).cast("double") / F.col("n").cast("double")
-        lo_ix = F.floor((frac - 2 * eps) * GRID).cast("int")
-        hi_ix = F.ceil((frac + 2 * eps) * GRID).cast("int")
-        lo = F.when(lo_ix <= 0, F.col("_min")).otherwise(F.element_at("_grid", lo_ix + 1).cast("double"))
-        hi = F.when(hi_ix >= GRID, F.col("_max")).otherwise(F.element_at("_grid", hi_ix + 1).cast("double"))
-        brackets = brackets.withColumn(f"_r_{name}", r).withColumn(f"_lo_{name}", lo).withColumn(f"_hi_{name}", hi)
-    brackets = brackets.drop("_grid", "_min", "_max")
-
-    joined = data.join(F.broadcast(brackets), keys, "inner")
-    below = joined.groupBy(*keys).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo_{n}")).alias(f"_below_{n}") for n in names]
-    )
-    which = F.array_compact(
-        F.array(
-            *[
-                F.when(F.col("_v").between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}")), F.lit(n))
-                for n in names
-            ]
+        lo, hi = _grid_bracket(F.col("_grid"), (r + 1).cast("double") / F.col("n"), F.col("_min"), F.col("_max"))
+        cols += [r.alias(f"_r_{name}"), lo.alias(f"_lo_{name}"), hi.alias(f"_hi_{name}")]
+    brackets = stats.select(*cols)
+
+    for _ in range(MAX_PASSES):
+        # Small table (one row per group): read it back to cut its lineage.
+        brackets = spark.createDataFrame(brackets.collect(), brackets.schema)
+        joined = data.join(F.broadcast(brackets), keys, "inner")
+        counts = joined.groupBy(*keys).agg(
+            *[F.count_if(v < F.col(f"_lo_{n}")).alias(f"_below_{n}") for n in names],
+            *[F.count_if(v.between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"))).alias(f"_in_{n}") for n in names],
+        )
+        widest = counts.select(F.greatest(*[F.col(f"_in_{n}") for n in names], F.lit(0)).alias("w")).agg(
+            F.max("w")
+        ).first()[0]
+        if widest is None or widest <= max_bracket_rows:
+            break
+        # Narrow every bracket with a sketch over the rows inside it.
+        inside = joined.select(
+            *keys,
+            "_v",
+            F.explode(
+                F.array_compact(
+                    F.array(*[F.when(v.between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}")), F.lit(n)) for n in names])
+                )
+            ).alias("_t"),
+        )
+        sketches = inside.groupBy(*keys, "_t").agg(
+            F.min("_v").alias("_min"), F.max("_v").alias("_max"), F.percentile_approx("_v", grid, SKETCH_ACCURACY).alias("_grid")
         )
+        per_group = sketches.groupBy(*keys).agg(
+            F.map_from_entries(F.collect_list(F.struct("_t", F.struct("_min", "_max", "_grid")))).alias("_s")
+        )
+        nxt = brackets.join(counts, keys).join(per_group, keys, "left")
+        cols = [*keys, "n"]
+        for n in names:
+            s_n = F.element_at("_s", F.lit(n))
+            local = (F.col(f"_r_{n}") + 1 - F.col(f"_below_{n}")).cast("double") / F.col(f"_in_{n}").cast("double")
+            lo, hi = _grid_bracket(s_n["_grid"], local, s_n["_min"], s_n["_max"])
+            wide = F.col(f"_in_{n}") > F.lit(max_bracket_rows)
+            cols += [
+                F.col(f"_r_{n}"),
+                F.when(wide, lo).otherwise(F.col(f"_lo_{n}")).alias(f"_lo_{n}"),
+                F.when(wide, hi).otherwise(F.col(f"_hi_{n}")).alias(f"_hi_{n}"),
+            ]
+        brackets = nxt.select(*cols)
+
+    which = F.array_compact(
+        F.array(*[F.when(v.between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}")), F.lit(n)) for n in names])
     )
-    inside = (
+    values = (
         joined.select(*keys, "_v", F.explode(which).alias("_t"))
         .groupBy(*keys, "_t", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
         .groupBy(*keys, "_t")
         .agg(F.sort_array(F.collect_list(F.struct("_v", "_c"))).alias("_vals"))
     )
-    per_target = inside.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_t", "_vals"))).alias("_m"))
-    result = brackets.join(below, keys, "inner").join(per_target, keys, "left")
+    per_target = values.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_t", "_vals"))).alias("_m"))
+    result = brackets.join(counts, keys, "inner").join(per_target, keys, "left")
     out = [*keys, "n"]
     for name in names:
         out.append(_walk_to_rank(name).alias(name))
