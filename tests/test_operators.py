@@ -226,3 +226,21 @@ def test_exact_ranked_values_narrow_wide_brackets(spark):
         n = len(vals)
         assert got[g]["q1"] == vals[(n - 1) // 4]
         assert got[g]["q3"] == vals[3 * (n - 1) // 4]
+
+
+def test_canonical_daily_usage_brute_force(spark, odd_dir):
+    clean = raw_log.map_category(spark, odd_dir).toPandas()
+    clean = clean[clean["Category"] != "Error"].copy()
+    clean["Contract"] = [unicodedata.normalize("NFKC", c).strip().upper() for c in clean["Contract"]]
+    cells = clean.groupby(["Contract", "Date", "Category"])["TotalDuration"].sum()
+    kept = cells[(cells >= 0) & (cells <= 86400)]
+    expect = {}
+    for (c, d, cat), v in kept.items():
+        expect.setdefault((c, d), {})[cat] = int(v)
+    got = {}
+    for r in raw_log.canonical_daily_usage(spark, odd_dir).collect():
+        got[(r["Contract"], r["Date"])] = {
+            cat: r[f"{cat}_Duration"] for cat in ("Relax", "Movie", "Child", "Sport", "TV") if r[f"{cat}_Duration"] is not None
+        }
+    assert got == expect
+    assert any(c != c.strip().upper() for c in raw_log.clean_log(spark, odd_dir).toPandas()["Contract"])

@@ -111,3 +111,21 @@ def wide_to_long(daily: DataFrame, spec: UsageSpec = DEFAULT_USAGE, keep_nulls:
 def category_of_column(spec: UsageSpec = DEFAULT_USAGE) -> Column:
     """Category of the `AppName` column of the current row."""
     return category_of(F.col("AppName"), spec)
+
+
+def canonical_daily_wide(clean: DataFrame, canonical, spec: UsageSpec = DEFAULT_USAGE) -> DataFrame:
+    """The daily usage table with contract keys in canonical form.
+
+    Records are first summed per (raw Contract, Date, Category) - a
+    map-side-combined aggregate - so the key normalisation (`canonical`, a
+    column function) runs on cells, not on raw records. Cells of key
+    variants are then summed per canonical key, and only then is the bound of
+    one day applied, so variants of one subscriber count together.
+    """
+    cells = mapped(clean, spec).groupBy("Contract", "Date", "Category").agg(
+        F.try_sum("TotalDuration").alias("TotalDuration")
+    )
+    merged = cells.withColumn("Contract", canonical(F.col("Contract"))).groupBy("Contract", "Date", "Category").agg(
+        F.try_sum("TotalDuration").alias("TotalDuration")
+    )
+    return long_to_wide(bounded_totals(merged, spec), spec).select("Contract", "Date", *spec.daily_columns())

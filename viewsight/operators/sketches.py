@@ -80,3 +80,11 @@ def contract_key_variants(clean: DataFrame) -> DataFrame:
         "rows",
         F.coalesce(F.col("canonical_seen"), F.lit(False)).alias("canonical_seen"),
     )
+
+
+@F.pandas_udf(T.StringType())
+def canonical_contract_cached(texts: pd.Series) -> pd.Series:
+    """`canonical_contract` normalising each distinct text of an Arrow batch once."""
+    uniques = texts.dropna().unique()
+    mapping = {s: unicodedata.normalize("NFKC", s).strip().upper() for s in uniques}
+    return texts.map(mapping)

@@ -190,6 +190,21 @@ def heavy_hitter_contracts_approx(spark: SparkSession, base_dir: str) -> DataFra
     return S.heavy_hitters(_clean(spark, base_dir), "Contract", share=0.0075)
 
 
+def shared_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set-top boxes seen under more than one contract in valid records (shared or resold boxes)."""
+    rows = _clean(spark, base_dir, keep_mac=True).filter(F.col("Mac").isNotNull())
+    per_box = rows.groupBy("Mac").agg(
+        F.countDistinct("Contract").alias("contracts"),
+        F.count(F.lit(1)).alias("records"),
+    )
+    return per_box.filter(F.col("contracts") >= 2)
+
+
+def canonical_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily usage table with contract keys in canonical form (NFKC, trimmed, upper case)."""
+    return D.canonical_daily_wide(_clean(spark, base_dir), S.canonical_contract_cached)
+
+
 CLEAN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("Date", T.DateType()),
@@ -387,6 +402,12 @@ DEVICES_PER_CONTRACT_SQL = (
 FROM clean GROUP BY Contract"""
 )
 
+SHARED_DEVICES_SQL = (
+    VALIDATED_LOG_SQL
+    + """SELECT Mac, count(DISTINCT Contract) AS contracts, count(*) AS records
+FROM clean WHERE Mac IS NOT NULL GROUP BY Mac HAVING count(DISTINCT Contract) >= 2"""
+)
+
 HEAVY_HITTER_CONTRACTS_EXACT_SQL = (
     VALIDATED_LOG_SQL
     + """SELECT Contract, count(*) AS approx_rows FROM clean GROUP BY Contract
