@@ -94,3 +94,20 @@ def test_hourly_distinct_is_within_error(spark, mid_dir):
     assert set(got) == set(exact)
     for h, n in exact.items():
         assert abs(got[h] - n) <= (2 if n < 20 else 0.15 * n)
+
+
+def test_compacted_upsert_table_reads_the_same(spark, small_dir, scratch, staged):
+    folder, paths = staged
+    root, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
+    for i, p in enumerate(paths):
+        arrive(p)
+        table = S.run_upsert(
+            S.contract_totals_stream(S.read_feed_stream(spark, folder, files_per_batch=1)),
+            root,
+            ["Contract", "Category"],
+            ckpt,
+        )
+        if i == 1:
+            assert table.compact(spark, S.CONTRACT_TOTALS_SCHEMA) is not None
+    result = table.current(spark, S.CONTRACT_TOTALS_SCHEMA)
+    assert not compare(result, small_dir, feed_plans.FEED_CONTRACT_TOTALS_SQL)
