@@ -25,8 +25,8 @@ from viewsight.spec import DEFAULT_USAGE, UsageSpec
 # Grid of sketch quantiles used to bracket a rank, and the sketch accuracy
 # (relative rank error 1/accuracy). A bracket holds about 2/GRID of the rows
 # it narrows.
-GRID = 1000
-SKETCH_ACCURACY = 20_000
+GRID = 200
+SKETCH_ACCURACY = 10_000
 # Largest number of rows a bracket may hold before its distinct values are
 # gathered; wider brackets are narrowed by another sketch pass.
 MAX_BRACKET_ROWS = 100_000
