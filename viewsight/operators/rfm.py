@@ -20,20 +20,6 @@ from viewsight.functions.scoring import band_score, monetary_score, rfm_cell, rf
 from viewsight.operators.profile import month_of
 from viewsight.spec import DEFAULT_RFM, DEFAULT_USAGE, RfmSpec, UsageSpec, duration_column
 
-RFM_COLUMNS = [
-    "Contract",
-    "Recency",
-    "Frequency",
-    "Monetary",
-    "R_Score",
-    "F_Score",
-    "M_Score",
-    "RFM_CELL",
-    "RFM_SCORE",
-    "Segment",
-]
-
-
 def month_period(month: str) -> tuple[dt.date, dt.date]:
     """First and last day of a 'yyyy-MM' month."""
     year, mon = (int(p) for p in month.split("-"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewsight.operators import daily as D
 from viewsight.operators import profile as P
@@ -205,16 +204,6 @@ def canonical_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.canonical_daily_wide(_clean(spark, base_dir), S.canonical_contract_cached)
 
 
-CLEAN_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("Date", T.DateType()),
-        T.StructField("Contract", T.StringType()),
-        T.StructField("AppName", T.StringType()),
-        T.StructField("TotalDuration", T.LongType()),
-    ]
-)
-
-
 # --- Reference SQL (DuckDB, over views named like the tables) -------------
 
 # Validated raw records: flattened fields, file day, parsed duration, first failing test.

@@ -48,7 +48,6 @@ BAD_APP = "bad_app"
 BAD_DURATION = "bad_duration"
 
 # A message is late when it arrives more than this long after its event.
-LATE_AFTER = "24 hours"
 LATE_AFTER_SECONDS = 24 * 3600
 # Watermark delay on event time. Arrival order is monotone in time and no
 # event is stamped after its arrival, so with a delay above the lateness
