@@ -60,21 +60,21 @@ def load_daily_usage(
     """
     if csv_path and not overwrite_csv and path_exists(spark, csv_path):
         raise FileExistsError(f"CSV target exists: {csv_path} (pass overwrite_csv=True to replace it)")
-    validated = Q.validate(read_log_directory(spark, log_dir, glob), spec).persist()
-    try:
-        rejects = validated.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-        (
-            rejects.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(quarantine_path)
-        )
-        clean = validated.filter(F.col("reason").isNull()).select(
-            "Date", "Contract", "AppName", F.col("Duration").alias("TotalDuration")
-        )
-        files.write_partitioned_by_date(D.daily_wide(clean, spec), table_path)
-    finally:
-        validated.unpersist()
+    # Two column-pruned scans (rejects, then daily rows) instead of caching
+    # the whole validated log: rejects are a small share, and a cache of the
+    # full raw log would not fit at scale.
+    validated = Q.validate(read_log_directory(spark, log_dir, glob), spec)
+    rejects = validated.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    (
+        rejects.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name")
+        .parquet(quarantine_path)
+    )
+    clean = validated.filter(F.col("reason").isNull()).select(
+        "Date", "Contract", "AppName", F.col("Duration").alias("TotalDuration")
+    )
+    files.write_partitioned_by_date(D.daily_wide(clean, spec), table_path)
     written = files.read_partitioned_by_date(spark, table_path, DAILY_USAGE_SCHEMA)
     if csv_path:
         files.write_csv(written, csv_path, overwrite=overwrite_csv)

@@ -18,9 +18,10 @@ def write_csv(df: DataFrame, path: str, overwrite: bool = False, single_file: bo
     """Write CSV with a header line; NULL becomes an empty field.
 
     An existing target is an error unless `overwrite` is asked. `single_file`
-    coalesces to one part file (one task) for small hand-off extracts only.
+    writes one part file (one writing task, after a shuffle that keeps the
+    upstream stage parallel) for small hand-off extracts only.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode("overwrite" if overwrite else "errorifexists")
         .option("header", "true")
