@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the SQL's rows (as a multiset).
+"""Every job with expected-result SQL returns exactly the SQL's rows (as a multiset).
 
 Run over the smallest tables and over the odd tables (NULLs, repeated rows,
 repeated keys).
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from reference import compare
+from sql_check import compare
 from viewsight.plans import feed, history, raw_log, stored_daily
 
 MODULES = (raw_log, stored_daily, history, feed)
@@ -36,7 +36,7 @@ def test_cases_found():
 
 @pytest.mark.parametrize("mod,job", CASES)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_job_matches_reference_sql(spark, request, which, mod, job):
+def test_job_matches_expected_sql(spark, request, which, mod, job):
     base = request.getfixturevalue(which)
     sql = getattr(mod, job.upper() + "_SQL")
     problems = compare(getattr(mod, job)(spark, base), base, sql)

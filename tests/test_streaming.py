@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reference import compare
+from sql_check import compare
 from viewsight.plans import feed as feed_plans
 from viewsight.sources import tables
 from viewsight.streaming import feed as S

@@ -126,7 +126,7 @@ def feed_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB, over views named like the tables) -------------
+# --- Expected-result SQL (DuckDB, over views named like the tables) -------
 
 # Parsed feed messages with the first failing test (`reason`), lateness and category.
 PARSED_FEED_SQL = r"""

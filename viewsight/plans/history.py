@@ -144,7 +144,7 @@ def usage_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
 
 
 
-# --- Reference SQL (DuckDB, over views named like the tables) -------------
+# --- Expected-result SQL (DuckDB, over views named like the tables) -------
 
 # `daily` is the rebuilt daily table; `april` its April rows, `march` the stored March rows.
 _TWO_MONTHS = (

@@ -145,7 +145,7 @@ def app_usage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def app_catalog_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid app name checked against the app catalog.
 
-    The catalog is a fixed, small reference table, so it is broadcast.
+    The catalog is a fixed, small lookup table, so it is broadcast.
     """
     apps = _clean(spark, base_dir).groupBy("AppName").agg(F.count(F.lit(1)).alias("rows"))
     catalog = tables.app_catalog(spark, base_dir).select("app_name", "category", "is_mapped")
@@ -204,7 +204,7 @@ def canonical_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.canonical_daily_wide(_clean(spark, base_dir), S.canonical_contract_cached)
 
 
-# --- Reference SQL (DuckDB, over views named like the tables) -------------
+# --- Expected-result SQL (DuckDB, over views named like the tables) -------
 
 # Validated raw records: flattened fields, file day, parsed duration, first failing test.
 VALIDATED_LOG_SQL = r"""

@@ -253,7 +253,7 @@ def csv_export(spark: SparkSession, base_dir: str, target: str | None = None) ->
 
 
 
-# --- Reference SQL (DuckDB, over views named like the tables) -------------
+# --- Expected-result SQL (DuckDB, over views named like the tables) -------
 
 # Row seconds of a stored daily row: sum of its non-NULL durations, NULL when all are NULL.
 _ROW_SECONDS = """CASE WHEN Relax_Duration IS NULL AND Movie_Duration IS NULL AND Child_Duration IS NULL
