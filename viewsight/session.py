@@ -12,13 +12,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings a job of this library expects; callers own the session and may
-# apply them with `configure(spark)`.
+# Settings the jobs are designed for; callers own the session and may apply
+# them with `configure(spark)`. Adaptive execution sizes shuffle partitions
+# at run time (coalescing small ones, splitting skewed join partitions); the
+# RocksDB state store keeps large streaming state (redelivery filters) off
+# the JVM heap.
 RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
