@@ -141,3 +141,25 @@ def test_incremental_load_resumes_without_double_counting(spark, scratch):
     full = rows_of(D.daily_wide(Q.clean_records(read_log_directory(spark, arrivals))))
     assert got == full
     assert got[("A", "2022-04-01")] == (None, 300, None, None, 50)
+
+
+def test_build_monthly_profile_writes_table_and_csv(spark, scratch, odd_dir):
+    from viewsight.plans import stored_daily
+    from viewsight.sources import tables
+
+    daily = tables.usage_daily(spark, odd_dir)
+    written = jobs.build_monthly_profile(spark, daily, f"{scratch}/profile", f"{scratch}/profile_csv")
+    expected = stored_daily.monthly_profile(spark, odd_dir)
+    def key(df):
+        return sorted((r["Month"], r["Contract"], r["Most_watch"]) for r in df.collect())
+
+    assert key(written) == key(expected)
+    header = spark.read.text(f"{scratch}/profile_csv").first()[0]
+    assert header.split(",")[:3] == ["Month", "Contract", "Child_Duration"]
+    # A rerun with only March replaces March and keeps April.
+    march = daily.filter(F.col("Date") < "2022-04-01")
+    jobs.build_monthly_profile(spark, march, f"{scratch}/profile")
+    months = {r[0] for r in spark.read.parquet(f"{scratch}/profile").select("Month").distinct().collect()}
+    assert months == {"2022-03", "2022-04"}
+    with pytest.raises(FileExistsError):
+        jobs.build_monthly_profile(spark, daily, f"{scratch}/profile", f"{scratch}/profile_csv")
