@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewsight.operators import profile as P
 from viewsight.operators.sessions import sessions
+from viewsight.plans.raw_log import PROFILE_FROM_DAILY_SQL
 from viewsight.session import fresh_path
 from viewsight.sources import tables
 from viewsight.streaming import feed as S
@@ -116,6 +118,11 @@ def feed_approx_distinct_hourly(spark: SparkSession, base_dir: str) -> DataFrame
     )
 
 
+def feed_monthly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly profile (totals, taste, favourite) of the daily usage maintained from the feed."""
+    return P.monthly_profile(feed_daily_usage(spark, base_dir))
+
+
 def feed_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Viewing sessions (gap over 30 minutes splits) per contract from the ingested feed."""
     rows = S.ingested(spark, _ingest(spark, base_dir))
@@ -250,3 +257,20 @@ SELECT Contract, min(event_time) AS session_start, max(event_time) AS session_en
        CAST(sum(Duration) AS BIGINT) AS seconds
 FROM flagged GROUP BY Contract, sid"""
 )
+
+FEED_MONTHLY_PROFILE_SQL = (
+    PARSED_FEED_SQL
+    + """, feed_cells AS (
+  SELECT Contract, event_date AS Date, Category, sum(Duration) AS s FROM counted GROUP BY 1, 2, 3
+), daily AS (
+  SELECT Contract, Date,
+    max(s) FILTER (WHERE Category = 'Relax') AS Relax_Duration,
+    max(s) FILTER (WHERE Category = 'Movie') AS Movie_Duration,
+    max(s) FILTER (WHERE Category = 'Child') AS Child_Duration,
+    max(s) FILTER (WHERE Category = 'Sport') AS Sport_Duration,
+    max(s) FILTER (WHERE Category = 'TV') AS TV_Duration
+  FROM feed_cells WHERE s BETWEEN 0 AND 86400 GROUP BY Contract, Date
+)"""
+    + PROFILE_FROM_DAILY_SQL
+    + "SELECT * FROM profile"
+)
