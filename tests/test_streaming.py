@@ -111,3 +111,18 @@ def test_compacted_upsert_table_reads_the_same(spark, small_dir, scratch, staged
             assert table.compact(spark, S.CONTRACT_TOTALS_SCHEMA) is not None
     result = table.current(spark, S.CONTRACT_TOTALS_SCHEMA)
     assert not compare(result, small_dir, feed_plans.FEED_CONTRACT_TOTALS_SQL)
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    from viewsight.streaming.sinks import read_batches, write_batch
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    write_batch(spark.createDataFrame([(1,), (2,)], schema), f"{scratch}/log", 0)
+    # Spark replays a batch with the same input; a committed folder is kept as it is.
+    write_batch(spark.createDataFrame([(1,), (2,)], schema), f"{scratch}/log", 0)
+    assert sorted(r["x"] for r in read_batches(spark, f"{scratch}/log", schema).collect()) == [1, 2]
+    # An interrupted attempt leaves no commit marker; the replay replaces its debris.
+    os.makedirs(f"{scratch}/log/batch_id=1/_temporary", exist_ok=True)
+    write_batch(spark.createDataFrame([(3,)], schema), f"{scratch}/log", 1)
+    assert sorted(r["x"] for r in read_batches(spark, f"{scratch}/log", schema).collect()) == [1, 2, 3]

@@ -26,15 +26,6 @@ from viewsight.streaming.sinks import run_available, write_batch
 QUARANTINE_COLUMNS = ["file_name", "Contract", "AppName", "TotalDuration", "reason"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists (listing only, no data read)."""
-    try:
-        spark.read.format("binaryFile").load(path)
-        return True
-    except AnalysisException:
-        return False
-
-
 def load_daily_usage(
     spark: SparkSession,
     log_dir: str,
@@ -58,7 +49,7 @@ def load_daily_usage(
 
     Returns the daily rows that were written.
     """
-    if csv_path and not overwrite_csv and path_exists(spark, csv_path):
+    if csv_path and not overwrite_csv and files.path_exists(spark, csv_path):
         raise FileExistsError(f"CSV target exists: {csv_path} (pass overwrite_csv=True to replace it)")
     # Two column-pruned scans (rejects, then daily rows) instead of caching
     # the whole validated log: rejects are a small share, and a cache of the
@@ -90,7 +81,7 @@ def build_monthly_profile(
     spec: UsageSpec = DEFAULT_USAGE,
 ) -> DataFrame:
     """Write the monthly profile partitioned by Month (a rerun replaces its months) and export CSV."""
-    if csv_path and not overwrite_csv and path_exists(spark, csv_path):
+    if csv_path and not overwrite_csv and files.path_exists(spark, csv_path):
         raise FileExistsError(f"CSV target exists: {csv_path}")
     profile = P.monthly_profile(daily, spec)
     (
@@ -163,9 +154,12 @@ def incremental_load(
             clean = validated.filter(F.col("reason").isNull()).select(
                 "Date", "Contract", "AppName", F.col("Duration").alias("TotalDuration")
             )
-            # Staged by batch, then by day: a replayed batch replaces its own
-            # folder, and rebuilding a day reads only that day's folders.
-            clean.write.mode("overwrite").partitionBy("Date").parquet(f"{staging}/batch_id={batch_id}")
+            # Staged by batch, then by day: a replayed batch whose staging was
+            # committed is not written again, and rebuilding a day reads only
+            # that day's folders.
+            target = f"{staging}/batch_id={batch_id}"
+            if not files.committed(spark, target):
+                clean.write.mode("overwrite").partitionBy("Date").parquet(target)
             touched = [r["Date"] for r in clean.select("Date").distinct().collect()]
         finally:
             validated.unpersist()

@@ -10,10 +10,25 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (a listing, no data read)."""
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to `folder` completed (its _SUCCESS marker exists)."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
 def write_csv(df: DataFrame, path: str, overwrite: bool = False, single_file: bool = False) -> None:
     """Write CSV with a header line; NULL becomes an empty field.
 
