@@ -64,7 +64,7 @@ def test_daily_usage_stream_restart_equals_whole_feed(spark, small_dir, scratch,
     for p in paths:
         arrive(p)
         table = S.run_upsert(
-            S.daily_usage_stream(S.read_feed_stream(spark, folder, files_per_batch=1)), root, ["Contract", "day"], ckpt
+            S.daily_usage_stream(S.read_feed_stream(spark, folder, files_per_batch=1)), root, ["Contract", "event_date", "day"], ckpt
         )
     result = S.bounded_daily(table.current(spark, S.DAILY_SUMS_SCHEMA))
     assert not compare(result, small_dir, feed_plans.FEED_DAILY_USAGE_SQL)
@@ -126,3 +126,14 @@ def test_replayed_batch_is_written_once(spark, scratch):
     os.makedirs(f"{scratch}/log/batch_id=1/_temporary", exist_ok=True)
     write_batch(spark.createDataFrame([(3,)], schema), f"{scratch}/log", 1)
     assert sorted(r["x"] for r in read_batches(spark, f"{scratch}/log", schema).collect()) == [1, 2, 3]
+
+
+def test_feed_days_do_not_depend_on_session_time_zone(spark, small_dir):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for job in ("feed_daily_usage", "feed_late_messages"):
+            result = getattr(feed_plans, job)(spark, small_dir)
+            assert not compare(result, small_dir, getattr(feed_plans, job.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

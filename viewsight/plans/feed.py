@@ -80,7 +80,7 @@ def feed_hourly_category(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily usage table maintained from the feed (late messages cut off)."""
     current = _upsert(
-        spark, S.daily_usage_stream(_stream(spark, base_dir)), "feed_daily", ["Contract", "day"], S.DAILY_SUMS_SCHEMA
+        spark, S.daily_usage_stream(_stream(spark, base_dir)), "feed_daily", ["Contract", "event_date", "day"], S.DAILY_SUMS_SCHEMA
     )
     return S.bounded_daily(current)
 
