@@ -67,9 +67,9 @@ def kmeans(feats: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
 
     Each round assigns every contract to its nearest centre, then moves each
     centre to its members' mean (an empty centre stays); it stops when no
-    assignment changes or after `max_rounds` rounds. A round is one global
-    aggregate (per-centre counts and means as conditional aggregates), so
-    no keyed shuffle is needed.
+    assignment changes or after `max_rounds` rounds. Each round is one
+    aggregate keyed by cluster (at most k groups, combined map-side) that
+    also counts changed assignments.
     """
     names = [c for c in feats.columns if c != "Contract"]
     # Lineage cut in the shared folder, kept in memory for the rounds.
@@ -84,18 +84,20 @@ def kmeans(feats: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
                 assign(cols, centres).alias("_c"),
                 (assign(cols, previous) if previous is not None else F.lit(-1)).alias("_p"),
             )
-            aggs = [F.count_if(F.col("_c") != F.col("_p")).alias("_changed")]
-            for j in range(len(centres)):
-                member = F.col("_c") == j
-                aggs.append(F.count_if(member).alias(f"_n{j}"))
-                aggs += [F.avg(F.when(member, F.col(n))).alias(f"_m{j}_{n}") for n in names]
-            stats = projected.agg(*aggs).first()
-            if previous is not None and stats["_changed"] == 0:
+            stats = (
+                projected.groupBy("_c")
+                .agg(
+                    F.count(F.lit(1)).alias("_n"),
+                    F.count_if(F.col("_c") != F.col("_p")).alias("_changed"),
+                    *[F.avg(n).alias(n) for n in names],
+                )
+                .collect()
+            )
+            if previous is not None and sum(r["_changed"] for r in stats) == 0:
                 break
-            moved = [
-                [float(stats[f"_m{j}_{n}"]) for n in names] if stats[f"_n{j}"] > 0 else list(centres[j])
-                for j in range(len(centres))
-            ]
+            moved = [list(c) for c in centres]
+            for r in stats:
+                moved[r["_c"]] = [float(r[n]) for n in names]
             previous, centres = centres, moved
         final = assign(cols, previous if previous is not None else centres)
         out = data.withColumn("cluster", final.cast("int"))
