@@ -26,7 +26,7 @@ from viewsight.spec import DEFAULT_USAGE, UsageSpec
 # (relative rank error 1/accuracy). A bracket holds about 2/GRID of the rows
 # it narrows.
 GRID = 200
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_000
 # Largest number of rows a bracket may hold before its distinct values are
 # gathered; wider brackets are narrowed by another sketch pass.
 MAX_BRACKET_ROWS = 100_000
@@ -180,7 +180,7 @@ def interpolated_quantiles(df: DataFrame, keys: list[str], value: str, probabili
     return picked.select(*cols)
 
 
-def approx_quartiles(profile: DataFrame, spec: UsageSpec = DEFAULT_USAGE, accuracy: int = 10_000) -> DataFrame:
+def approx_quartiles(profile: DataFrame, spec: UsageSpec = DEFAULT_USAGE, accuracy: int = 1_000) -> DataFrame:
     """Approximate Q1/Q2/Q3 (actual values) of each category's zero-filled monthly totals.
 
     One aggregation per month computes a quantile sketch for every category

@@ -17,8 +17,10 @@ from pyspark.sql import types as T
 # Relative standard deviation of the HyperLogLog++ estimate (2%: well inside
 # a 15% error budget even at four standard deviations).
 DISTINCT_RSD = 0.02
-# percentile_approx accuracy: relative rank error 1/accuracy (0.01%).
-PERCENTILE_ACCURACY = 10_000
+# percentile_approx accuracy: relative rank error 1/accuracy (0.1%), ten
+# times inside a 1 % rank band. Sketch size grows with accuracy, and a
+# group's sketches are merged in one reducer, so no more is asked for.
+PERCENTILE_ACCURACY = 1_000
 
 
 def approx_distinct_per_group(df: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
