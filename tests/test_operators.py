@@ -244,3 +244,11 @@ def test_canonical_daily_usage_brute_force(spark, odd_dir):
         }
     assert got == expect
     assert any(c != c.strip().upper() for c in raw_log.clean_log(spark, odd_dir).toPandas()["Contract"])
+
+
+def test_exact_ranked_values_with_one_huge_repeated_value(spark):
+    rows = [(0, 7)] * 30_000 + [(0, 1), (0, 9)]
+    df = spark.createDataFrame(rows, "g int, v bigint")
+    ranks = {"lo": lambda n: F.lit(0), "mid": lambda n: F.floor((n - 1) / 2), "hi": lambda n: n - 1}
+    got = X.exact_ranked_values(df, ["g"], "v", ranks, max_bracket_rows=10).first()
+    assert (got["lo"], got["mid"], got["hi"]) == (1, 7, 9)

@@ -84,6 +84,7 @@ def exact_ranked_values(
         cols += [r.alias(f"_r_{name}"), lo.alias(f"_lo_{name}"), hi.alias(f"_hi_{name}")]
     brackets = stats.select(*cols)
 
+    previous_widest = None
     for _ in range(MAX_PASSES):
         # Small table (one row per group): read it back to cut its lineage.
         brackets = spark.createDataFrame(brackets.collect(), brackets.schema)
@@ -92,11 +93,23 @@ def exact_ranked_values(
             *[F.count_if(v < F.col(f"_lo_{n}")).alias(f"_below_{n}") for n in names],
             *[F.count_if(v.between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"))).alias(f"_in_{n}") for n in names],
         )
-        widest = counts.select(F.greatest(*[F.col(f"_in_{n}") for n in names], F.lit(0)).alias("w")).agg(
-            F.max("w")
-        ).first()[0]
+        # A bracket of one distinct value is gathered as a single count
+        # however many rows it holds, so only ranges need narrowing.
+        spans = [
+            F.when(F.col(f"_lo_{n}") < F.col(f"_hi_{n}"), F.col(f"_in_{n}")).otherwise(F.lit(0)) for n in names
+        ]
+        widest = (
+            counts.join(F.broadcast(brackets), keys)
+            .select(F.greatest(*spans, F.lit(0)).alias("w"))
+            .agg(F.max("w"))
+            .first()[0]
+        )
         if widest is None or widest <= max_bracket_rows:
             break
+        if previous_widest is not None and widest >= previous_widest:
+            # No progress (a few heavily repeated values): gather as it is.
+            break
+        previous_widest = widest
         # Narrow every bracket with a sketch over the rows inside it.
         inside = joined.select(
             *keys,
@@ -119,7 +132,7 @@ def exact_ranked_values(
             s_n = F.element_at("_s", F.lit(n))
             local = (F.col(f"_r_{n}") + 1 - F.col(f"_below_{n}")).cast("double") / F.col(f"_in_{n}").cast("double")
             lo, hi = _grid_bracket(s_n["_grid"], local, s_n["_min"], s_n["_max"])
-            wide = F.col(f"_in_{n}") > F.lit(max_bracket_rows)
+            wide = (F.col(f"_in_{n}") > F.lit(max_bracket_rows)) & (F.col(f"_lo_{n}") < F.col(f"_hi_{n}"))
             cols += [
                 F.col(f"_r_{n}"),
                 F.when(wide, lo).otherwise(F.col(f"_lo_{n}")).alias(f"_lo_{n}"),
