@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewsight.operators import profile as P
+from viewsight.operators import rfm as R
 from viewsight.operators.sessions import sessions
 from viewsight.plans.raw_log import PROFILE_FROM_DAILY_SQL
 from viewsight.session import fresh_path
@@ -123,6 +124,11 @@ def feed_monthly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.monthly_profile(feed_daily_usage(spark, base_dir))
 
 
+def feed_segments(spark: SparkSession, base_dir: str, month: str = "2022-05") -> DataFrame:
+    """RFM scores and segment per contract for a month of the feed-maintained daily usage."""
+    return R.rfm_for_month(feed_daily_usage(spark, base_dir), month)
+
+
 def feed_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Viewing sessions (gap over 30 minutes splits) per contract from the ingested feed."""
     rows = S.ingested(spark, _ingest(spark, base_dir))
@@ -274,3 +280,39 @@ FEED_MONTHLY_PROFILE_SQL = (
     + PROFILE_FROM_DAILY_SQL
     + "SELECT * FROM profile"
 )
+
+FEED_SEGMENTS_SQL = (
+    PARSED_FEED_SQL
+    + """, feed_cells AS (
+  SELECT Contract, event_date AS Date, Category, sum(Duration) AS s FROM counted GROUP BY 1, 2, 3
+), daily AS (
+  SELECT Contract, Date,
+    max(s) FILTER (WHERE Category = 'Relax') AS Relax_Duration,
+    max(s) FILTER (WHERE Category = 'Movie') AS Movie_Duration,
+    max(s) FILTER (WHERE Category = 'Child') AS Child_Duration,
+    max(s) FILTER (WHERE Category = 'Sport') AS Sport_Duration,
+    max(s) FILTER (WHERE Category = 'TV') AS TV_Duration
+  FROM feed_cells WHERE s BETWEEN 0 AND 86400 GROUP BY Contract, Date
+), m AS (
+  SELECT Contract, max(Date) AS last_date, count(DISTINCT Date) AS Frequency,
+    CAST(sum(CASE WHEN Relax_Duration IS NULL AND Movie_Duration IS NULL AND Child_Duration IS NULL
+                       AND Sport_Duration IS NULL AND TV_Duration IS NULL THEN NULL
+                  ELSE coalesce(Relax_Duration, 0) + coalesce(Movie_Duration, 0) + coalesce(Child_Duration, 0)
+                     + coalesce(Sport_Duration, 0) + coalesce(TV_Duration, 0) END) AS BIGINT) AS Monetary
+  FROM daily WHERE Date BETWEEN DATE '2022-05-01' AND DATE '2022-05-31' GROUP BY Contract
+), sc AS (
+  SELECT Contract, CAST(DATE '2022-05-31' - last_date AS INTEGER) AS Recency, CAST(Frequency AS INTEGER) AS Frequency,
+    Monetary,
+    CASE WHEN DATE '2022-05-31' - last_date <= 5 THEN 3 WHEN DATE '2022-05-31' - last_date <= 14 THEN 2 ELSE 1 END
+      AS R_Score,
+    CASE WHEN Frequency >= 15 THEN 3 WHEN Frequency >= 6 THEN 2 ELSE 1 END AS F_Score,
+    CASE WHEN Monetary >= 1607040 THEN 3 WHEN Monetary >= 803520 THEN 2 ELSE 1 END AS M_Score
+  FROM m
+)
+SELECT Contract, Recency, Frequency, Monetary, R_Score, F_Score, M_Score,
+  concat_ws(',', R_Score, F_Score, M_Score) AS RFM_CELL,
+  printf('%.2f', (R_Score + F_Score + M_Score) / 3.0) AS RFM_SCORE,
+  CASE WHEN R_Score + F_Score + M_Score >= 6 THEN 'High'
+       WHEN R_Score + F_Score + M_Score = 5 THEN 'Mid' ELSE 'Low' END AS Segment
+FROM sc"""
+)
