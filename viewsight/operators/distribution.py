@@ -7,8 +7,8 @@ following pass counts, per group, the values below and inside every bracket;
 a bracket holding more than a fixed number of rows is narrowed by a sketch
 over just its rows. Once every bracket is small, its distinct values are
 counted and walked to the exact value. Only the per-group bracket tables are
-joined back (broadcast: one row per group, and groups are few by use, e.g.
-month x category).
+joined back; they are broadcast when their (known) row count is within a
+bound, as with few groups such as month x category.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ SKETCH_ACCURACY = 2_000
 # gathered; wider brackets are narrowed by another sketch pass.
 MAX_BRACKET_ROWS = 100_000
 MAX_PASSES = 8
+# Bracket tables (one row per group) up to this many rows are broadcast;
+# larger ones take an ordinary shuffle join.
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def _grid_bracket(grid: Column, frac: Column, low: Column, high: Column) -> tuple[Column, Column]:
@@ -54,10 +57,10 @@ def exact_ranked_values(
 
     `ranks` maps an output name to a function of the group size `n` giving the
     rank. Returns one row per group with `n` and one column per name. NULL
-    values are ignored. Groups are expected to be few (their bracket table is
-    broadcast and read back to the driver between passes); each group may be
-    arbitrarily large. The input is scanned once per pass, so pass a
-    materialised DataFrame.
+    values are ignored. Each group may be arbitrarily large; the bracket table
+    (one row per group) is written to the shared folder between passes and
+    broadcast while it is small. The input is scanned once per pass, so pass
+    a materialised DataFrame.
     """
     global_group = not keys
     if global_group:
@@ -65,7 +68,6 @@ def exact_ranked_values(
         # row) joins by equality instead of a cross product.
         df = df.withColumn("_g", F.lit(0))
         keys = ["_g"]
-    spark = df.sparkSession
     data = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     grid = [j / GRID for j in range(GRID + 1)]
     names = list(ranks)
@@ -86,9 +88,11 @@ def exact_ranked_values(
 
     previous_widest = None
     for _ in range(MAX_PASSES):
-        # Small table (one row per group): read it back to cut its lineage.
-        brackets = spark.createDataFrame(brackets.collect(), brackets.schema)
-        joined = data.join(F.broadcast(brackets), keys, "inner")
+        # One row per group: written to the shared folder to cut its
+        # lineage, and broadcast only when its row count is within the bound.
+        brackets = materialize(brackets, "rank-brackets")
+        side = F.broadcast(brackets) if brackets.count() <= MAX_BROADCAST_GROUPS else brackets
+        joined = data.join(side, keys, "inner")
         counts = joined.groupBy(*keys).agg(
             *[F.count_if(v < F.col(f"_lo_{n}")).alias(f"_below_{n}") for n in names],
             *[F.count_if(v.between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"))).alias(f"_in_{n}") for n in names],
@@ -99,7 +103,7 @@ def exact_ranked_values(
             F.when(F.col(f"_lo_{n}") < F.col(f"_hi_{n}"), F.col(f"_in_{n}")).otherwise(F.lit(0)) for n in names
         ]
         widest = (
-            counts.join(F.broadcast(brackets), keys)
+            counts.join(side, keys)
             .select(F.greatest(*spans, F.lit(0)).alias("w"))
             .agg(F.max("w"))
             .first()[0]
@@ -241,8 +245,10 @@ def box_summary(profile: DataFrame, spec: UsageSpec = DEFAULT_USAGE, checkpoint:
     keys = ["Month", "Category"]
     fences = box_fences(values, keys)
     v = F.col("value").cast("double")
+    # Fences have one row per (Month, Category); adaptive execution
+    # broadcasts them after measuring their size.
     ext = (
-        values.join(F.broadcast(fences.select(*keys, "lower_fence", "upper_fence")), keys)
+        values.join(fences.select(*keys, "lower_fence", "upper_fence"), keys)
         .groupBy(*keys)
         .agg(
             F.min(F.when(v >= F.col("lower_fence"), v)).alias("_wlo"),
@@ -273,7 +279,7 @@ def box_outliers(profile: DataFrame, spec: UsageSpec = DEFAULT_USAGE, checkpoint
     fences = box_fences(values, keys).select(*keys, "lower_fence", "upper_fence")
     v = F.col("value").cast("double")
     return (
-        values.join(F.broadcast(fences), keys)
+        values.join(fences, keys)
         .filter((v < F.col("lower_fence")) | (v > F.col("upper_fence")))
         .select("Month", "Contract", "Category", F.col("value").cast("bigint").alias("value"))
     )
