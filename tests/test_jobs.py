@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +164,20 @@ def test_build_monthly_profile_writes_table_and_csv(spark, scratch, odd_dir):
     assert months == {"2022-03", "2022-04"}
     with pytest.raises(FileExistsError):
         jobs.build_monthly_profile(spark, daily, f"{scratch}/profile", f"{scratch}/profile_csv")
+
+
+def test_csv_round_trip_keeps_nulls_empty_text_and_spaces(spark, scratch):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("Contract", T.StringType()), T.StructField("n", T.LongType())])
+    rows = [(" A1 ", 1), ("", 2), (None, 3), ("B,2", None)]
+    files.write_csv(spark.createDataFrame(rows, schema), f"{scratch}/csv", single_file=True)
+    parts = [p for p in os.listdir(f"{scratch}/csv") if p.startswith("part-")]
+    assert len(parts) == 1
+    lines = open(os.path.join(f"{scratch}/csv", parts[0]), encoding="utf-8").read().splitlines()
+    # NULL is an empty field; empty text is a quoted empty string; spaces stay.
+    assert lines[0] == "Contract,n"
+    assert set(lines[1:]) == {" A1 ,1", '"",2', ",3", '"B,2",'}
+    back = Counter((r["Contract"], r["n"]) for r in files.read_csv(spark, f"{scratch}/csv", schema).collect())
+    # Reading back, Spark's CSV reader turns both empty forms into NULL.
+    assert back == Counter([(" A1 ", 1), (None, 2), (None, 3), ("B,2", None)])

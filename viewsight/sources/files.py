@@ -49,7 +49,11 @@ def write_csv(df: DataFrame, path: str, overwrite: bool = False, single_file: bo
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV export back with a declared schema (empty fields are NULL)."""
+    """Read a CSV export back with a declared schema.
+
+    Empty fields are NULL; Spark's reader also returns NULL for a quoted
+    empty string, so empty text does not survive a round trip as text.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "true")
