@@ -37,13 +37,21 @@ def union_history(stored: DataFrame, rebuilt: DataFrame, spec: UsageSpec = DEFAU
 def upsert(stored: DataFrame, fresh: DataFrame, spec: UsageSpec = DEFAULT_USAGE) -> DataFrame:
     """Every fresh row, plus each distinct stored row whose (Contract, Date) has no fresh row.
 
-    Idempotent: merging the result again with the same fresh rows gives the
-    same table.
+    One shuffle keyed by (Contract, Date) over both tables: per key, the
+    fresh rows win, otherwise the distinct stored rows (a set bounded by the
+    copies of one key) are kept. Idempotent: merging the result again with
+    the same fresh rows gives the same table.
     """
-    cols = ["Contract", "Date", *spec.daily_columns()]
-    keys = fresh.select("Contract", "Date")
-    kept = stored.select(*cols).distinct().join(keys, ["Contract", "Date"], "left_anti")
-    return fresh.select(*cols).unionByName(kept)
+    row = F.struct(*[F.col(c) for c in spec.daily_columns()])
+    tagged = stored.select("Contract", "Date", row.alias("_r"), F.lit(0).alias("_side")).unionByName(
+        fresh.select("Contract", "Date", row.alias("_r"), F.lit(1).alias("_side"))
+    )
+    per_key = tagged.groupBy("Contract", "Date").agg(
+        F.collect_set(F.when(F.col("_side") == 0, F.col("_r"))).alias("_stored"),
+        F.collect_list(F.when(F.col("_side") == 1, F.col("_r"))).alias("_fresh"),
+    )
+    kept = F.when(F.size("_fresh") > 0, F.col("_fresh")).otherwise(F.col("_stored"))
+    return per_key.select("Contract", "Date", F.explode(kept).alias("_r")).select("Contract", "Date", "_r.*")
 
 
 def _row_struct(spec: UsageSpec) -> Column:
@@ -57,22 +65,20 @@ def reconcile(stored: DataFrame, rebuilt: DataFrame, spec: UsageSpec = DEFAULT_U
     'same' only when every one equals the rebuilt row (NULL matching NULL).
     """
     seconds = row_seconds([F.col(c) for c in spec.daily_columns()])
-    tagged = (
-        stored.select("Contract", "Date", _row_struct(spec).alias("_row"), seconds.alias("_s"))
-        .distinct()
-        .withColumn("_side", F.lit(0))
-        .unionByName(
-            rebuilt.select("Contract", "Date", _row_struct(spec).alias("_row"), seconds.alias("_s")).withColumn(
-                "_side", F.lit(1)
-            )
-        )
+    entry = F.struct(_row_struct(spec).alias("_row"), seconds.alias("_s"))
+    tagged = stored.select("Contract", "Date", entry.alias("_e"), F.lit(0).alias("_side")).unionByName(
+        rebuilt.select("Contract", "Date", entry.alias("_e"), F.lit(1).alias("_side"))
     )
+    # One shuffle keyed by (Contract, Date); stored copies collapse in the set.
     per_key = tagged.groupBy("Contract", "Date").agg(
-        F.collect_list(F.when(F.col("_side") == 0, F.col("_row"))).alias("_stored"),
-        F.max(F.when(F.col("_side") == 1, F.col("_row"))).alias("_rebuilt"),
+        F.collect_set(F.when(F.col("_side") == 0, F.col("_e"))).alias("_stored_e"),
+        F.max(F.when(F.col("_side") == 1, F.col("_e._row"))).alias("_rebuilt"),
         F.count_if(F.col("_side") == 1).alias("_n_rebuilt"),
-        F.coalesce(F.sum(F.when(F.col("_side") == 0, F.col("_s"))), F.lit(0).cast("bigint")).alias("_s0"),
-        F.coalesce(F.sum(F.when(F.col("_side") == 1, F.col("_s"))), F.lit(0).cast("bigint")).alias("_s1"),
+        F.coalesce(F.sum(F.when(F.col("_side") == 1, F.col("_e._s"))), F.lit(0).cast("bigint")).alias("_s1"),
+    )
+    per_key = per_key.withColumn("_stored", F.transform("_stored_e", lambda e: e["_row"])).withColumn(
+        "_s0",
+        F.aggregate("_stored_e", F.lit(0).cast("bigint"), lambda acc, e: acc + F.coalesce(e["_s"], F.lit(0).cast("bigint"))),
     )
     has_stored = F.size("_stored") > 0
     has_rebuilt = F.col("_n_rebuilt") > 0
