@@ -71,3 +71,11 @@ def test_no_python_udf_except_key_normalisation(spark, small_dir):
         text = plan_text(job(spark, small_dir))
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert "ArrowEvalPython" in plan_text(raw_log.contract_key_variants(spark, small_dir))
+
+
+def test_upsert_and_reconciliation_shuffle_once_per_key(spark, small_dir):
+    # The rebuilt daily table has its own aggregate exchange; merging adds one more.
+    for job in (history.daily_usage_upsert, history.daily_load_reconciliation):
+        text = plan_text(job(spark, small_dir))
+        assert "Join" not in text
+        assert text.count("Exchange hashpartitioning") == 2
