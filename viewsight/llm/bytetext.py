@@ -124,3 +124,12 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
 def as_long(x: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values as the signed ones of a LongType column."""
     return np.ascontiguousarray(x).view(np.int64)
+
+
+def spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given words, each followed by one space, and where each begins (plus the total length)."""
+    at = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    take = np.repeat(starts - at[:-1], np.diff(at)) + np.arange(at[-1])
+    out = np.append(data, np.uint8(32))[take]
+    out[at[1:] - 1] = 32
+    return out, at
