@@ -145,7 +145,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
         docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(suspects, f"doc_id {ids}, key long, digest binary"),
         "suspected-lines",
     )
-    repeated = suspected.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    span = suspected.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = materialize(span.where("first < last"), "repeated-lines")  # a table of its own, so that the join can split a very common line
     dropped = suspected.join(repeated, "digest").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("key").alias("_repeated"))
 
     schema = with_fields(docs, T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType()))

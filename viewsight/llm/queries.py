@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from viewsight.llm.byte_bpe import decode, encode
 from viewsight.llm.line_dedup import drop_repeated_lines
+from viewsight.llm.quality import score, train
 from viewsight.llm.simhash import near_duplicates
+from viewsight.llm.substring_dedup import drop_repeated_passages
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +37,26 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document before and after removing 13-word passages that an earlier document has, with a digest of the rest."""
+    kept = drop_repeated_passages(_documents(spark, folder), window=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+LIKELY_GOOD = 0.3
+
+
+def with_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents with `held_out` and `score`, by a model learned from the labels of documents not held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    weights = train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return score(docs, weights).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood that each document is of good quality, with a fifth of the documents held out from learning."""
+    scored = with_quality(spark, _documents(spark, folder).select("doc_id", "text"), folder)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= LIKELY_GOOD).cast("int").alias("predicted"))
