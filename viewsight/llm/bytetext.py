@@ -19,6 +19,8 @@ CHUNK_BYTES = 4 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NOT_ALPHANUMERIC = np.ones(256, bool)
+_NOT_ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
@@ -53,9 +55,9 @@ class Chunk:
         raw, at = self.data.tobytes(), self.offsets.tolist()
         return [raw[s:e] for s, e in zip(at, at[1:])]
 
-    def word_spans(self) -> tuple[np.ndarray, np.ndarray]:
-        """First byte and end of every word; words end with their document."""
-        word = ~_IS_SPACE[self.data]
+    def word_spans(self, alphanumeric: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """First byte and end of every word; words end with their document, and at ASCII punctuation if `alphanumeric`."""
+        word = ~(_NOT_ALPHANUMERIC if alphanumeric else _IS_SPACE)[self.data]
         edge = np.zeros(len(word) + 1, bool)
         edge[self.offsets] = True
         before = np.concatenate([[False], word[:-1]]) if len(word) else word

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewsight.llm.byte_bpe import decode, encode
+from viewsight.llm.decontamination import benchmark_overlaps
+from viewsight.llm.embedding_dedup import near_duplicate_vectors
+from viewsight.llm.html_text import extract_text
 from viewsight.llm.line_dedup import drop_repeated_lines
 from viewsight.llm.quality import score, train
+from viewsight.llm.sharding import assign_shards
 from viewsight.llm.simhash import near_duplicates
 from viewsight.llm.substring_dedup import drop_repeated_passages
 
@@ -60,3 +64,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Likelihood that each document is of good quality, with a fifth of the documents held out from learning."""
     scored = with_quality(spark, _documents(spark, folder).select("doc_id", "text"), folder)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= LIKELY_GOOD).cast("int").alias("predicted"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of each vector to others of its label with a cosine of 0.98 or more, and its group."""
+    return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), min_cosine=0.98)
+
+
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The one of 64 shards that each document is written to."""
+    return assign_shards(_documents(spark, folder).select("doc_id"), [f"shard-{i:02}" for i in range(64)])
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, replaced words allowed for."""
+    return benchmark_overlaps(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
