@@ -33,7 +33,9 @@ CLOSED, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AFTER_SPACE, IN_SPACES, TWO_LEFT, ONE
 
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
+ENCODED_BYTES = 1 << 20  # of text at a time: a piece takes many times its bytes in memory
+DECODED_ROWS = 500
 SHORT_PIECE = 64
 NO_RANK = 1 << 30
 
@@ -265,7 +267,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value  # one in each Python worker, which keeps its cache from task to task
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, limit=ENCODED_BYTES):
             ids, at = encoder.encode(chunk)
             yield with_columns(chunk.rows, schema, token_ids=_lists(at, ids))
 
@@ -291,7 +293,7 @@ def decode(tokens: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = table.value.__getitem__
-        for batch in batches:
+        for batch in (whole.slice(i, DECODED_ROWS) for whole in batches for i in range(0, len(whole), DECODED_ROWS)):
             lists = batch.column(batch.schema.get_field_index("token_ids"))
             texts = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in lists]
             yield with_columns(batch, schema, decoded=pa.array(texts, pa.binary()))
