@@ -119,8 +119,8 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
                 learner.learn(*row)
         yield pa.RecordBatch.from_pydict({"weights": [learner.weights(slice(None)).astype(np.float32).tobytes()]})
 
-    (found,) = sample.mapInArrow(fit, "weights binary").collect()
-    return np.frombuffer(found.weights, np.float32)
+    found = sample.mapInArrow(fit, "weights binary").collect()
+    return np.frombuffer(found[0].weights, np.float32) if found else np.zeros((1 << settings.slot_bits) + 1, np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, settings: Settings = Settings()) -> DataFrame:

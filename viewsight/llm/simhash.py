@@ -25,8 +25,8 @@ SEED = 42
 
 
 def segments(max_distance: int) -> list[tuple[int, int]]:
-    """(first bit, bits) of the fewest segments of which one differs by one bit at most."""
-    count = max_distance // 2 + 1
+    """(first bit, bits) of the fewest segments, but two at least, of which one differs by one bit at most."""
+    count = max(2, max_distance // 2 + 1)
     bounds = [64 * i // count for i in range(count + 1)]
     return [(s, e - s) for s, e in zip(bounds, bounds[1:])]
 

@@ -65,6 +65,8 @@ class Block:
         """For each window: repeated within a factor, undecided at a boundary, or the first to have its seed."""
         found, first, place = _look_up(seeds, self.seed_key)
         earlier = found & (first < self.doc)
+        if not earlier.any():
+            return earlier, earlier, found & (first == self.doc)
         at, one = np.unique(self.seed_at, return_index=True)
         shift = place[one] - self._place(at)
         follows = np.zeros(len(at), bool)
@@ -76,7 +78,7 @@ class Block:
         factor = np.cumsum(~follows) - 1
         begin, end = at[begins], at[np.append(begins[1:], len(at)) - 1] + self.seed
         factor = factor[np.searchsorted(at, self.seed_at)]
-        inside = earlier & (self.at >= begin[factor]) & (self.at + self.window <= end[factor]) if len(at) else earlier
+        inside = earlier & (self.at >= begin[factor]) & (self.at + self.window <= end[factor])
         return inside, earlier & ~inside, found & (first == self.doc)
 
     def cut(self, repeated: np.ndarray) -> pa.Table:
