@@ -137,3 +137,25 @@ def test_feed_days_do_not_depend_on_session_time_zone(spark, small_dir):
             assert not compare(result, small_dir, getattr(feed_plans, job.upper() + "_SQL"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_feed_in_shuffled_parts_equals_one_batch(spark, small_dir, scratch):
+    """Part files read one at a time and out of order, with a made-up message stamped days ahead, lose no on-time message."""
+    feed = tables.log_feed(spark, small_dir)
+    ahead = feed.orderBy("seq").limit(1).withColumn("seq", F.lit(-1).cast("long")).withColumn(
+        "payload", F.lit('{"@timestamp": "2022-05-20T00:00:00Z", "_source": {"Contract": "AHD0000001", "AppName": "VOD", "TotalDuration": 5}}')
+    )
+    parts = f"{scratch}/log_feed.parquet"
+    feed.unionByName(ahead.select(*feed.columns)).repartition(4, F.xxhash64("seq")).write.parquet(parts)
+    stream = S.read_feed_stream(spark, f"{scratch}/log_feed.parque[t]", files_per_batch=1)
+    table = S.run_upsert(S.daily_usage_stream(stream), f"{scratch}/daily", ["Contract", "event_date", "day"], f"{scratch}/checkpoint")
+    got = S.bounded_daily(table.current(spark, S.DAILY_SUMS_SCHEMA)).where("Contract <> 'AHD0000001'")
+    assert sorted(map(str, got.collect())) == sorted(map(str, feed_plans.feed_daily_usage(spark, small_dir).collect()))
+
+
+def test_impossible_dates_and_trailing_text_are_rejected(spark):
+    """Payloads made up for the test."""
+    source = '"_source": {"Contract": "ABC0000001", "AppName": "VOD", "TotalDuration": 5}}'
+    texts = ['{"@timestamp": "2022-02-31T10:00:00Z", ' + source, '{"@timestamp": "2022-05-01T10:00:00Z", ' + source + " junk", '{"@timestamp": "2022-05-01T10:00:00Z", ' + source]
+    rows = spark.createDataFrame(list(enumerate(texts)), "seq long, payload string").withColumn("ingest_ts", F.lit("2022-05-01 10:00:01").cast("timestamp"))
+    assert [r.reason for r in M.parse(rows).orderBy("seq").collect()] == [M.BAD_TIMESTAMP, M.NOT_JSON, None]

@@ -81,3 +81,8 @@ def rejection_reason(
         .when(is_missing_text(app, spec), F.lit(BAD_APP))
         .when(is_missing_text(duration_text, spec) | duration_value.isNull(), F.lit(BAD_DURATION))
     )
+
+
+def exact_sum(column: str) -> Column:
+    """Sum of 64-bit integers that cannot overflow on the way; NULL when the total itself does not fit."""
+    return F.sum(F.col(column).cast("decimal(20,0)")).try_cast("bigint")

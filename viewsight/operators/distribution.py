@@ -97,6 +97,7 @@ def exact_ranked_values(
             *[F.count_if(v < F.col(f"_lo_{n}")).alias(f"_below_{n}") for n in names],
             *[F.count_if(v.between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"))).alias(f"_in_{n}") for n in names],
         )
+        counts = materialize(counts, "rank-counts")
         # A bracket of one distinct value is gathered as a single count
         # however many rows it holds, so only ranges need narrowing.
         spans = [
@@ -244,6 +245,8 @@ def box_summary(profile: DataFrame, spec: UsageSpec = DEFAULT_USAGE, checkpoint:
         values = materialize(values, "box-values")
     keys = ["Month", "Category"]
     fences = box_fences(values, keys)
+    if checkpoint:
+        fences = materialize(fences, "box-fences")
     v = F.col("value").cast("double")
     # Fences have one row per (Month, Category); adaptive execution
     # broadcasts them after measuring their size.

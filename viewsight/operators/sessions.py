@@ -39,7 +39,7 @@ def sessions(
         F.min(time).alias("_start"),
         F.max(time).alias("_end"),
         F.count(F.lit(1)).alias("_n"),
-        F.sum(value).alias("_v"),
+        F.sum(F.col(value).cast("decimal(20,0)")).alias("_v"),
     )
     w = Window.partitionBy(key).orderBy("_start")
     prev_end = F.lag("_end").over(w)
@@ -52,5 +52,5 @@ def sessions(
         F.min("_start").alias("session_start"),
         F.max("_end").alias("session_end"),
         F.sum("_n").alias("messages"),
-        F.sum("_v").alias("seconds"),
+        F.sum("_v").try_cast("bigint").alias("seconds"),
     ).drop("_sid")

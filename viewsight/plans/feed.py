@@ -23,7 +23,8 @@ from viewsight.streaming import messages as M
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.read_feed_stream(spark, base_dir, "log_feed.parquet")
+    # The pattern matches the table whether it is one file or a folder of part files.
+    return S.read_feed_stream(spark, f"{base_dir}/log_feed.parque[t]")
 
 
 def _ingest(spark: SparkSession, base_dir: str) -> str:

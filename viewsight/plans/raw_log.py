@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewsight.functions.validation import exact_sum
 from viewsight.operators import daily as D
 from viewsight.operators import profile as P
 from viewsight.operators import quality as Q
@@ -61,7 +62,7 @@ def unmapped_app_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.groupBy("AppName").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("Contract").alias("contracts"),
-        F.sum("TotalDuration").alias("seconds"),
+        exact_sum("TotalDuration").alias("seconds"),
     )
 
 
@@ -137,7 +138,7 @@ def app_usage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.first("Category").alias("Category"),
         F.count(F.lit(1)).alias("records"),
         F.countDistinct("Contract").alias("contracts"),
-        F.sum("TotalDuration").alias("seconds"),
+        exact_sum("TotalDuration").alias("seconds"),
         F.size(F.collect_set("Date")).cast("bigint").alias("active_days"),
     )
 

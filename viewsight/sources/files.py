@@ -114,7 +114,9 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Id of the newest committed snapshot, or None when the table has none."""
     try:
         commits = spark.read.schema("snapshot string").json(f"{root}/commits/*")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a table that cannot be read is not an empty one
         return None
     row = commits.agg(F.max("snapshot").alias("s")).first()
     return row["s"] if row else None

@@ -49,11 +49,12 @@ BAD_DURATION = "bad_duration"
 
 # A message is late when it arrives more than this long after its event.
 LATE_AFTER_SECONDS = 24 * 3600
-# Watermark delay on event time. Arrival order is monotone in time and no
-# event is stamped after its arrival, so with a delay above the lateness
-# limit an on-time message is never behind the watermark; the extra hour
-# absorbs clock skew between producers and the feed.
-WATERMARK_DELAY = "25 hours"
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object; parsing alone would accept an object followed by other text."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & alone & text.rlike(r"\}\s*$")
 
 
 def parse(feed: DataFrame, spec: UsageSpec = DEFAULT_USAGE) -> DataFrame:
@@ -68,7 +69,7 @@ def parse(feed: DataFrame, spec: UsageSpec = DEFAULT_USAGE) -> DataFrame:
     # document instead of re-parsing the text for every field.
     docs = feed.select(
         "*",
-        F.json_object_keys(payload).isNotNull().alias("_is_object"),
+        is_json_object(payload).alias("_is_object"),
         F.from_json(payload, PAYLOAD_SCHEMA).alias("_doc"),
     )
     stamp = F.col("_doc")["@timestamp"]
@@ -87,7 +88,7 @@ def parse(feed: DataFrame, spec: UsageSpec = DEFAULT_USAGE) -> DataFrame:
     parsed = fields.select(
         "*",
         F.when(stamp_ok, F.try_to_timestamp(F.col("_stamp"), F.lit(TIMESTAMP_FORMAT))).alias("event_time"),
-        F.when(stamp_ok, F.to_date(F.substring(F.col("_stamp"), 1, 10))).alias("event_date"),
+        F.when(stamp_ok, F.try_to_date(F.substring(F.col("_stamp"), 1, 10))).alias("event_date"),
     )
     duration = parse_integer("TotalDuration")
     reason = (
