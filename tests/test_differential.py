@@ -1,62 +1,57 @@
-"""Single-aggregate jobs equal the same results assembled from windows, joins and set operations."""
+"""Profile and RFM jobs equal sums worked out in plain Python; set operations equal the filters used instead."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from viewsight.operators import activity as A
-from viewsight.operators import daily as D
 from viewsight.operators import profile as P
 from viewsight.operators import quality as Q
-from viewsight.operators import ranking as K
 from viewsight.operators import rfm as R
 from viewsight.sources import tables
-from viewsight.spec import DEFAULT_USAGE
+from viewsight.spec import DEFAULT_USAGE, duration_column
 
 
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_profile_equals_window_and_join_assembly(spark, odd_dir):
+def seconds_by_category(days, key):
+    """Per key of a daily row, the seconds of each category that was used."""
+    out = {}
+    for day in days:
+        totals = out.setdefault(key(day), {})
+        for category in DEFAULT_USAGE.categories:
+            if (seconds := day[duration_column(category)]) is not None:
+                totals[category] = totals.get(category, 0) + seconds
+    return out
+
+
+def test_profile_equals_plain_python(spark, odd_dir):
     daily = tables.usage_daily(spark, odd_dir)
-    long = P.period_totals_long(daily)
-    totals = P.period_totals_wide(daily)
-    taste = P.with_taste(totals).select("Month", "Contract", "Taste")
-    favourite = K.top_per_group(long, ["Month", "Contract"], "TotalDuration").select(
-        "Month", "Contract", F.col("Category").alias("Most_watch")
-    )
-    assembled = (
-        totals.join(taste, ["Month", "Contract"], "inner")
-        .join(favourite, ["Month", "Contract"], "inner")
-        .select("Month", "Contract", *DEFAULT_USAGE.duration_columns(), "Taste", "Most_watch")
-    )
-    assert rows(assembled) == rows(P.monthly_profile(daily))
-
-
-def test_rfm_equals_window_and_join_assembly(spark, odd_dir):
+    expected = []
+    for (month, contract), totals in seconds_by_category(daily.collect(), lambda d: (f"{d.Date:%Y-%m}", d.Contract)).items():
+        favourites = [c for c, seconds in totals.items() if seconds == max(totals.values())]
+        expected += [(month, contract, "-".join(sorted(totals)), favourite, sum(totals.values())) for favourite in favourites]
+    got = [
+        (r.Month, r.Contract, r.Taste, r.Most_watch, sum(r[c] or 0 for c in DEFAULT_USAGE.duration_columns()))
+        for r in P.monthly_profile(daily).collect()
+    ]
+    assert sorted(got) == sorted(expected)
+
+
+def test_rfm_equals_plain_python(spark, odd_dir):
     start, end = dt.date(2022, 3, 1), dt.date(2022, 3, 31)
     daily = tables.usage_daily(spark, odd_dir).filter(F.col("Date").between(start, end))
-    latest = A.latest_rows(daily).select("Contract", F.datediff(F.lit(end), "Date").alias("Recency")).distinct()
-    days = daily.select("Contract", "Date").distinct()
-    numbered = A.number_active_days(days)
-    full = Window.partitionBy("Contract").orderBy("Date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    freq = (
-        numbered.withColumn("_last", F.last("day_number").over(full))
-        .filter(F.col("day_number") == F.col("_last"))
-        .select("Contract", F.col("_last").alias("Frequency"))
-    )
-    money = (
-        D.wide_to_long(daily)
-        .groupBy("Contract")
-        .agg(F.sum("TotalDuration").alias("Monetary"))
-    )
-    assembled = latest.join(freq, "Contract").join(money, "Contract")
-    single = R.rfm_segments(daily, start, end).select("Contract", "Recency", "Frequency", "Monetary")
-    assert rows(assembled) == rows(single)
+    active = {}
+    days = daily.collect()
+    for day in days:
+        active.setdefault(day.Contract, set()).add(day.Date)
+    spent = seconds_by_category(days, lambda d: d.Contract)
+    expected = {c: ((end - max(dates)).days, len(dates), sum(spent[c].values())) for c, dates in active.items()}
+    got = {r.Contract: (r.Recency, r.Frequency, r.Monetary or 0) for r in R.rfm_segments(daily, start, end).collect()}
+    assert got == expected
 
 
 def test_filter_equals_multiset_difference(spark, odd_dir):

@@ -42,12 +42,3 @@ def most_watch_distribution(profile: DataFrame) -> DataFrame:
     return count_by(profile, ["Month", "Most_watch"]).orderBy(
         "Month", F.col("count").desc(), F.col("Most_watch").asc()
     )
-
-
-def top_per_group(df: DataFrame, group: list[str], measure: str) -> DataFrame:
-    """Rows holding their group's largest `measure`, ties all kept, NULLs ranked last.
-
-    `rank() == 1` is planned with a partial group limit before the shuffle.
-    """
-    w = Window.partitionBy(*group).orderBy(F.col(measure).desc_nulls_last())
-    return df.withColumn("_rk", F.rank().over(w)).filter(F.col("_rk") == 1).drop("_rk")
