@@ -12,10 +12,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sql_check import compare
 from viewsight.operators import daily as D
 from viewsight.operators import quality as Q
-from viewsight.plans import jobs
-from viewsight.sources import files
+from viewsight.plans import history, jobs, raw_log, stored_daily, stored_loads
+from viewsight.sources import files, tables
 from viewsight.sources.json_logs import read_log_directory
 from viewsight.sources.tables import DAILY_USAGE_SCHEMA
 
@@ -60,10 +61,7 @@ def test_load_daily_usage_end_to_end(spark, scratch):
         ("A", "2022-04-02"): (10, None, None, None, None),
         ("B", "2022-04-02"): (None, None, None, None, 20),
     }
-    reasons = {
-        (r["file_name"], r["reason"])
-        for r in spark.read.parquet(f"{scratch}/quarantine").select("file_name", "reason").collect()
-    }
+    reasons = {(r["file_name"], r["reason"]) for r in jobs.read_quarantine(spark, f"{scratch}/quarantine").collect()}
     assert reasons == {
         ("20220401.json", "bad_duration"),
         ("20220401.json", "no_source"),
@@ -95,6 +93,55 @@ def test_rerun_replaces_only_its_dates(spark, scratch):
     }
 
 
+def test_corrected_files_replace_their_dates_and_rejects(spark, scratch):
+    def load(name, day_files):
+        write_logs(f"{scratch}/{name}", day_files)
+        written = jobs.load_daily_usage(spark, f"{scratch}/{name}", f"{scratch}/daily", f"{scratch}/q")
+        return rows_of(written), {(r["file_name"], r["reason"]) for r in jobs.read_quarantine(spark, f"{scratch}/q").collect()}
+
+    load("first", {k: v for k, v in BASE_FILES.items() if k.endswith(".json")})
+    # Now the first file has no usable record, and the second no rejected one.
+    daily, rejects = load("second", {"20220401.json": [_rec("A", "VOD", "NULL")], "20220402.json": [_rec("A", "RELAX", 10)]})
+    assert daily == {("A", "2022-04-02"): (10, None, None, None, None)}
+    assert rejects == {("20220401.json", "bad_duration"), ("20220431.json", "bad_file_name")}
+    os.makedirs(f"{scratch}/third")
+    open(f"{scratch}/third/20220402.json", "w").close()
+    assert load("third", {})[0] == {}
+
+
+def test_new_files_are_loaded_once_over_several_runs(spark, small_dir, scratch):
+    log = tables.view_log(spark, small_dir)
+    part = jobs.load_new_files(log, f"{scratch}/work", max_files=5)
+    assert part.select("Date").distinct().count() <= 5
+    result = jobs.load_new_files(log, f"{scratch}/work")
+    assert not compare(result, small_dir, raw_log.DAILY_USAGE_LOAD_SQL)
+    finished = [r[0] for r in spark.read.parquet(f"{scratch}/work/finished").collect()]
+    assert sorted(finished) == sorted(r[0] for r in log.select("file_name").dropna().distinct().collect())
+    jobs.load_new_files(log, f"{scratch}/work")
+    assert spark.read.parquet(f"{scratch}/work/finished").count() == len(finished)
+
+
+@pytest.mark.parametrize(
+    "load, sql",
+    [
+        (stored_loads.daily_usage_load, raw_log.DAILY_USAGE_LOAD_SQL),
+        (stored_loads.monthly_profile, stored_daily.MONTHLY_PROFILE_SQL),
+        (stored_loads.daily_usage_upsert, history.DAILY_USAGE_UPSERT_SQL),
+    ],
+)
+def test_stored_tables_match_their_sql(spark, small_dir, odd_dir, load, sql):
+    for folder in (small_dir, odd_dir):
+        assert not compare(load(spark, folder), folder, sql)
+
+
+def test_sums_that_overflow_on_the_way_are_exact(spark):
+    huge = 2**63 - 1
+    rows = [("A", "VOD", x) for x in (huge, huge, -huge, 100 - huge)]
+    clean = spark.createDataFrame(rows, "Contract string, AppName string, TotalDuration long").withColumn("Date", F.lit("2022-04-01").cast("date"))
+    assert rows_of(D.daily_wide(clean)) == {("A", "2022-04-01"): (None, 100, None, None, None)}
+    assert [r["TotalDuration"] for r in D.category_totals(clean).collect()] == [100]
+
+
 def test_empty_directory_gives_empty_table(spark, scratch):
     os.makedirs(f"{scratch}/empty")
     log = read_log_directory(spark, f"{scratch}/empty")
@@ -145,9 +192,6 @@ def test_incremental_load_resumes_without_double_counting(spark, scratch):
 
 
 def test_build_monthly_profile_writes_table_and_csv(spark, scratch, odd_dir):
-    from viewsight.plans import stored_daily
-    from viewsight.sources import tables
-
     daily = tables.usage_daily(spark, odd_dir)
     written = jobs.build_monthly_profile(spark, daily, f"{scratch}/profile", f"{scratch}/profile_csv")
     expected = stored_daily.monthly_profile(spark, odd_dir)

@@ -49,6 +49,12 @@ def test_period_filter_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(Date), GreaterThanOrEqual(Date,2022-03-01), LessThanOrEqual(Date,2022-03-31)]" in text
 
 
+def test_only_daily_files_of_the_month_are_read(spark, small_dir):
+    for job in (history.heavy_viewers_top_k, history.log_to_segments):
+        text = formatted(job(spark, small_dir))
+        assert "GreaterThanOrEqual(file_name,20220401.json), LessThanOrEqual(file_name,20220430.json)" in text
+
+
 def test_two_month_comparisons_are_one_aggregate(spark, small_dir):
     for job in (history.taste_changes, history.month_over_month_change, history.segment_migration):
         assert "Join" not in plan_text(job(spark, small_dir))

@@ -70,16 +70,28 @@ def test_daily_usage_stream_restart_equals_whole_feed(spark, small_dir, scratch,
     assert not compare(result, small_dir, feed_plans.FEED_DAILY_USAGE_SQL)
 
 
-def test_latest_activity_upserts_changed_contracts(spark, small_dir, scratch, staged):
+def test_latest_activity_and_redeliveries_over_restarts(spark, small_dir, scratch, staged):
+    """Files that arrive in reverse order, one run each, give the same as the whole feed."""
     folder, paths = staged
-    root, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
-    for p in paths:
+    for p in reversed(paths):
         arrive(p)
-        table = S.run_upsert(
-            S.latest_activity_stream(S.read_feed_stream(spark, folder, files_per_batch=1)), root, ["Contract"], ckpt
-        )
-    result = table.current(spark, S.LATEST_ACTIVITY_SCHEMA)
-    assert not compare(result, small_dir, feed_plans.FEED_LATEST_ACTIVITY_SQL)
+        stream = S.read_feed_stream(spark, folder, files_per_batch=1)
+        S.run_activity(stream, f"{scratch}/activity", f"{scratch}/activity_checkpoint")
+        S.run_redeliveries(stream, f"{scratch}/copies", f"{scratch}/copies_checkpoint")
+    assert not compare(S.latest_activity(spark, f"{scratch}/activity"), small_dir, feed_plans.FEED_LATEST_ACTIVITY_SQL)
+    assert not compare(S.redeliveries(spark, f"{scratch}/copies"), small_dir, feed_plans.FEED_DEDUP_REDELIVERIES_SQL)
+
+
+def test_redelivered_message_keeps_its_first_seq(spark, scratch):
+    """Two messages of one time, made up for the test; the later copy of the first one is read before both."""
+    text = '{"@timestamp": "2022-05-01T10:00:00Z", "_source": {"Contract": "ABC0000001", "AppName": "%s", "TotalDuration": 5}}'
+    rows = [(3, text % "VOD"), (1, text % "VOD"), (2, text % "KPLUS")]
+    feed = spark.createDataFrame(rows, "seq long, payload string").select(
+        "seq", F.lit(0).alias("shard"), F.lit("2022-05-01 10:00:01").cast("timestamp").alias("ingest_ts"), F.lit("k").alias("msg_key"), "payload"
+    )
+    feed.coalesce(1).write.parquet(f"{scratch}/feed")
+    S.run_activity(S.read_feed_stream(spark, f"{scratch}/feed"), f"{scratch}/out", f"{scratch}/checkpoint")
+    assert [(r.last_app, r.messages) for r in S.latest_activity(spark, f"{scratch}/out").collect()] == [("KPLUS", 2)]
 
 
 def test_hourly_distinct_is_within_error(spark, mid_dir):

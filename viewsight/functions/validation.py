@@ -83,6 +83,6 @@ def rejection_reason(
     )
 
 
-def exact_sum(column: str) -> Column:
+def exact_sum(column: Column | str) -> Column:
     """Sum of 64-bit integers that cannot overflow on the way; NULL when the total itself does not fit."""
-    return F.sum(F.col(column).cast("decimal(20,0)")).try_cast("bigint")
+    return F.sum(_col(column).cast("decimal(20,0)")).try_cast("bigint")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewsight.functions.categories import category_of
+from viewsight.functions.validation import exact_sum
 from viewsight.spec import DEFAULT_USAGE, UsageSpec, duration_column
 
 NEGATIVE = "negative"
@@ -35,12 +36,12 @@ def mapped(clean: DataFrame, spec: UsageSpec = DEFAULT_USAGE) -> DataFrame:
 def category_totals(clean: DataFrame, spec: UsageSpec = DEFAULT_USAGE) -> DataFrame:
     """Seconds per (Contract, Date, Category) before the bound; copies and negatives count.
 
-    A sum that overflows 64 bits is NULL and counts as out of range.
+    A total that does not fit 64 bits is NULL and counts as out of range.
     """
     return (
         mapped(clean, spec)
         .groupBy("Contract", "Date", "Category")
-        .agg(F.try_sum("TotalDuration").alias("TotalDuration"))
+        .agg(exact_sum("TotalDuration").alias("TotalDuration"))
     )
 
 
@@ -68,7 +69,7 @@ def daily_wide(clean: DataFrame, spec: UsageSpec = DEFAULT_USAGE) -> DataFrame:
     """
     app = F.col("AppName")
     sums = [
-        F.try_sum(F.when(app.isin(*spec.apps_of(c)), F.col("TotalDuration"))).alias(duration_column(c))
+        exact_sum(F.when(app.isin(*spec.apps_of(c)), F.col("TotalDuration"))).alias(duration_column(c))
         for c in spec.daily_order
     ]
     wide = clean.groupBy("Contract", "Date").agg(*sums)
@@ -123,9 +124,9 @@ def canonical_daily_wide(clean: DataFrame, canonical, spec: UsageSpec = DEFAULT_
     one day applied, so variants of one subscriber count together.
     """
     cells = mapped(clean, spec).groupBy("Contract", "Date", "Category").agg(
-        F.try_sum("TotalDuration").alias("TotalDuration")
+        exact_sum("TotalDuration").alias("TotalDuration")
     )
     merged = cells.withColumn("Contract", canonical(F.col("Contract"))).groupBy("Contract", "Date", "Category").agg(
-        F.try_sum("TotalDuration").alias("TotalDuration")
+        exact_sum("TotalDuration").alias("TotalDuration")
     )
     return long_to_wide(bounded_totals(merged, spec), spec).select("Contract", "Date", *spec.daily_columns())

@@ -52,10 +52,9 @@ def feed_rejected_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct payload: first seq, number of deliveries, last arrival."""
-    current = _upsert(
-        spark, S.redeliveries_stream(_stream(spark, base_dir)), "feed_dedup", ["payload", "null_seq"], S.REDELIVERY_SCHEMA
-    )
-    return current.select("seq", "deliveries", "last_ingest_ts")
+    work = fresh_path(spark, "feed_dedup")
+    S.run_redeliveries(_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
+    return S.redeliveries(spark, f"{work}/out")
 
 
 def feed_late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,13 +99,9 @@ def feed_contract_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_latest_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per contract: latest event time, its app and the number of first deliveries."""
-    return _upsert(
-        spark,
-        S.latest_activity_stream(_stream(spark, base_dir)),
-        "feed_latest",
-        ["Contract"],
-        S.LATEST_ACTIVITY_SCHEMA,
-    )
+    work = fresh_path(spark, "feed_latest")
+    S.run_activity(_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
+    return S.latest_activity(spark, f"{work}/out")
 
 
 def feed_approx_distinct_hourly(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,9 +33,14 @@ def rebuilt_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.daily_wide(Q.clean_records(tables.view_log(spark, base_dir)))
 
 
+def rebuilt_days(spark: SparkSession, base_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Daily usage rows of a period; files are named after their day, so only those of the period are read."""
+    log = tables.view_log(spark, base_dir).filter(F.col("file_name").between(f"{start:%Y%m%d}.json", f"{end:%Y%m%d}.json"))
+    return H.in_dates(D.daily_wide(Q.clean_records(log)), start, end)
+
+
 def rebuilt_month(spark: SparkSession, base_dir: str, month: str = REBUILT_MONTH) -> DataFrame:
-    start, end = R.month_period(month)
-    return H.in_dates(rebuilt_daily(spark, base_dir), start, end)
+    return rebuilt_days(spark, base_dir, *R.month_period(month))
 
 
 def stored_month(spark: SparkSession, base_dir: str, month: str = STORED_MONTH) -> DataFrame:
@@ -54,7 +59,7 @@ def daily_load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Early stored load of 1-10 April against the same days rebuilt from the raw files."""
     start, _ = R.month_period(REBUILT_MONTH)
     stored = H.in_dates(tables.usage_daily(spark, base_dir), start, EARLY_LOAD_END)
-    rebuilt = H.in_dates(rebuilt_daily(spark, base_dir), start, EARLY_LOAD_END)
+    rebuilt = rebuilt_days(spark, base_dir, start, EARLY_LOAD_END)
     return H.reconcile(stored, rebuilt)
 
 
@@ -100,7 +105,7 @@ def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_to_segments(spark: SparkSession, base_dir: str, month: str = REBUILT_MONTH) -> DataFrame:
     """RFM scores and segment per contract for a month, straight from the raw log."""
-    return R.rfm_for_month(rebuilt_daily(spark, base_dir), month)
+    return R.rfm_for_month(rebuilt_month(spark, base_dir, month), month)
 
 
 def heavy_viewers_top_k(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:

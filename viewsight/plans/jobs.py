@@ -8,15 +8,18 @@ caller names. Run them from the command line with
 from __future__ import annotations
 
 import argparse
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewsight.functions.validation import date_from_file_name
 from viewsight.operators import daily as D
 from viewsight.operators import history as H
 from viewsight.operators import profile as P
 from viewsight.operators import quality as Q
+from viewsight.session import configure
 from viewsight.sources import files
 from viewsight.sources.json_logs import ENVELOPE_SCHEMA, read_log_directory
 from viewsight.sources.tables import DAILY_USAGE_SCHEMA, SOURCE_SCHEMA
@@ -36,28 +39,52 @@ def load_daily_usage(
     glob: str = "*.json",
     spec: UsageSpec = DEFAULT_USAGE,
 ) -> DataFrame:
-    """Turn a directory of daily JSON files into the stored daily usage table.
+    """Turn a directory of daily JSON files into the stored daily usage table, as `store_daily_usage` does.
 
-    * one scan of every matching file with the declared envelope schema;
-    * rejected records go to `quarantine_path` with their reason,
-      partitioned by file name (a rerun replaces those files' rejects);
-    * the daily table is written partitioned by Date; a rerun replaces
-      exactly the dates it carries;
+    A file that has become empty counts as loaded too.
+    """
+    log = read_log_directory(spark, log_dir, glob)
+    # Files without a record have no row, so the names come from the listing.
+    names = spark.createDataFrame([(unquote(path.rsplit("/", 1)[-1]),) for path in log.inputFiles()], "file_name string")
+    return store_daily_usage(log, table_path, quarantine_path, csv_path, overwrite_csv, names, spec)
+
+
+def store_daily_usage(
+    log: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    csv_path: str | None = None,
+    overwrite_csv: bool = False,
+    file_names: DataFrame | None = None,
+    spec: UsageSpec = DEFAULT_USAGE,
+) -> DataFrame:
+    """Write the daily usage table, the rejected records and a CSV export of a raw log.
+
+    * rejected records go to `quarantine_path` with their reason, partitioned by file name;
+    * the daily table is written partitioned by Date;
+    * a rerun replaces all dates and files that the log carries (`file_names`, or those of its
+      records), also those that have no usable or no rejected record any more. To that end each
+      date has one row without a contract and each file one row without a reason;
+      `read_partitioned_by_date` and `read_quarantine` leave them out;
     * optionally a CSV export (header, NULL as an empty field); an existing
       CSV target is refused before anything is written unless
       `overwrite_csv` is set.
 
-    Returns the daily rows that were written.
+    Returns the stored daily table.
     """
+    spark = log.sparkSession
     if csv_path and not overwrite_csv and files.path_exists(spark, csv_path):
         raise FileExistsError(f"CSV target exists: {csv_path} (pass overwrite_csv=True to replace it)")
+    names = (log if file_names is None else file_names).select("file_name").distinct()
+    days = names.select(date_from_file_name("file_name").alias("Date")).filter(F.col("Date").isNotNull())
     # Two column-pruned scans (rejects, then daily rows) instead of caching
     # the whole validated log: rejects are a small share, and a cache of the
     # full raw log would not fit at scale.
-    validated = Q.validate(read_log_directory(spark, log_dir, glob), spec)
+    validated = Q.validate(log, spec)
     rejects = validated.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     (
-        rejects.write.mode("overwrite")
+        rejects.unionByName(names, allowMissingColumns=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
         .parquet(quarantine_path)
@@ -65,13 +92,43 @@ def load_daily_usage(
     clean = validated.filter(F.col("reason").isNull()).select(
         "Date", "Contract", "AppName", F.col("Duration").alias("TotalDuration")
     )
-    files.write_partitioned_by_date(D.daily_wide(clean, spec), table_path)
+    files.write_partitioned_by_date(D.daily_wide(clean, spec).unionByName(days, allowMissingColumns=True), table_path)
     written = files.read_partitioned_by_date(spark, table_path, DAILY_USAGE_SCHEMA)
     if csv_path:
         files.write_csv(written, csv_path, overwrite=overwrite_csv)
     return written
 
 
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The rejected records stored by `store_daily_usage`."""
+    schema = ", ".join(f"{name} string" for name in QUARANTINE_COLUMNS)
+    return spark.read.schema(schema).parquet(quarantine_path).filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+def load_new_files(
+    log: DataFrame, work_dir: str, files_per_batch: int = 8, max_files: int | None = None, spec: UsageSpec = DEFAULT_USAGE
+) -> DataFrame:
+    """Load the files of a stored log that are not loaded yet, in the order of their names.
+
+    Each batch of files is stored as by `store_daily_usage` and then recorded in
+    `work_dir/finished`. A day comes from one file only, so a batch that was stopped before
+    it was recorded is stored again with the same result. `max_files` ends a run early; the
+    next one goes on from there. Returns the stored daily table.
+    """
+    spark = log.sparkSession
+    names = log.select("file_name").filter(F.col("file_name").isNotNull()).distinct()
+    finished = f"{work_dir}/finished"
+    if files.path_exists(spark, finished):
+        names = names.join(spark.read.schema("file_name string").parquet(finished), "file_name", "left_anti")
+    # One name for each daily file.
+    waiting = sorted(row["file_name"] for row in names.collect())[:max_files]
+    for i in range(0, len(waiting), files_per_batch):
+        batch = waiting[i : i + files_per_batch]
+        store_daily_usage(log.filter(F.col("file_name").isin(batch)), f"{work_dir}/daily", f"{work_dir}/quarantine", spec=spec)
+        spark.createDataFrame([(name,) for name in batch], "file_name string").coalesce(1).write.mode("append").parquet(finished)
+    return read_incremental_table(spark, work_dir)
+
+
 def build_monthly_profile(
     spark: SparkSession,
     daily: DataFrame,
@@ -90,7 +147,7 @@ def build_monthly_profile(
         .partitionBy("Month")
         .parquet(table_path)
     )
-    written = spark.read.parquet(table_path).select(*profile.columns)
+    written = spark.read.schema(profile.schema).parquet(table_path).select(*profile.columns)
     if csv_path:
         files.write_csv(written, csv_path, overwrite=overwrite_csv)
     return written
@@ -199,11 +256,11 @@ def main(argv: list[str] | None = None) -> None:
     inc.add_argument("--files-per-batch", type=int, default=1)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"viewsight {args.command}").getOrCreate()
+    spark = configure(SparkSession.builder.appName(f"viewsight {args.command}").getOrCreate())
     if args.command == "daily-load":
         load_daily_usage(spark, args.input, args.table, args.quarantine, args.csv, args.overwrite_csv)
     elif args.command == "monthly-profile":
-        daily = spark.read.schema(DAILY_USAGE_SCHEMA).parquet(args.daily)
+        daily = files.read_partitioned_by_date(spark, args.daily, DAILY_USAGE_SCHEMA)
         build_monthly_profile(spark, daily, args.table, args.csv, args.overwrite_csv)
     else:
         incremental_load(spark, args.input, args.work, args.files_per_batch)

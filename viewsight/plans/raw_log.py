@@ -110,7 +110,7 @@ def log_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(~is_valid).alias("rejected"),
         F.count_if(is_valid & (category == F.lit("Error"))).alias("unmapped"),
         F.max(is_cell).alias("is_cell"),
-        F.try_sum(F.when(is_cell, F.col("Duration"))).alias("seconds"),
+        exact_sum(F.when(is_cell, F.col("Duration"))).alias("seconds"),
     )
     s = F.col("seconds")
     cell = F.col("is_cell")

@@ -85,9 +85,12 @@ def write_partitioned_by_date(
     )
 
 
-def read_partitioned_by_date(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a date-partitioned table back in the declared column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_partitioned_by_date(spark: SparkSession, path: str, schema, key: str = "Contract") -> DataFrame:
+    """Read a date-partitioned table back in the declared column order.
+
+    Rows without a `key` only say that their day was loaded, and are left out.
+    """
+    return spark.read.schema(schema).parquet(path).filter(F.col(key).isNotNull()).select(*schema.fieldNames())
 
 
 # A committed snapshot table: data under snapshots/<id>, commits under
