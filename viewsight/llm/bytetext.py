@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
+HASH_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -97,20 +98,31 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers_of(base: int, n: int) -> np.ndarray:
     have = _powers.get(base)
     if have is None or len(have) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
+        steps = np.full(max(n, HASH_BYTES + 1), base, np.uint64)
         steps[0] = 1
         have = np.multiply.accumulate(steps)
-        if n <= 2 * CHUNK_BYTES:
+        if n <= 2 * HASH_BYTES:
             _powers[base] = have
     return have[:n]
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of every span, equal for equal bytes wherever they lie."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(data)), out=sums[1:])
-    back = _powers_of(_BASE_INVERSE, len(data) + 1)
-    return mix((sums[ends] - sums[starts]) * back[starts])
+    """A 64-bit hash of the bytes of every span, equal for equal bytes wherever they lie.
+
+    Spans come in order and do not overlap; about HASH_BYTES of them are hashed at a time.
+    """
+    out = np.zeros(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        low = int(starts[i])
+        j = max(i + 1, int(np.searchsorted(ends, low + HASH_BYTES, side="right")))
+        part = data[low : ends[j - 1]]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(part)), out=sums[1:])
+        first = starts[i:j] - low
+        out[i:j] = (sums[ends[i:j] - low] - sums[first]) * _powers_of(_BASE_INVERSE, len(part) + 1)[first]
+        i = j
+    return mix(out)
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
