@@ -177,6 +177,27 @@ def test_merge_is_idempotent_and_failed_run_keeps_previous(spark, scratch):
     assert after == first
 
 
+def test_merge_writes_only_the_days_of_the_load(spark, scratch):
+    root = f"{scratch}/days"
+    columns = ", ".join(f"{name} bigint" for name in DAILY_USAGE_SCHEMA.fieldNames()[2:])
+
+    def daily(*rows):
+        table = spark.createDataFrame([(c, d, n, None, None, None, None) for c, d, n in rows], f"Contract string, Date string, {columns}")
+        return table.withColumn("Date", F.to_date("Date"))
+
+    def stored():
+        return sorted((r[0], str(r[1]), r[2]) for r in files.read_snapshot(spark, root, DAILY_USAGE_SCHEMA).collect())
+
+    first = jobs.merge_daily_table(spark, root, daily(("A", "2022-04-01", 1)), initial=daily(("B", "2022-04-02", 2), ("B", "2022-04-02", 2), ("C", None, 3)))
+    assert stored() == [("A", "2022-04-01", 1), ("B", "2022-04-02", 2), ("C", "None", 3)]
+    second = jobs.merge_daily_table(spark, root, daily(("D", "2022-04-02", 4), ("E", "2022-04-03", 5)))
+    assert stored() == [("A", "2022-04-01", 1), ("B", "2022-04-02", 2), ("C", "None", 3), ("D", "2022-04-02", 4), ("E", "2022-04-03", 5)]
+    days = files.committed_days(spark, root)
+    assert (days["2022-04-01"], days["2022-04-02"], days["2022-04-03"]) == (first, second, second)
+    jobs.merge_daily_table(spark, root, daily().limit(0))
+    assert len(stored()) == 5
+
+
 def test_incremental_load_resumes_without_double_counting(spark, scratch):
     arrivals = f"{scratch}/arrivals"
     names = ["20220401.json", "20220402.json", "20220431.json"]

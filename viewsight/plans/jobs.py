@@ -19,7 +19,7 @@ from viewsight.operators import daily as D
 from viewsight.operators import history as H
 from viewsight.operators import profile as P
 from viewsight.operators import quality as Q
-from viewsight.session import configure
+from viewsight.session import configure, materialize
 from viewsight.sources import files
 from viewsight.sources.json_logs import ENVELOPE_SCHEMA, read_log_directory
 from viewsight.sources.tables import DAILY_USAGE_SCHEMA, SOURCE_SCHEMA
@@ -154,18 +154,20 @@ def build_monthly_profile(
 
 
 def merge_daily_table(spark: SparkSession, table_root: str, fresh: DataFrame, initial: DataFrame | None = None) -> str:
-    """Merge a fresh daily load into a committed snapshot table; returns the new snapshot id.
+    """Merge a fresh daily load into a committed table of days; returns the id of the commit.
 
-    The merged table is written as a new snapshot and becomes current only
-    when its commit record is written: a failed run leaves the previous
-    snapshot current, and rerunning with the same fresh rows gives the same
-    content. `initial` seeds a table that has no snapshot yet.
+    Only the days of the load are read and written again. They become current
+    when their commit record is written: a failed run leaves the table as it
+    was, and rerunning with the same fresh rows gives the same content.
+    `initial` seeds a table that has no commit yet.
     """
-    current = files.read_snapshot(spark, table_root, DAILY_USAGE_SCHEMA)
-    if files.latest_snapshot(spark, table_root) is None and initial is not None:
-        current = initial
-    merged = H.upsert(current, fresh)
-    return files.write_snapshot(merged, table_root)
+    fresh = materialize(fresh, "daily-load")
+    if initial is not None and not files.committed_days(spark, table_root):
+        return files.write_snapshot(H.upsert(initial, fresh), table_root)
+    days = [row["Date"] for row in fresh.select("Date").distinct().collect()]
+    touched = F.col("Date").isin(days) | F.col("Date").isNull()
+    current = files.read_snapshot(spark, table_root, DAILY_USAGE_SCHEMA).filter(touched)
+    return files.write_snapshot(H.upsert(current, fresh), table_root)
 
 
 def incremental_load(

@@ -93,9 +93,11 @@ def read_partitioned_by_date(spark: SparkSession, path: str, schema, key: str =
     return spark.read.schema(schema).parquet(path).filter(F.col(key).isNotNull()).select(*schema.fieldNames())
 
 
-# A committed snapshot table: data under snapshots/<id>, commits under
-# commits/<id>. A snapshot becomes visible only once its commit record is
-# written, so a failed run leaves the previous snapshot in place.
+# A committed table of days: a write puts the days it carries under snapshots/snapshot=<id>,
+# and its commit record lists which snapshot holds each day of the table. Nothing written is
+# visible before that record is, so a failed run leaves the table as it was.
+
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _commit_id() -> str:
@@ -103,31 +105,35 @@ def _commit_id() -> str:
 
 
 def write_snapshot(df: DataFrame, root: str) -> str:
-    """Write `df` as a new snapshot of the table at `root` and commit it."""
+    """Replace the days that `df` carries in the table at `root`; all others stay where they are."""
     spark = df.sparkSession
+    days = committed_days(spark, root)
     commit = _commit_id()
-    df.write.mode("errorifexists").parquet(f"{root}/snapshots/{commit}")
-    spark.createDataFrame([(commit,)], "snapshot string").coalesce(1).write.mode("errorifexists").json(
-        f"{root}/commits/{commit}"
-    )
+    target = f"{root}/snapshots/snapshot={commit}"
+    write_partitioned_by_date(df, target)
+    day = F.coalesce(F.col("Date").cast("string"), F.lit(NO_DAY)).alias("day")
+    written = spark.read.schema(df.schema).parquet(target).select(day).distinct().collect()
+    days |= {row["day"]: commit for row in written}
+    record = spark.createDataFrame(list(days.items()), "day string, snapshot string")
+    record.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/commit={commit}")
     return commit
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Id of the newest committed snapshot, or None when the table has none."""
+def committed_days(spark: SparkSession, root: str) -> dict[str, str]:
+    """The snapshot that holds each day of the table, by its newest commit (none before the first)."""
     try:
-        commits = spark.read.schema("snapshot string").json(f"{root}/commits/*")
+        commits = spark.read.schema("day string, snapshot string, commit string").json(f"{root}/commits")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise  # a table that cannot be read is not an empty one
-        return None
-    row = commits.agg(F.max("snapshot").alias("s")).first()
-    return row["s"] if row else None
+        return {}
+    newest = commits.agg(F.max("commit")).first()[0]
+    return {row["day"]: row["snapshot"] for row in commits.filter(F.col("commit") == newest).collect()}
 
 
 def read_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The committed current content of a snapshot table (empty when none)."""
-    commit = latest_snapshot(spark, root)
-    if commit is None:
+    """The committed current content of a table of days (empty when none)."""
+    folders = [f"{root}/snapshots/snapshot={commit}/Date={day}" for day, commit in committed_days(spark, root).items()]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/snapshots/{commit}")
+    return spark.read.schema(schema).option("basePath", f"{root}/snapshots").parquet(*folders).select(*schema.fieldNames())
