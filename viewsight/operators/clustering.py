@@ -1,10 +1,10 @@
 """K-means on per-contract viewing-mix features (Lloyd iterations on Spark).
 
-The feature table (one row per contract) is written once to the shared folder. Each round is
-ONE aggregation over it: rows are assigned to the nearest centre by column
-expressions that carry the k centres as literals (no join), and the same
-pass returns the new centre means and how many assignments changed. Only
-k x d numbers per round come back to the driver.
+The feature table (one row per contract) is written once to the shared folder, and so are its
+different feature vectors with their counts. Each round is ONE aggregation over these: they
+are assigned to the nearest centre by column expressions that carry the k centres as literals
+(no join), and the same pass returns the new centre means and how many assignments changed.
+Only k x d numbers per round come back to the driver. Contracts are assigned once, at the end.
 """
 
 from __future__ import annotations
@@ -51,45 +51,40 @@ def assign(features: list[Column], centres: list[list]) -> Column:
     return best_i
 
 
-def initial_centres(feats: DataFrame, names: list[str], k: int) -> list[list[float]]:
-    """Features of the first k contracts (by Contract, byte order) with pairwise different features.
-
-    Equivalent distributed form: the k distinct feature vectors whose first
-    contract comes first.
-    """
-    firsts = feats.groupBy(*names).agg(F.min("Contract").alias("_first"))
-    rows = firsts.orderBy("_first").limit(k).collect()
-    return [[float(r[n]) for n in names] for r in rows]
+def initial_centres(points: DataFrame, names: list[str], k: int) -> list[list[float]]:
+    """The k different feature vectors whose first contract (`first`, byte order) comes first."""
+    return [[float(r[n]) for n in names] for r in points.orderBy("first").limit(k).collect()]
 
 
 def kmeans(feats: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
     """Cluster number and distance to the final centre per contract.
 
-    Each round assigns every contract to its nearest centre, then moves each
+    Each round assigns every feature vector to its nearest centre, then moves each
     centre to its members' mean (an empty centre stays); it stops when no
     assignment changes or after `max_rounds` rounds. Each round is one
     aggregate keyed by cluster (at most k groups, combined map-side) that
     also counts changed assignments.
     """
     names = [c for c in feats.columns if c != "Contract"]
-    # Lineage cut in the shared folder, kept in memory for the rounds.
-    data = materialize(feats, "kmeans-features").persist()
+    data = materialize(feats, "kmeans-features")
+    counted = data.groupBy(*names).agg(F.min("Contract").alias("first"), F.count(F.lit(1)).alias("contracts"))
+    points = materialize(counted, "kmeans-points").persist()  # in memory for the rounds
     try:
         cols = [F.col(n) for n in names]
-        centres = initial_centres(data, names, k)
+        centres = initial_centres(points, names, k)
         previous: list[list[float]] | None = None
         for _ in range(max_rounds):
-            projected = data.select(
+            projected = points.select(
                 *cols,
+                "contracts",
                 assign(cols, centres).alias("_c"),
                 (assign(cols, previous) if previous is not None else F.lit(-1)).alias("_p"),
             )
             stats = (
                 projected.groupBy("_c")
                 .agg(
-                    F.count(F.lit(1)).alias("_n"),
                     F.count_if(F.col("_c") != F.col("_p")).alias("_changed"),
-                    *[F.avg(n).alias(n) for n in names],
+                    *[(F.sum(F.col(n) * F.col("contracts")) / F.sum("contracts")).alias(n) for n in names],
                 )
                 .collect()
             )
@@ -107,5 +102,5 @@ def kmeans(feats: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
             dist = F.when(F.col("cluster") == i, d) if dist is None else dist.when(F.col("cluster") == i, d)
         result = materialize(out.select("Contract", "cluster", dist.alias("distance")), "kmeans-result")
     finally:
-        data.unpersist()
+        points.unpersist()
     return result
