@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewsight.functions.validation import date_from_file_name, parse_integer, rejection_reason
+from viewsight.session import materialize
 from viewsight.spec import DEFAULT_USAGE, UsageSpec
 
 SOURCE_FIELDS = ("Contract", "Mac", "TotalDuration", "AppName")
@@ -84,12 +85,16 @@ def file_dates(log: DataFrame) -> DataFrame:
 def duplicate_records(log: DataFrame) -> DataFrame:
     """Records exported two or more times (all columns equal, NULL matching NULL).
 
-    Grouping treats NULLs as equal keys, so this is a single aggregate over the
-    whole record; copies are combined map-side before the shuffle.
+    Record hashes are counted first, so that only records with a repeated hash
+    are compared in full. The repeated hashes are stored: their size is then
+    known, and a short list is sent to the scan instead of shuffling the log.
     """
     cols = log.columns
+    record = F.xxhash64(*cols).alias("_hash")
+    repeated = log.groupBy(record).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") >= 2).select("_hash")
+    suspects = log.select("*", record).join(materialize(repeated, "repeated-records"), "_hash", "left_semi")
     return (
-        log.groupBy(*cols)
+        suspects.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
         .select("file_name", "_id", F.col("_source.Contract").alias("Contract"), "copies")
