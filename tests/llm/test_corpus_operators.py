@@ -182,6 +182,25 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_every_candidate_of_a_word_is_found_with_its_own_surroundings(spark):
+    # Keys made up for the test.
+    key, other = "0f" * 20, "a1B2" * 8
+    texts = [
+        f'{{"id":"1234567890123456","token":"{key}","ref":{other}}} Then',
+        f"say {key},{key};configuration_value {other}",
+        None,
+        "no_candidate_without_digits",
+    ]
+    docs = spark.createDataFrame([(i, x, "x", "src") for i, x in enumerate(texts)], DOCS)
+    rows = secret_scan.candidates(docs).orderBy("doc_id", "position", "place").collect()
+    got = [(r.doc_id, r.position, r.place, r.value, r.named, r.quoted, r.followed) for r in rows]
+    assert got == [
+        (0, 0, 0, "1234567890123456", 0, 1, 0), (0, 0, 1, key, 1, 1, 0), (0, 0, 2, other, 0, 0, 1),
+        (1, 1, 0, key, 0, 0, 0), (1, 1, 1, key, 0, 0, 0), (1, 2, 0, other, 0, 0, 0),
+    ]
+    assert [r.place for r in secret_scan.find_secrets(docs, None).orderBy("doc_id", "position", "place").collect()] == [0, 1, 2, 0, 1, 0]
+
+
 def test_secrets_are_kept_and_serial_numbers_dropped(spark):
     """All keys and numbers here are made up for the test."""
     pick = random.Random(4)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 KEY_CHARS = "A-Za-z0-9+/_=-"
 SHORTEST = 16
+RUN = f"[{KEY_CHARS}]{{{SHORTEST},}}"
 
 # Words that name a credential, and ordinary words that identifiers are made of.
 SECRET_WORDS = "token|secret|passw|pwd|api|auth|bearer|credential|private|access|key"
@@ -34,10 +35,11 @@ FEATURES = ["length", "kinds", "changes", "variety", "digits", "coverage", "test
 
 
 def candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
-    """(doc_id, position, value, ...FEATURES) of every candidate: at least 16 key characters in a row, one of them a digit.
+    """(doc_id, position, place, value, ...FEATURES) of every candidate: at least 16 key characters in a row, one of them a digit.
 
-    `position` is the number of the word that holds it (white space separates words); of
-    several candidates in one word the first counts. `path` names the column that says where a
+    `position` is the number of the word that holds it (white space separates words), `place` the
+    number of the run of key characters within that word: minified code, a query string or a line of
+    CSV can be one word with many. `path` names the column that says where a
     document comes from, if there is one. Null texts have no candidates.
     """
     words = docs.select("doc_id", (F.col(path) if path else F.lit("")).alias("path"), F.split("text", "[ \\t-\\r]+").alias("words"))
@@ -48,16 +50,27 @@ def candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
             F.array_join(F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2))), " ").alias("before"),
             F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"),
         )
-        return F.when((F.length(word) >= SHORTEST) & word.rlike(f"[{KEY_CHARS}]{{{SHORTEST}}}") & word.rlike("[0-9]"), near)
+        return F.when((F.length(word) >= SHORTEST) & word.rlike(RUN) & word.rlike("[0-9]"), near)
 
     found = words.select("doc_id", "path", F.explode(F.filter(F.transform("words", finding), lambda x: x.isNotNull())).alias("at"))
-    key = f"(?=[{KEY_CHARS}]*[0-9])[{KEY_CHARS}]{{{SHORTEST},}}"
-    found = found.select("doc_id", "path", "at.*").withColumn("value", F.regexp_extract("word", key, 0)).where("value <> ''")
+    found = found.select("doc_id", "path", "at.*").withColumn("runs", F.regexp_extract_all("word", F.lit(RUN), F.lit(0)))
+    found = found.withColumn("gaps", F.split("word", RUN))
+
+    def candidate(value: Column, i: Column) -> Column:
+        # The run before may be the name that this one is assigned to.
+        name = F.when(i == 0, F.concat("before", F.lit(" "))).otherwise(F.get("runs", i - 1))
+        return F.struct(
+            i.alias("place"), value.alias("value"), F.concat(name, F.get("gaps", i)).alias("left"), F.get("gaps", i + 1).alias("right"),
+            F.when(i == F.size("runs") - 1, F.col("after")).otherwise("").alias("next"),
+        )
+
+    found = found.select("doc_id", "path", "position", F.explode(F.transform("runs", candidate)).alias("at"))
+    found = found.select("doc_id", "path", "position", "at.*").where(F.col("value").rlike("[0-9]"))
     size = F.length("value")
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
-    before = F.lower(F.concat_ws(" ", "before", F.expr("substring_index(word, value, 1)")))
+    before = F.lower("left")
     return found.select(
-        "doc_id", "position", "value",
+        "doc_id", "position", "place", "value",
         size.cast("double").alias("length"),
         F.size(F.array_distinct(F.split(classes, ""))).cast("double").alias("kinds"),
         (F.length(classes) / size).alias("changes"),
@@ -67,8 +80,8 @@ def candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
         F.coalesce(F.lower("path").rlike(TEST_PATHS), F.lit(False)).cast("double").alias("test_path"),
         before.rlike(SECRET_WORDS).cast("double").alias("named"),
         before.rlike("[=:]").cast("double").alias("assigned"),
-        F.col("word").rlike("[\"'`]").cast("double").alias("quoted"),
-        F.col("after").rlike("^[A-Za-z]").cast("double").alias("followed"),
+        (F.col("left").rlike("[\"'`]$") | F.col("right").rlike("^[\"'`]")).cast("double").alias("quoted"),
+        F.col("next").rlike("^[A-Za-z]").cast("double").alias("followed"),
     )
 
 
@@ -78,7 +91,7 @@ def train(findings: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: i
     Without findings of both kinds there is nothing to learn, and no forest.
     """
     reviewed = findings.where("is_secret in (0, 1)").withColumn("label", F.col("is_secret").cast("double"))
-    sample = reviewed.orderBy(F.xxhash64("doc_id", "position"), "value").limit(max_rows).select("label", *FEATURES)
+    sample = reviewed.orderBy(F.xxhash64("doc_id", "position", "place"), "value").limit(max_rows).select("label", *FEATURES)
     if sample.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=17)
@@ -86,7 +99,7 @@ def train(findings: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: i
 
 
 def find_secrets(docs: DataFrame, model: PipelineModel | None, threshold: float = 0.5, path: str | None = "source") -> DataFrame:
-    """(doc_id, position, value_sha256, length, likelihood) of the candidates that the forest holds for secrets.
+    """(doc_id, position, place, value_sha256, length, likelihood) of the candidates that the forest holds for secrets.
 
     The secret itself is not returned, only its digest. Without a forest every candidate is kept, with likelihood 1.
     """
@@ -94,5 +107,5 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None, threshold: float
     if model is not None:
         scored = model.transform(scored).withColumn("likelihood", vector_to_array("probability")[1])
     return scored.where(F.col("likelihood") >= threshold).select(
-        "doc_id", "position", F.sha2("value", 256).alias("value_sha256"), F.col("length").cast("int").alias("length"), "likelihood"
+        "doc_id", "position", "place", F.sha2("value", 256).alias("value_sha256"), F.col("length").cast("int").alias("length"), "likelihood"
     )
