@@ -16,9 +16,10 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY_CHARS = "A-Za-z0-9+/_=-"
+KEY_CHARS = "A-Za-z0-9+/_-"
 SHORTEST = 16
-RUN = f"[{KEY_CHARS}]{{{SHORTEST},}}"
+# A signed web token (three parts with dots), or a run of key characters with the padding of base64. Other equals signs assign a value.
+RUN = f"eyJ[\\w-]+\\.eyJ[\\w-]+\\.[\\w-]+|[{KEY_CHARS}]{{{SHORTEST},}}+(?:={{1,2}}+(?![{KEY_CHARS}]))?"
 
 # Words that name a credential, and ordinary words that identifiers are made of.
 SECRET_WORDS = "token|secret|passw|pwd|api|auth|bearer|credential|private|access|key"
