@@ -226,3 +226,13 @@ def test_article_text(spark):
     got = {r.page_id: r.text for r in html_text.extract_text(rows).collect()}
     assert got[1] == "Title & more\nFirst paragraph, with bold text, long enough.\none\ntwo\nLast."
     assert (got[2], got[3], got[4], got[5]) == ("", "", "just text", "cut off &am")
+
+
+def test_headings_and_paragraphs_beside_the_article_stay():
+    body = "".join(f"<p>Paragraph {i} of the body, with commas, and some more words to read.</p>" for i in range(20))
+    page = f"""<body><div><h1>Title</h1><p>A lead, {"rather long, " * 20}indeed.</p><div><h2>Under title</h2><p>By one.</p></div>Loose text.
+        <p><a href=x>Another page</a></p><div class="body">{body}</div><ul><li><a href=x>One</a><li><a href=x>Two</a></ul><p>End.</p></div></body>"""
+    lines = html_text.Page(page).article().split("\n")
+    assert lines[0] == "Title" and lines[1].startswith("A lead") and lines[2:4] == ["Under title", "By one."]
+    assert lines.pop(4) == "Loose text."
+    assert lines[4].startswith("Paragraph 0") and lines[23].startswith("Paragraph 19") and lines[24:] == ["End."]

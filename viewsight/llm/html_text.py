@@ -3,7 +3,8 @@
 Every text block passes points for its length and commas to its ancestors, less
 to those further up; an element loses the share of its points that its link text
 has of all its text. The element with most points holds the article. Siblings of it with a
-good share of its points belong to the article too.
+good share of its points belong to the article too, and so do headings, paragraphs
+and loose text beside it that are not mostly links, however short.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ SIDE_NAMES = re.compile(
 NAMED = frozenset("div section ul ol p span table header li dl figure details".split())
 
 SIBLING_SHARE = 0.2
+# Text that belongs to the article beside it, unless this share of it is links.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
+LINK_SHARE = 0.5
 
 
 class Element:
@@ -60,12 +64,12 @@ class Element:
 
 
 class Page(HTMLParser):
-    """Reads a page into text blocks, each with the element that holds it."""
+    """Reads a page into text blocks, each with the element that holds it and the number of its characters in links."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.at = Element("", None, False)
-        self.blocks: list[tuple[Element, str]] = []
+        self.blocks: list[tuple[Element, str, int]] = []
         self.parts: list[str] = []
         self.link_chars = 0
         self.feed(html)
@@ -118,24 +122,35 @@ class Page(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             holder = next(x for x in self.at.above() if x.tag not in INLINE)
-            self.blocks.append((holder, text))
+            link_chars = min(self.link_chars, len(text))
+            self.blocks.append((holder, text, link_chars))
             points = 1 + text.count(",") + len(text) / 100
-            for level, element in enumerate((holder if holder.tag != "p" else holder.parent or holder).above()):
-                element.points += points / (level + 1)
+            # A paragraph has its points for itself, and its parent has them in full.
+            for level, element in enumerate(holder.above(), start=0 if holder.tag == "p" else 1):
+                element.points += points / max(level, 1)
                 element.chars += len(text)
-                element.link_chars += min(self.link_chars, len(text))
+                element.link_chars += link_chars
         self.parts, self.link_chars = [], 0
 
     def article(self) -> str:
-        """The blocks of the best element and of its siblings that belong to it, in page order."""
-        elements = dict.fromkeys(x for holder, _ in self.blocks for x in holder.above() if x.chars)
+        """The blocks of the best element and of those beside it that belong to it, in page order."""
+        elements = dict.fromkeys(x for holder, *_ in self.blocks for x in holder.above())
         if not elements:
             return ""
         score = {x: x.points * (1 - x.link_chars / x.chars) for x in elements}
-        best = max(elements, key=score.__getitem__)
+        best = max((x for x in elements if x.tag != "p"), key=score.__getitem__)
         best = next((x for x in reversed(list(best.above())) if x.tag in ARTICLE), best)
-        kept = {x for x in elements if x is best or (x.parent is best.parent and score[x] > SIBLING_SHARE * score[best])}
-        return "\n".join(text for holder, text in self.blocks if any(x in kept for x in holder.above()))
+        beside = {x for x in elements if x.parent is best.parent}
+        kept = {x for x in beside if x is best or score[x] > SIBLING_SHARE * score[best]}
+
+        def belongs(holder: Element, text: str, link_chars: int) -> bool:
+            top = next((x for x in holder.above() if x in beside), None)
+            if top in kept:
+                return True
+            prose = holder is best.parent or (top is not None and holder.tag in PROSE and top.link_chars < LINK_SHARE * top.chars)
+            return prose and link_chars < LINK_SHARE * len(text)
+
+        return "\n".join(text for holder, text, links in self.blocks if belongs(holder, text, links))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
