@@ -236,3 +236,16 @@ def test_headings_and_paragraphs_beside_the_article_stay():
     assert lines[0] == "Title" and lines[1].startswith("A lead") and lines[2:4] == ["Under title", "By one."]
     assert lines.pop(4) == "Loose text."
     assert lines[4].startswith("Paragraph 0") and lines[23].startswith("Paragraph 19") and lines[24:] == ["End."]
+
+
+@pytest.mark.parametrize("name", ["content no-sidebar", "has-sidebar", "page-with-banner", "nav-open", "bg-navy", "layout sidebar-left", "widget"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_names_of_the_layout_do_not_hide_the_article(name, tag):
+    comments = "".join(f"<article class=comment-body><p>Reader {i} says, at some length, what they think of it.</p></article>" for i in range(9))
+    page = f"""<body><div class="{name}"><div class="main-menu">Menu</div><{tag}><p>One, two, three and more of the text.</p><p>Four, five.</p></{tag}>
+        <div class="sidebar">Beside, it</div></div><div class="share-with-friends">Tell, all, friends</div><div id="comments">{comments}</div></body>"""
+    assert html_text.Page(page).article() == "One, two, three and more of the text.\nFour, five."
+
+
+def test_an_advert_longer_than_the_article_is_left_out():
+    assert html_text.Page(f"<div class=ad>{'Buy this. ' * 9}</div><article><p>Short.</p></article>").article() == "Short."

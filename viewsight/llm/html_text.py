@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -34,12 +35,15 @@ INLINE = frozenset(
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("ul ol dl table body article main section div".split())
 ARTICLE = frozenset(["article", "main"])
-# Words in the class or id of elements that accompany an article.
+# Words in the class or id of elements that accompany an article; those of reader comments apart.
+COMMENTS = re.compile(r"comments?|disqus|replies|respond")
 SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|"
-    r"pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|masthead|menu|modal|nav(?!y)\w*|newsletter|notices?|"
+    r"pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
 )
+# Words before or after them in a name that tells of the layout around: no-sidebar, with-banner, nav-open.
+LAYOUT_BEFORE = frozenset("no not has with without".split())
+LAYOUT_AFTER = frozenset("open opened closed enabled disabled".split())
 NAMED = frozenset("div section ul ol p span table header li dl figure details".split())
 
 SIBLING_SHARE = 0.2
@@ -48,11 +52,23 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
 LINK_SHARE = 0.5
 
 
+@lru_cache(10_000)
+def side_kind(names: str) -> str:
+    """"comments", "side" or "" for the class names and id of an element."""
+    kinds = set()
+    for name in names.lower().split():
+        words = re.split("[_-]+", name)
+        for i, word in enumerate(words):
+            if LAYOUT_BEFORE.isdisjoint(words[:i]) and LAYOUT_AFTER.isdisjoint(words[i + 1 :]):
+                kinds.add("comments" if COMMENTS.fullmatch(word) else "side" if SIDE_NAMES.fullmatch(word) else "")
+    return "comments" if "comments" in kinds else "side" if "side" in kinds else ""
+
+
 class Element:
-    __slots__ = ("tag", "parent", "hidden", "link", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "hidden", "side", "link", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, hidden: bool):
-        self.tag, self.parent, self.hidden = tag, parent, hidden
+    def __init__(self, tag: str, parent: Element | None, hidden: bool, side: str = ""):
+        self.tag, self.parent, self.hidden, self.side = tag, parent, hidden, side
         self.link = tag == "a" or (parent is not None and parent.link)
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
@@ -70,6 +86,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.at = Element("", None, False)
         self.blocks: list[tuple[Element, str, int]] = []
+        self.articles: list[Element] = []
         self.parts: list[str] = []
         self.link_chars = 0
         self.feed(html)
@@ -88,7 +105,12 @@ class Page(HTMLParser):
             self._leave(("p",), SCOPES)
             if tag in CLOSES:
                 self._leave(CLOSES[tag], SCOPES)
-        self.at = Element(tag, self.at, self.at.hidden or self._is_aside(tag, dict(attrs)))
+        named = dict(attrs)
+        side = side_kind(f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}") if tag in NAMED else ""
+        # Part of a running text is left out at once; blocks wait until the whole page is known.
+        self.at = Element(tag, self.at, self.at.hidden or self._is_aside(tag, named) or (side != "" and tag in INLINE), side)
+        if tag in ARTICLE and not self.at.hidden:
+            self.articles.append(self.at)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -104,10 +126,7 @@ class Page(HTMLParser):
     def _is_aside(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in NEVER_TEXT or "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", ""):
             return True
-        if tag == "header" and not any(x.tag in ARTICLE for x in self.at.above()):
-            return True
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''} {attrs.get('role') or ''}"
-        return tag in NAMED and SIDE_NAMES.search(names) is not None
+        return tag == "header" and not any(x.tag in ARTICLE for x in self.at.above())
 
     def _leave(self, tags: tuple[str, ...], scope: frozenset[str]) -> None:
         """Close the nearest open element of `tags`, unless one of `scope` stands before it."""
@@ -122,19 +141,43 @@ class Page(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             holder = next(x for x in self.at.above() if x.tag not in INLINE)
-            link_chars = min(self.link_chars, len(text))
-            self.blocks.append((holder, text, link_chars))
+            self.blocks.append((holder, text, min(self.link_chars, len(text))))
+        self.parts, self.link_chars = [], 0
+
+    def _shown(self) -> list[tuple[Element, str, int]]:
+        """The blocks outside of elements named as company of the article.
+
+        The name does not count if the element holds the main part or the only article; on pages
+        without these, if it holds most of the text, and articles if there are any. Reader comments
+        are left out of this: they can be longer than the article, each an article of its own.
+        """
+        articles = [x for x in self.articles if all(y.side != "comments" for y in x.above())]
+        main = [x for x in self.articles if x.tag == "main"] or (articles if len(articles) == 1 else [])
+        holds = {y for x in main for y in x.above()}
+        chars: dict[Element, int] = {}
+        total = 0
+        for holder, text, link_chars in self.blocks:
+            sides = [x for x in holder.above() if x.side]
+            if all(x.side != "comments" or x in holds for x in sides):
+                total += len(text) - link_chars
+                for x in sides:
+                    chars[x] = chars.get(x, 0) + len(text) - link_chars
+        if not main:
+            around = {y for x in articles for y in x.above()}
+            holds = {x for x, n in chars.items() if 2 * n > total and (x in around or not articles)}
+        return [block for block in self.blocks if all(not x.side or x in holds for x in block[0].above())]
+
+    def article(self) -> str:
+        """The blocks of the best element and of those beside it that belong to it, in page order."""
+        blocks = self._shown()
+        for holder, text, link_chars in blocks:
             points = 1 + text.count(",") + len(text) / 100
             # A paragraph has its points for itself, and its parent has them in full.
             for level, element in enumerate(holder.above(), start=0 if holder.tag == "p" else 1):
                 element.points += points / max(level, 1)
                 element.chars += len(text)
                 element.link_chars += link_chars
-        self.parts, self.link_chars = [], 0
-
-    def article(self) -> str:
-        """The blocks of the best element and of those beside it that belong to it, in page order."""
-        elements = dict.fromkeys(x for holder, *_ in self.blocks for x in holder.above())
+        elements = dict.fromkeys(x for holder, *_ in blocks for x in holder.above())
         if not elements:
             return ""
         score = {x: x.points * (1 - x.link_chars / x.chars) for x in elements}
@@ -150,7 +193,7 @@ class Page(HTMLParser):
             prose = holder is best.parent or (top is not None and holder.tag in PROSE and top.link_chars < LINK_SHARE * top.chars)
             return prose and link_chars < LINK_SHARE * len(text)
 
-        return "\n".join(text for holder, text, links in self.blocks if belongs(holder, text, links))
+        return "\n".join(text for holder, text, links in blocks if belongs(holder, text, links))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
