@@ -182,6 +182,19 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    chinese = "水在标准大气压下加热到一百摄氏度时会沸腾，并且变成水蒸气升到空中去。"
+    thai = "น้ำเดือดที่อุณหภูมิหนึ่งร้อยองศาเซลเซียสที่ความดันบรรยากาศมาตรฐาน"
+    items = spark.createDataFrame([(1, chinese), (2, thai), (3, "What is gravity?"), (4, "什么是重力"), (5, "")], "item_id long, text string")
+    texts = [
+        f"老师说{chinese.replace('，', '')}大家都记住了", f"ครูบอกว่า{thai}แล้ว", "Questions\nwhat is gravity\nand more", "What is gravity? A force.", "什么是重力？",
+        "他问什么是重力以及别的事情", "水在标准大气压下很好喝", None, "",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs, items).collect()) == [(0, 1), (1, 2), (2, 3), (4, 4)]
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {3, 5, 6, 7, 8}
+
+
 def test_every_candidate_of_a_word_is_found_with_its_own_surroundings(spark):
     # Keys made up for the test.
     key, other = "0f" * 20, "a1B2" * 8

@@ -22,14 +22,51 @@ SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 7), (0, 1, 4, 5, 6))
 OVERLAP_WORDS = 13
 SIMILARITY = 0.8
 SHORTEST_ITEM = 5
+LONGEST_WHOLE = 4 * SHORTEST_ITEM
 ITEM_BYTES = 64 << 20
 FILTER_BITS = 22
 
 
-def _words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and document of every word, without regard to case (A-Z) and ASCII punctuation."""
+# Scripts without spaces, by the first two bytes of a character: how many of their characters make about one word.
+CHARS_A_WORD = np.zeros(1 << 16, np.uint8)
+for first, last, chars in (("\u0e00", "\u0eff", 4), ("\u1000", "\u109f", 4), ("\u1780", "\u17ff", 4), ("\u3000", "\u30ff", 2), ("\u3400", "\u9fff", 2),
+                           ("\uf900", "\ufaff", 2), ("\uff00", "\uff3f", 2), ("\U00020000", "\U0003ffff", 2)):
+    CHARS_A_WORD[int.from_bytes(first.encode()[:2]) : int.from_bytes(last.encode()[:2]) + 1] = chars
+MARKS = np.array([int.from_bytes(x.encode()) for x in "\u3000、。〈〉《》「」『』【】〔〕・！（），．：；？"])
+
+
+def _words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document, first byte and characters a word of every word, without regard to case (A-Z) and punctuation.
+
+    In scripts without spaces every character is a word; elsewhere the last number is 1.
+    """
     starts, ends = chunk.word_spans(alphanumeric=True)
-    return span_hashes(chunk.lower(), starts, ends), chunk.owner(starts)
+    data = chunk.data
+    at = np.flatnonzero(data >= 0xE0)
+    at = at[CHARS_A_WORD[data[at].astype(np.int64) << 8 | data[at + 1]] > 0]
+    width = np.ones(len(starts), np.uint8)
+    if len(at):
+        edges = np.union1d(at, at + np.where(data[at] >= 0xF0, 4, 3))
+        edges = edges[~np.isin(edges, starts) & ~np.isin(edges, ends)]
+        starts, ends = np.sort(np.append(starts, edges)), np.sort(np.append(ends, edges))
+        width = np.ones(len(starts), np.uint8)
+        width[np.searchsorted(starts, at)] = CHARS_A_WORD[data[at].astype(np.int64) << 8 | data[at + 1]]
+        marks = at[np.isin(data[at].astype(np.int64) << 16 | data[at + 1].astype(np.int64) << 8 | data[at + 2], MARKS)]
+        kept = ~np.isin(starts, marks)
+        starts, ends, width = starts[kept], ends[kept], width[kept]
+    return span_hashes(chunk.lower(), starts, ends), chunk.owner(starts), starts, width
+
+
+def _whole_hashes(words: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of all words of each group of neighbours with at most LONGEST_WHOLE of them, and the place of its first word."""
+    first = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)])
+    size = np.diff(np.append(first, len(group)))
+    first, size = first[size <= LONGEST_WHOLE], size[size <= LONGEST_WHOLE]
+    out = size.astype(np.uint64)
+    for i in range(LONGEST_WHOLE):
+        more = np.flatnonzero(size > i)
+        out[more] = out[more] * np.uint64(0x9E3779B97F4A7C15) + words[first[more] + i]
+    return mix(out), first
 
 
 def _seed_hashes(words: np.ndarray, owner: np.ndarray, seed: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,20 +85,28 @@ class Items:
     def __init__(self, table: pa.Table):
         chunk = Chunk(table)
         self.ids = chunk.rows.column(0)
-        self.words, owner = _words(chunk)
+        self.words, owner, _, width = _words(chunk)
         self.size = np.bincount(owner, minlength=len(chunk))
         self.start = np.cumsum(self.size) - self.size
-        self.span = np.minimum(self.size, OVERLAP_WORDS)
+        # In scripts without spaces, as many characters as make that many words.
+        chars = np.bincount(owner, width, len(chunk)) / np.maximum(self.size, 1)
+        self.span = np.minimum(self.size, np.ceil(OVERLAP_WORDS * chars)).astype(np.int64)
+        short = self.size < SHORTEST_ITEM * chars
         self.need = np.where(self.span < 8, self.span, np.ceil(SIMILARITY * self.span)).astype(np.int64)
         keys, at = (np.concatenate(x) for x in zip(*(_seed_hashes(self.words, owner, seed) for seed in SEEDS)))
+        keys, at = keys[~short[owner[at]]], at[~short[owner[at]]]
         order = np.argsort(keys)
         self.keys, self.at, self.item = keys[order], at[order], owner[at[order]]
         self.known = np.zeros(1 << FILTER_BITS, bool)
         self.known[keys >> np.uint64(64 - FILTER_BITS)] = True
+        whole, first = _whole_hashes(self.words, owner)
+        whole, item = whole[short[owner[first]]], owner[first][short[owner[first]]]
+        order = np.argsort(whole)
+        self.whole, self.whole_item = whole[order], item[order]
 
     def overlaps(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(document, item, share of equal words in their best overlap) of a chunk, once for each pair."""
-        words, owner = _words(chunk)
+        words, owner, starts, _ = _words(chunk)
         found = [np.zeros((0, 3), np.int64)]
         for seed in SEEDS:
             keys, at = _seed_hashes(words, owner, seed)
@@ -77,7 +122,22 @@ class Items:
         kept = np.flatnonzero(share > 0)
         kept = kept[np.lexsort((-share[kept], pairs[kept, 1], pairs[kept, 0]))]
         first = np.append(True, np.any(pairs[kept[1:], :2] != pairs[kept[:-1], :2], axis=1))[: len(kept)]
-        return pairs[kept[first], 0], pairs[kept[first], 1], share[kept[first]]
+        short = self._whole(chunk, words, owner, starts)
+        pairs = np.concatenate([pairs[kept[first], :2], short])
+        return pairs[:, 0], pairs[:, 1], np.append(share[kept[first]], np.ones(len(short)))
+
+    def _whole(self, chunk: Chunk, words: np.ndarray, owner: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """(document, item) of the short items that are a whole line or document."""
+        found = [np.zeros((0, 2), np.int64)]
+        if len(self.whole):
+            line = np.searchsorted(np.flatnonzero(chunk.data == 10), starts) + owner
+            for group in (owner, line):
+                keys, at = _whole_hashes(words, group)
+                low, high = (np.searchsorted(self.whole, keys, side) for side in ("left", "right"))
+                times = high - low
+                hit = np.repeat(low - (np.cumsum(times) - times), times) + np.arange(times.sum())
+                found.append(np.stack([owner[np.repeat(at, times)], self.whole_item[hit]], axis=1))
+        return np.unique(np.concatenate(found), axis=0)
 
     def _compare(self, pairs: np.ndarray, words: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """Share of equal words in the best stretch of each (document, item, shift), or 0 if too few are equal."""
@@ -112,8 +172,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A passage is a stretch of 13 words, or the whole of a shorter item, in which at least four
     words of five stand in the document too, in the same places. Case and punctuation do
-    not count. Items of 5 to 7 words must be there unchanged; shorter ones are
-    ordinary phrases and not looked for. Null texts overlap with nothing.
+    not count. Items of 5 to 7 words must be there unchanged. Shorter ones are ordinary phrases
+    within a text, and count where they are a whole line or document. In scripts without spaces
+    words are counted by characters: 2 make a word in Chinese and Japanese, 4 in Thai, Lao, Khmer
+    and Burmese. Null texts overlap with nothing.
     """
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, similarity double"
 
