@@ -12,7 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from viewsight.llm import byte_bpe, decontamination, embedding_dedup, html_text, line_dedup, quality, secret_scan, sharding, simhash, substring_dedup
+from viewsight.llm import byte_bpe, decontamination, embedding_dedup, html_text, line_dedup, quality, queries, secret_scan, sharding, simhash, substring_dedup
 from viewsight.llm.components import connected_components
 
 DOCS = "doc_id long, text string, n_lines string, source string"
@@ -182,6 +182,13 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_whole_documents_are_placed_on_shards(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    placed = queries.shard_assignment(spark, small_dir)
+    assert placed.columns == [*docs.columns, "shard"]
+    assert placed.drop("shard").exceptAll(docs).isEmpty() and placed.count() == docs.count()
+
+
 def test_short_items_and_scripts_without_spaces_are_found(spark):
     chinese = "水在标准大气压下加热到一百摄氏度时会沸腾，并且变成水蒸气升到空中去。"
     thai = "น้ำเดือดที่อุณหภูมิหนึ่งร้อยองศาเซลเซียสที่ความดันบรรยากาศมาตรฐาน"

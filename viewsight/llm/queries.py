@@ -72,8 +72,8 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """The one of 64 shards that each document is written to."""
-    return assign_shards(_documents(spark, folder).select("doc_id"), [f"shard-{i:02}" for i in range(64)])
+    """All documents, each with the one of 64 shards that it is written to."""
+    return assign_shards(_documents(spark, folder), [f"shard-{i:02}" for i in range(64)])
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
