@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewsight.llm.byte_bpe import decode, encode
 from viewsight.llm.decontamination import benchmark_overlaps
 from viewsight.llm.embedding_dedup import near_duplicate_vectors
 from viewsight.llm.html_text import extract_text
+from viewsight.llm.license_scan import PHRASES, find_licenses
 from viewsight.llm.line_dedup import drop_repeated_lines
 from viewsight.llm.quality import score, train
 from viewsight.llm.sharding import assign_shards
@@ -85,3 +86,25 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page."""
     pages = extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+SURE = 12
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where each document names a license, its license labels, and how sure they are.
+
+    The score is the largest number of license words in one place out of 12, at most 1.
+    """
+    found = find_licenses(_documents(spark, folder))
+    named = F.filter("licenses", lambda x: x["template"].isin(list(PHRASES)))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.get("named", F.lit(0))["start"].alias("first_word"), F.get("named", F.size("named") - 1)["start"].alias("last_word"),
+        labels(F.col("named")).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.least(F.coalesce(F.array_max(F.transform("licenses", lambda x: x["n_found"])), F.lit(0)) / SURE, F.lit(1.0)).alias("score"),
+    )
