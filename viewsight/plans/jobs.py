@@ -13,12 +13,14 @@ from urllib.parse import unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewsight.functions.validation import date_from_file_name
 from viewsight.operators import daily as D
 from viewsight.operators import history as H
 from viewsight.operators import profile as P
 from viewsight.operators import quality as Q
+from viewsight.operators.rfm import month_period
 from viewsight.session import configure, materialize
 from viewsight.sources import files
 from viewsight.sources.json_logs import ENVELOPE_SCHEMA, read_log_directory
@@ -153,6 +155,29 @@ def build_monthly_profile(
     return written
 
 
+def load_profile_month(daily: DataFrame, month: str, table_path: str, csv_path: str, spec: UsageSpec = DEFAULT_USAGE) -> None:
+    """Store the profile of one 'yyyy-MM' month of a daily table, and export it as CSV to its own folder.
+
+    The table is partitioned by Month. Loading a month again replaces its rows and its export and leaves other
+    months alone; both end up empty if the daily table has no rows of that month any more.
+    """
+    spark = daily.sparkSession
+    target = f"{table_path}/Month={month}"
+    rows = daily.filter(F.col("Date").between(*map(F.lit, month_period(month))))
+    profile = P.monthly_profile(rows, spec)
+    if rows.isEmpty():
+        profile.drop("Month").write.mode("overwrite").parquet(target)
+    else:
+        profile.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Month").parquet(table_path)
+    written = read_profile(spark, table_path, profile.schema).filter(F.col("Month") == month)
+    files.write_csv(written, f"{csv_path}/{month}", overwrite=True)
+
+
+def read_profile(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The stored profile table, in the order of `schema`."""
+    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+
+
 def merge_daily_table(spark: SparkSession, table_root: str, fresh: DataFrame, initial: DataFrame | None = None) -> str:
     """Merge a fresh daily load into a committed table of days; returns the id of the commit.
 
@@ -252,18 +277,24 @@ def main(argv: list[str] | None = None) -> None:
     prof.add_argument("--table", required=True)
     prof.add_argument("--csv")
     prof.add_argument("--overwrite-csv", action="store_true")
+    prof.add_argument("--month", help="load only this yyyy-MM month; its CSV goes to a folder of its own and is replaced (needs --csv)")
     inc = sub.add_parser("incremental-load", help="load daily files as they arrive (resumable)")
     inc.add_argument("--input", required=True)
     inc.add_argument("--work", required=True, help="folder for checkpoint, staging and the daily table")
     inc.add_argument("--files-per-batch", type=int, default=1)
     args = parser.parse_args(argv)
+    if args.command == "monthly-profile" and args.month and not args.csv:
+        parser.error("--month needs --csv")
 
     spark = configure(SparkSession.builder.appName(f"viewsight {args.command}").getOrCreate())
     if args.command == "daily-load":
         load_daily_usage(spark, args.input, args.table, args.quarantine, args.csv, args.overwrite_csv)
     elif args.command == "monthly-profile":
         daily = files.read_partitioned_by_date(spark, args.daily, DAILY_USAGE_SCHEMA)
-        build_monthly_profile(spark, daily, args.table, args.csv, args.overwrite_csv)
+        if args.month:
+            load_profile_month(daily, args.month, args.table, args.csv)
+        else:
+            build_monthly_profile(spark, daily, args.table, args.csv, args.overwrite_csv)
     else:
         incremental_load(spark, args.input, args.work, args.files_per_batch)
 

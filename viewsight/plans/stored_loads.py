@@ -8,8 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewsight.operators import overview, profile
+from viewsight.operators.profile import month_of
+from viewsight.operators.rfm import month_period
 from viewsight.plans import jobs
-from viewsight.plans.history import rebuilt_daily
+from viewsight.plans.feed import feed_latest_activity
+from viewsight.plans.history import REBUILT_MONTH, STORED_MONTH, rebuilt_daily, union_daily_history
+from viewsight.plans.raw_log import devices_per_contract
 from viewsight.session import fresh_path
 from viewsight.sources import files, tables
 
@@ -26,6 +31,25 @@ def monthly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.build_monthly_profile(spark, tables.usage_daily(spark, base_dir), f"{work}/profile", f"{work}/csv")
 
 
+def monthly_profile_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly profile of the stored daily table, loaded month by month, each with its own CSV export."""
+    work, daily = fresh_path(spark, "monthly_profile_load"), tables.usage_daily(spark, base_dir)
+    for row in daily.select(month_of("Date").alias("month")).distinct().orderBy("month").collect():
+        jobs.load_profile_month(daily, row["month"], f"{work}/profile", f"{work}/csv")
+    return jobs.read_profile(spark, f"{work}/profile", profile.monthly_profile(daily).schema)
+
+
+def subscriber_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per subscriber from the stored table, the raw log and the live feed, stored as a table that reruns replace."""
+    months = {"march_segment": month_period(STORED_MONTH), "april_segment": month_period(REBUILT_MONTH)}
+    rows = overview.subscriber_overview(
+        union_daily_history(spark, base_dir), devices_per_contract(spark, base_dir), feed_latest_activity(spark, base_dir), months
+    )
+    root = fresh_path(spark, "subscriber_overview")
+    files.replace_table(rows, root)
+    return files.read_replaced(spark, root, rows.schema)
+
+
 def daily_usage_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored daily table after a fresh load of the raw log was merged into it."""
     root = fresh_path(spark, "daily_merged")

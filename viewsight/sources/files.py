@@ -137,3 +137,21 @@ def read_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", f"{root}/snapshots").parquet(*folders).select(*schema.fieldNames())
+
+
+# A table that is replaced as a whole: each write is a new version, current once its commit record is written.
+
+
+def replace_table(df: DataFrame, root: str) -> str:
+    """Make `df` the content of the table at `root`; readers see the old content until it is complete."""
+    version = _commit_id()
+    df.write.parquet(f"{root}/versions/version={version}")
+    record = df.sparkSession.createDataFrame([(version,)], "version string")
+    record.coalesce(1).write.mode("append").json(f"{root}/commits")
+    return version
+
+
+def read_replaced(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The current content of a table written by `replace_table`."""
+    version = spark.read.schema("version string").json(f"{root}/commits").agg(F.max("version")).first()[0]
+    return spark.read.schema(schema).parquet(f"{root}/versions/version={version}")
