@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sql_check import compare
 from viewsight.plans import feed as feed_plans
 from viewsight.sources import tables
+from viewsight.streaming import by_date as B
 from viewsight.streaming import feed as S
 from viewsight.streaming import messages as M
 
@@ -58,16 +59,34 @@ def test_ingest_restarts_without_loss_or_repeats(spark, small_dir, scratch, stag
     assert rejected.count() + got.count() == parsed.count()
 
 
-def test_daily_usage_stream_restart_equals_whole_feed(spark, small_dir, scratch, staged):
+def test_tables_by_date_over_restarts(spark, small_dir, scratch, staged):
+    """One run for each file, with the last one first, gives the same as the whole feed."""
     folder, paths = staged
-    root, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
-    for p in paths:
+    for p in [paths[-1], *paths[:-1]]:
         arrive(p)
-        table = S.run_upsert(
-            S.daily_usage_stream(S.read_feed_stream(spark, folder, files_per_batch=1)), root, ["Contract", "event_date", "day"], ckpt
-        )
-    result = S.bounded_daily(table.current(spark, S.DAILY_SUMS_SCHEMA))
-    assert not compare(result, small_dir, feed_plans.FEED_DAILY_USAGE_SQL)
+        for build, days in ((B.daily_sums, 0), (B.peak_streams, 1)):
+            work = f"{scratch}/{build.__name__}"
+            B.run_by_date(S.read_feed_stream(spark, folder, files_per_batch=1), work, f"{work}/checkpoint", build, days)
+    daily = S.bounded_daily(B.read_by_date(spark, f"{scratch}/daily_sums", B.DAILY_SUMS))
+    assert not compare(daily, small_dir, feed_plans.FEED_DAILY_USAGE_SQL)
+    peaks = B.read_by_date(spark, f"{scratch}/peak_streams", B.PEAK_STREAMS).withColumnRenamed("event_date", "Date")
+    assert not compare(peaks.select("Date", *peaks.drop("Date").columns), small_dir, feed_plans.FEED_PEAK_STREAMS_SQL)
+
+
+def test_repeated_batch_changes_nothing(spark, small_dir, scratch):
+    """A batch whose checkpoint was lost after it was stored is run again."""
+    stream = S.read_feed_stream(spark, small_dir, "log_feed.parquet")
+    for attempt in range(2):
+        B.run_by_date(stream, f"{scratch}/work", f"{scratch}/checkpoint{attempt}", B.contract_days)
+    assert not compare(B.contract_totals(B.read_by_date(spark, f"{scratch}/work", B.CONTRACT_DAYS)), small_dir, feed_plans.FEED_CONTRACT_TOTALS_SQL)
+
+
+def test_viewings_across_midnight(spark):
+    """Viewings made up for the test."""
+    rows = [("TV", "2022-05-02 00:00:10", 20), ("TV", "2022-05-02 00:00:00", 5), ("Movie", "2022-05-02 00:00:11", 1), ("Sport", "2022-05-02 12:00:00", 0), ("Child", "2022-05-03 01:00:00", 86400)]
+    messages = spark.createDataFrame(rows, "Category string, at string, Duration long").withColumn("event_time", F.to_timestamp("at"))
+    got = sorted((str(r.event_date), str(r.peak_time)[11:], r.streams, r.Child, r.TV) for r in B.peak_streams(messages).collect())
+    assert got == [("2022-05-01", "23:59:55", 2, 0, 2), ("2022-05-02", "00:00:00", 1, 0, 1), ("2022-05-03", "00:00:00", 1, 1, 0)]
 
 
 def test_latest_activity_and_redeliveries_over_restarts(spark, small_dir, scratch, staged):
@@ -114,15 +133,12 @@ def test_compacted_upsert_table_reads_the_same(spark, small_dir, scratch, staged
     for i, p in enumerate(paths):
         arrive(p)
         table = S.run_upsert(
-            S.contract_totals_stream(S.read_feed_stream(spark, folder, files_per_batch=1)),
-            root,
-            ["Contract", "Category"],
-            ckpt,
+            S.hourly_distinct_stream(S.read_feed_stream(spark, folder, files_per_batch=1)), root, ["window_start"], ckpt
         )
         if i == 1:
-            assert table.compact(spark, S.CONTRACT_TOTALS_SCHEMA) is not None
-    result = table.current(spark, S.CONTRACT_TOTALS_SCHEMA)
-    assert not compare(result, small_dir, feed_plans.FEED_CONTRACT_TOTALS_SQL)
+            assert table.compact(spark, S.HOURLY_DISTINCT_SCHEMA) is not None
+    result = table.current(spark, S.HOURLY_DISTINCT_SCHEMA)
+    assert sorted(result.collect()) == sorted(feed_plans.feed_approx_distinct_hourly(spark, small_dir).collect())
 
 
 def test_replayed_batch_is_written_once(spark, scratch):
@@ -160,8 +176,8 @@ def test_feed_in_shuffled_parts_equals_one_batch(spark, small_dir, scratch):
     parts = f"{scratch}/log_feed.parquet"
     feed.unionByName(ahead.select(*feed.columns)).repartition(4, F.xxhash64("seq")).write.parquet(parts)
     stream = S.read_feed_stream(spark, f"{scratch}/log_feed.parque[t]", files_per_batch=1)
-    table = S.run_upsert(S.daily_usage_stream(stream), f"{scratch}/daily", ["Contract", "event_date", "day"], f"{scratch}/checkpoint")
-    got = S.bounded_daily(table.current(spark, S.DAILY_SUMS_SCHEMA)).where("Contract <> 'AHD0000001'")
+    B.run_by_date(stream, f"{scratch}/daily", f"{scratch}/checkpoint", B.daily_sums)
+    got = S.bounded_daily(B.read_by_date(spark, f"{scratch}/daily", B.DAILY_SUMS)).where("Contract <> 'AHD0000001'")
     assert sorted(map(str, got.collect())) == sorted(map(str, feed_plans.feed_daily_usage(spark, small_dir).collect()))
 
 

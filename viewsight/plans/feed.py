@@ -18,6 +18,7 @@ from viewsight.operators.sessions import sessions
 from viewsight.plans.raw_log import PROFILE_FROM_DAILY_SQL
 from viewsight.session import fresh_path
 from viewsight.sources import tables
+from viewsight.streaming import by_date as B
 from viewsight.streaming import feed as S
 from viewsight.streaming import messages as M
 
@@ -67,34 +68,32 @@ def feed_late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _by_date(spark: SparkSession, base_dir: str, build, schema: str, days_before: int = 0) -> DataFrame:
+    work = fresh_path(spark, build.__name__)
+    B.run_by_date(_stream(spark, base_dir), work, f"{work}/checkpoint", build, days_before)
+    return B.read_by_date(spark, work, schema)
+
+
 def feed_hourly_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages and seconds per event hour and category, updated continuously."""
-    return _upsert(
-        spark,
-        S.hourly_category_stream(_stream(spark, base_dir)),
-        "feed_hourly",
-        ["window_start", "Category"],
-        S.HOURLY_CATEGORY_SCHEMA,
-    )
+    return _by_date(spark, base_dir, B.hourly_category, B.HOURLY_CATEGORY).drop("event_date")
 
 
 def feed_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily usage table maintained from the feed (late messages cut off)."""
-    current = _upsert(
-        spark, S.daily_usage_stream(_stream(spark, base_dir)), "feed_daily", ["Contract", "event_date", "day"], S.DAILY_SUMS_SCHEMA
-    )
-    return S.bounded_daily(current)
+    return S.bounded_daily(_by_date(spark, base_dir, B.daily_sums, B.DAILY_SUMS))
 
 
 def feed_contract_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running seconds, active days and messages per contract and category."""
-    return _upsert(
-        spark,
-        S.contract_totals_stream(_stream(spark, base_dir)),
-        "feed_totals",
-        ["Contract", "Category"],
-        S.CONTRACT_TOTALS_SCHEMA,
-    )
+    totals = B.contract_totals(_by_date(spark, base_dir, B.contract_days, B.CONTRACT_DAYS))
+    return totals.select("Contract", "Category", "seconds", "active_days", "messages")
+
+
+def feed_peak_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The peak of simultaneous viewing of each date, and what was watched then, updated continuously."""
+    peaks = _by_date(spark, base_dir, B.peak_streams, B.PEAK_STREAMS, days_before=1)
+    return peaks.select(F.col("event_date").alias("Date"), *peaks.drop("event_date").columns)
 
 
 def feed_latest_activity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,6 +236,22 @@ FEED_CONTRACT_TOTALS_SQL = (
 FROM counted GROUP BY Contract, Category"""
 )
 
+# Counts the open viewings at every single second.
+FEED_PEAK_STREAMS_SQL = (
+    PARSED_FEED_SQL
+    + """, seconds AS (
+  SELECT unnest(range(CAST(epoch(event_time) AS BIGINT) - Duration, CAST(epoch(event_time) AS BIGINT))) AS t, Category
+  FROM counted WHERE Duration BETWEEN 1 AND 86400
+), together AS (
+  SELECT t, count(*) AS streams, count(*) FILTER (WHERE Category = 'Child') AS Child,
+    count(*) FILTER (WHERE Category = 'Movie') AS Movie, count(*) FILTER (WHERE Category = 'Relax') AS Relax,
+    count(*) FILTER (WHERE Category = 'Sport') AS Sport, count(*) FILTER (WHERE Category = 'TV') AS TV
+  FROM seconds GROUP BY t
+)
+SELECT DATE '1970-01-01' + CAST(t // 86400 AS INTEGER) AS Date, to_timestamp(t) AS peak_time, streams, Child, Movie, Relax, Sport, TV
+FROM together QUALIFY row_number() OVER (PARTITION BY t // 86400 ORDER BY streams DESC, t) = 1"""
+)
+
 FEED_LATEST_ACTIVITY_SQL = (
     PARSED_FEED_SQL
     + """SELECT Contract, max(event_time) AS last_event_time,
