@@ -107,6 +107,18 @@ def test_corrected_files_replace_their_dates_and_rejects(spark, scratch):
     os.makedirs(f"{scratch}/third")
     open(f"{scratch}/third/20220402.json", "w").close()
     assert load("third", {})[0] == {}
+    # Readers that know nothing of this library see the same rows.
+    assert spark.read.parquet(f"{scratch}/daily").count() == 0
+    assert spark.read.parquet(f"{scratch}/q").count() == 2
+
+
+def test_odd_names_of_emptied_partitions(spark, scratch):
+    names = ["a b%20/c=é.json", "2022:04.json"]
+    rows = spark.createDataFrame([(i, name) for i, name in enumerate([*names, "other"])], "i long, name string")
+    files.replace_partitions(rows, f"{scratch}/t", rows, "name")
+    assert spark.read.parquet(f"{scratch}/t").count() == 3
+    files.replace_partitions(rows.filter("i = 1"), f"{scratch}/t", rows.filter("i < 2"), "name")
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/t").collect())) == [(1, names[1]), (2, "other")]
 
 
 def test_new_files_are_loaded_once_over_several_runs(spark, small_dir, scratch):

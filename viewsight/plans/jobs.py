@@ -65,9 +65,7 @@ def store_daily_usage(
     * rejected records go to `quarantine_path` with their reason, partitioned by file name;
     * the daily table is written partitioned by Date;
     * a rerun replaces all dates and files that the log carries (`file_names`, or those of its
-      records), also those that have no usable or no rejected record any more. To that end each
-      date has one row without a contract and each file one row without a reason;
-      `read_partitioned_by_date` and `read_quarantine` leave them out;
+      records), also those that have no usable or no rejected record any more;
     * optionally a CSV export (header, NULL as an empty field); an existing
       CSV target is refused before anything is written unless
       `overwrite_csv` is set.
@@ -84,17 +82,11 @@ def store_daily_usage(
     # full raw log would not fit at scale.
     validated = Q.validate(log, spec)
     rejects = validated.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    (
-        rejects.unionByName(names, allowMissingColumns=True)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(quarantine_path)
-    )
+    files.replace_partitions(rejects, quarantine_path, names, "file_name")
     clean = validated.filter(F.col("reason").isNull()).select(
         "Date", "Contract", "AppName", F.col("Duration").alias("TotalDuration")
     )
-    files.write_partitioned_by_date(D.daily_wide(clean, spec).unionByName(days, allowMissingColumns=True), table_path)
+    files.replace_partitions(D.daily_wide(clean, spec), table_path, days)
     written = files.read_partitioned_by_date(spark, table_path, DAILY_USAGE_SCHEMA)
     if csv_path:
         files.write_csv(written, csv_path, overwrite=overwrite_csv)
@@ -104,7 +96,7 @@ def store_daily_usage(
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The rejected records stored by `store_daily_usage`."""
     schema = ", ".join(f"{name} string" for name in QUARANTINE_COLUMNS)
-    return spark.read.schema(schema).parquet(quarantine_path).filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(schema).parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
 
 
 def load_new_files(
@@ -250,7 +242,7 @@ def incremental_load(
         if not touched:
             return
         staged = spark.read.option("basePath", staging).parquet(staging).filter(F.col("Date").isin(touched))
-        files.write_partitioned_by_date(D.daily_wide(staged.drop("batch_id"), spec), daily_path)
+        files.write_partitions(D.daily_wide(staged.drop("batch_id"), spec), daily_path)
 
     run_available(stream, sink, f"{work_dir}/checkpoint", "append")
 

@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewsight.session import materialize
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (a listing, no data read)."""
@@ -64,33 +67,40 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def write_partitioned_by_date(
-    df: DataFrame, path: str, date_column: str = "Date", files_per_date: int = 16, key: str = "Contract"
-) -> None:
-    """Write a daily table partitioned by day; a rerun replaces only the days it carries.
+def write_partitions(df: DataFrame, path: str, column: str = "Date") -> None:
+    """Write a table partitioned by `column`; a rerun replaces only the partitions it carries.
 
     Dynamic partition overwrite keeps days that are absent from `df`, so
-    reloading one day's files never touches the rest of the table. Rows are
-    spread over `files_per_date` hash buckets of `key` within each day, so a
-    day is written by several tasks and the table gets a bounded number of
-    files per day.
+    reloading one day's files never touches the rest of the table. Adaptive execution
+    splits large partitions over tasks of even size and puts small ones together.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_date))
     (
-        df.repartition(F.col(date_column), bucket)
+        df.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_column)
+        .partitionBy(column)
         .parquet(path)
     )
 
 
-def read_partitioned_by_date(spark: SparkSession, path: str, schema, key: str = "Contract") -> DataFrame:
-    """Read a date-partitioned table back in the declared column order.
+def replace_partitions(df: DataFrame, path: str, loaded: DataFrame, column: str = "Date") -> None:
+    """Replace every partition named in `loaded` by its rows in `df`, also those that have none any more.
 
-    Rows without a `key` only say that their day was loaded, and are left out.
+    The rows are computed before the table is touched. An emptied partition keeps its folder, without rows.
     """
-    return spark.read.schema(schema).parquet(path).filter(F.col(key).isNotNull()).select(*schema.fieldNames())
+    spark = df.sparkSession
+    rows = materialize(df, "load")
+    write_partitions(rows, path, column)
+    gone = loaded.select(column).distinct().join(rows.select(column).distinct(), column, "left_anti")
+    stored = spark.read.schema(df.schema).parquet(path)
+    stale = stored.filter(F.col(column).isin([row[0] for row in gone.collect()])).select(F.col("_metadata.file_path").alias("file"))
+    for folder in {unquote(row["file"].rsplit("/", 1)[0]) for row in stale.distinct().collect()}:
+        spark.createDataFrame([], df.drop(column).schema).write.mode("overwrite").parquet(folder)
+
+
+def read_partitioned_by_date(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a date-partitioned table back in the declared column order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 # A committed table of days: a write puts the days it carries under snapshots/snapshot=<id>,
@@ -110,7 +120,7 @@ def write_snapshot(df: DataFrame, root: str) -> str:
     days = committed_days(spark, root)
     commit = _commit_id()
     target = f"{root}/snapshots/snapshot={commit}"
-    write_partitioned_by_date(df, target)
+    write_partitions(df, target)
     day = F.coalesce(F.col("Date").cast("string"), F.lit(NO_DAY)).alias("day")
     written = spark.read.schema(df.schema).parquet(target).select(day).distinct().collect()
     days |= {row["day"]: commit for row in written}
