@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -267,5 +268,32 @@ def test_names_of_the_layout_do_not_hide_the_article(name, tag):
     assert html_text.Page(page).article() == "One, two, three and more of the text.\nFour, five."
 
 
+BODY = "".join(f"<p>Paragraph {i}, with commas, and some more words to read.</p>" for i in range(9))
+
+
+@pytest.mark.parametrize(
+    "page, around",
+    [
+        (f"<html><head><title>No end of the head</title><meta charset=utf-8><body><h1>Title</h1><div>{BODY}</div>", ["Title"]),
+        (f"<body><form><input><label>Find</label><select><option>All</select><div><h1>Title</h1>{BODY}</div><button>Go</button></form>", ["Title"]),
+        (f"<body><div class=top><h1>Title</h1></div><div><div class=text>{BODY}</div></div>", ["Title"]),
+        (f"<body><h1>Title</h1><div><article>{BODY}</article></div>", ["Title"]),
+        (f"<body><div><ul><li>One<li>Two</ul><div>{BODY}</div><blockquote>Quoted.</blockquote></div>", ["One", "Two", "Quoted."]),
+        (f"<body><section>{BODY}</section><section><div>More of it.</div></section><ul><li><a href=x>Menu</a></ul>", ["More of it."]),
+        (f"<body><article>{BODY}<form>Your mail: <input></form></article><form>Search</form>", []),
+    ],
+)
+def test_whole_article_of_common_layouts(page, around):
+    lines = html_text.Page(page).article().split("\n")
+    assert [x for x in lines if not x.startswith("Paragraph")] == around and len(lines) == 9 + len(around)
+
+
+@pytest.mark.parametrize("tag", ["div", "blockquote", "span", "font", "section", "li", "table"])
+def test_thousands_of_elements_that_never_end(tag):
+    start = time.process_time()
+    assert html_text.Page(f"<{tag}>text<hr>" * 10_000).article().count("text") == 10_000
+    assert time.process_time() - start < 3
+
+
 def test_an_advert_longer_than_the_article_is_left_out():
     assert html_text.Page(f"<div class=ad>{'Buy this. ' * 9}</div><article><p>Short.</p></article>").article() == "Short."

@@ -2,15 +2,17 @@
 
 Every text block passes points for its length and commas to its ancestors, less
 to those further up; an element loses the share of its points that its link text
-has of all its text. The element with most points holds the article. Siblings of it with a
-good share of its points belong to the article too, and so do headings, paragraphs
-and loose text beside it that are not mostly links, however short.
+has of all its text. The element with most points holds the article. If the page marks articles, the
+one around it is kept with its siblings that have a good share of its points, and with headings, paragraphs
+and loose text beside it. Otherwise the article grows to the elements around as long as they
+add text that is not mostly links, and only menus are left out of it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -24,7 +26,7 @@ from viewsight.llm.frames import with_columns, with_fields
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are no part of an article wherever they stand.
 NEVER_TEXT = frozenset(
-    "script style head title noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
+    "script style title noscript template nav footer aside button select textarea label iframe object svg canvas dialog menu".split()
 )
 # Elements that leave a text running; all others end a block.
 INLINE = frozenset(
@@ -65,11 +67,14 @@ def side_kind(names: str) -> str:
 
 
 class Element:
-    __slots__ = ("tag", "parent", "hidden", "side", "link", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "hidden", "side", "link", "in_article", "in_comments", "block", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, hidden: bool, side: str = ""):
+    def __init__(self, tag: str, parent: Element | None, hidden: bool = False, side: str = ""):
         self.tag, self.parent, self.hidden, self.side = tag, parent, hidden, side
         self.link = tag == "a" or (parent is not None and parent.link)
+        self.in_article = tag in ARTICLE or (parent is not None and parent.in_article)
+        self.in_comments = side == "comments" or (parent is not None and parent.in_comments)
+        self.block: Element = parent.block if parent is not None and tag in INLINE else self
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
     def above(self) -> Iterator[Element]:
@@ -80,13 +85,17 @@ class Element:
 
 
 class Page(HTMLParser):
-    """Reads a page into text blocks, each with the element that holds it and the number of its characters in links."""
+    """Reads a page into text blocks, each with the element that holds it and the number of its characters in links.
+
+    `elements` has every element after its parent, so sums over all that an element holds take one pass from the end.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.at = Element("", None, False)
+        self.at = Element("", None)
+        self.elements = [self.at]
+        self.open: Counter[str] = Counter()
         self.blocks: list[tuple[Element, str, int]] = []
-        self.articles: list[Element] = []
         self.parts: list[str] = []
         self.link_chars = 0
         self.feed(html)
@@ -107,10 +116,12 @@ class Page(HTMLParser):
                 self._leave(CLOSES[tag], SCOPES)
         named = dict(attrs)
         side = side_kind(f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}") if tag in NAMED else ""
+        if tag == "form":
+            side = "side"
         # Part of a running text is left out at once; blocks wait until the whole page is known.
         self.at = Element(tag, self.at, self.at.hidden or self._is_aside(tag, named) or (side != "" and tag in INLINE), side)
-        if tag in ARTICLE and not self.at.hidden:
-            self.articles.append(self.at)
+        self.elements.append(self.at)
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -126,13 +137,17 @@ class Page(HTMLParser):
     def _is_aside(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in NEVER_TEXT or "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", ""):
             return True
-        return tag == "header" and not any(x.tag in ARTICLE for x in self.at.above())
+        return tag == "header" and not self.at.in_article
 
     def _leave(self, tags: tuple[str, ...], scope: frozenset[str]) -> None:
         """Close the nearest open element of `tags`, unless one of `scope` stands before it."""
+        if not any(self.open[tag] for tag in tags):
+            return
         for element in self.at.above():
             if element.tag in tags and element.parent is not None:
-                self.at = element.parent
+                while self.at is not element.parent:
+                    self.open[self.at.tag] -= 1
+                    self.at = self.at.parent
                 return
             if element.tag in scope:
                 return
@@ -140,60 +155,98 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            holder = next(x for x in self.at.above() if x.tag not in INLINE)
-            self.blocks.append((holder, text, min(self.link_chars, len(text))))
+            self.blocks.append((self.at.block, text, min(self.link_chars, len(text))))
         self.parts, self.link_chars = [], 0
 
+    def _inherited(self, ends: Callable[[Element], bool]) -> set[Element]:
+        """Elements that `ends` holds for, and all within them."""
+        found: set[Element] = set()
+        for x in self.elements:
+            if x.parent in found or ends(x):
+                found.add(x)
+        return found
+
     def _shown(self) -> list[tuple[Element, str, int]]:
-        """The blocks outside of elements named as company of the article.
+        """The blocks outside of forms and of elements named as company of the article.
 
         The name does not count if the element holds the main part or the only article; on pages
         without these, if it holds most of the text, and articles if there are any. Reader comments
         are left out of this: they can be longer than the article, each an article of its own.
         """
-        articles = [x for x in self.articles if all(y.side != "comments" for y in x.above())]
-        main = [x for x in self.articles if x.tag == "main"] or (articles if len(articles) == 1 else [])
+        articles = [x for x in self.elements if x.tag in ARTICLE and not x.hidden and not x.in_comments]
+        # Comments around the main part are only named so.
+        main = [x for x in self.elements if x.tag == "main" and not x.hidden] or (articles if len(articles) == 1 else [])
         holds = {y for x in main for y in x.above()}
-        chars: dict[Element, int] = {}
-        total = 0
-        for holder, text, link_chars in self.blocks:
-            sides = [x for x in holder.above() if x.side]
-            if all(x.side != "comments" or x in holds for x in sides):
-                total += len(text) - link_chars
-                for x in sides:
-                    chars[x] = chars.get(x, 0) + len(text) - link_chars
         if not main:
-            around = {y for x in articles for y in x.above()}
-            holds = {x for x, n in chars.items() if 2 * n > total and (x in around or not articles)}
-        return [block for block in self.blocks if all(not x.side or x in holds for x in block[0].above())]
+            comments = self._inherited(lambda x: x.side == "comments")
+            chars = dict.fromkeys(self.elements, 0)
+            for holder, text, link_chars in self.blocks:
+                if holder not in comments:
+                    chars[holder] += len(text) - link_chars
+            around = set(articles)
+            for x in reversed(self.elements[1:]):
+                chars[x.parent] += chars[x]
+                if x in around:
+                    around.add(x.parent)
+            total = chars[self.elements[0]]
+            holds = {x for x in self.elements if x.side and 2 * chars[x] > total and (x in around or not articles)}
+        left_out = self._inherited(lambda x: x.side != "" and x not in holds)
+        return [block for block in self.blocks if block[0] not in left_out]
 
     def article(self) -> str:
         """The blocks of the best element and of those beside it that belong to it, in page order."""
         blocks = self._shown()
-        for holder, text, link_chars in blocks:
-            points = 1 + text.count(",") + len(text) / 100
-            # A paragraph has its points for itself, and its parent has them in full.
-            for level, element in enumerate(holder.above(), start=0 if holder.tag == "p" else 1):
-                element.points += points / max(level, 1)
-                element.chars += len(text)
-                element.link_chars += link_chars
-        elements = dict.fromkeys(x for holder, *_ in blocks for x in holder.above())
-        if not elements:
+        if not blocks:
             return ""
-        score = {x: x.points * (1 - x.link_chars / x.chars) for x in elements}
-        best = max((x for x in elements if x.tag != "p"), key=score.__getitem__)
-        best = next((x for x in reversed(list(best.above())) if x.tag in ARTICLE), best)
-        beside = {x for x in elements if x.parent is best.parent}
-        kept = {x for x in beside if x is best or score[x] > SIBLING_SHARE * score[best]}
+        for holder, text, link_chars in blocks:
+            holder.points += 1 + text.count(",") + len(text) / 100
+            holder.chars += len(text)
+            holder.link_chars += link_chars
+        for x in reversed(self.elements[1:]):
+            # A paragraph passes its points on in full, all others half of theirs.
+            x.parent.points += x.points if x.tag == "p" else x.points / 2
+            x.parent.chars += x.chars
+            x.parent.link_chars += x.link_chars
+        score = {x: x.points * (1 - x.link_chars / x.chars) for x in self.elements if x.chars}
+        best = max((x for x in score if x.tag != "p"), key=score.__getitem__)
+        marked = next((x for x in reversed(list(best.above())) if x.tag in ARTICLE), None)
+        belongs = self._grown(best) if marked is None else self._beside(marked, score)
+        return "\n".join(text for holder, text, links in blocks if belongs(holder, text, links))
+
+    def _beside(self, best: Element, score: dict[Element, float]) -> Callable[[Element, str, int], bool]:
+        """Whether a block is part of a marked article, or stands beside it and belongs to it."""
+        parts: dict[Element, Element] = {}
+        for x in self.elements:
+            if x.parent is best.parent:
+                parts[x] = x
+            elif x.parent in parts:
+                parts[x] = parts[x.parent]
+        least = SIBLING_SHARE * score[best]
 
         def belongs(holder: Element, text: str, link_chars: int) -> bool:
-            top = next((x for x in holder.above() if x in beside), None)
-            if top in kept:
+            part = parts.get(holder)
+            if part is best or (part is not None and (part.tag in ARTICLE or score[part] > least)):
                 return True
-            prose = holder is best.parent or (top is not None and holder.tag in PROSE and top.link_chars < LINK_SHARE * top.chars)
+            prose = holder is best.parent or holder.tag == "h1"
+            prose |= part is not None and holder.tag in PROSE and part.link_chars < LINK_SHARE * part.chars
             return prose and link_chars < LINK_SHARE * len(text)
 
-        return "\n".join(text for holder, text, links in blocks if belongs(holder, text, links))
+        return belongs
+
+    def _grown(self, best: Element) -> Callable[[Element, str, int], bool]:
+        """Whether a block is part of the best element or of the text around it, menus left out."""
+        top = best
+        for x in best.above():
+            around = x.parent
+            if around is not None and around.link_chars - x.link_chars < LINK_SHARE * (around.chars - x.chars):
+                top = around
+        inside, article, path = self._inherited(lambda x: x is top), self._inherited(lambda x: x is best), set(best.above())
+        menus = self._inherited(lambda x: x not in path and x.link_chars > 0 and x.link_chars >= LINK_SHARE * x.chars)
+
+        def belongs(holder: Element, text: str, link_chars: int) -> bool:
+            return holder in article or (holder in inside and holder not in menus and link_chars < LINK_SHARE * len(text))
+
+        return belongs
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
