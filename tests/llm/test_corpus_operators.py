@@ -84,6 +84,17 @@ def test_repeated_passages_are_cut_from_later_documents(docs, none, monkeypatch,
     assert got[None].n_removed == 0 and substring_dedup.drop_repeated_passages(none).count() == 0
 
 
+def test_texts_that_sums_of_powers_confuse(spark):
+    """A Thue-Morse word of two letters and its opposite are different lines and different words."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    lines = spark.createDataFrame([(1, one), (2, f"{one}\n{other}")], "doc_id long, text string")
+    assert [r.text for r in line_dedup.drop_repeated_lines(lines).orderBy("doc_id").collect()] == [one, other]
+    twelve = " ".join(f"w{i}" for i in range(12))
+    words = spark.createDataFrame([(1, f"{twelve} {one}"), (2, f"{twelve} {other}")], "doc_id long, text string")
+    assert [r.n_removed for r in substring_dedup.drop_repeated_passages(words).collect()] == [0, 0]
+
+
 def test_simhash_fingerprints_and_groups(docs, none):
     rows = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     prints = {}

@@ -14,9 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 CHUNK_BYTES = 4 << 20
 HASH_BYTES = 1 << 20
+LONG_SPAN = 32
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -109,7 +111,8 @@ def _powers_of(base: int, n: int) -> np.ndarray:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of every span, equal for equal bytes wherever they lie.
 
-    Spans come in order and do not overlap; about HASH_BYTES of them are hashed at a time.
+    Spans come in order and do not overlap; about HASH_BYTES of them are hashed at a time. Spans over LONG_SPAN bytes are
+    hashed one by one: sums of powers give some long texts of two letters the hash of their opposite.
     """
     out = np.zeros(len(starts), np.uint64)
     i = 0
@@ -122,6 +125,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         first = starts[i:j] - low
         out[i:j] = (sums[ends[i:j] - low] - sums[first]) * _powers_of(_BASE_INVERSE, len(part) + 1)[first]
         i = j
+    view, long = memoryview(np.ascontiguousarray(data)), np.flatnonzero(ends - starts > LONG_SPAN)
+    spans = zip(starts[long].tolist(), ends[long].tolist())
+    out[long] = np.fromiter((xxhash.xxh3_64_intdigest(view[s:e]) for s, e in spans), np.uint64, len(long))
     return mix(out)
 
 
