@@ -60,7 +60,7 @@ def test_repeated_lines_stay_in_their_first_document(docs, none):
     for i, text, *_ in rows:
         for line in (text or "").split("\n"):
             first.setdefault(key(line), i)
-    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs.withColumn("repeated", F.lit(1))).collect()}
     for i, text, *_ in rows:
         lines = (text or "").split("\n")
         kept = [x for x in lines if len(key(x)) < 10 or first[key(x)] == i]
@@ -149,9 +149,17 @@ def test_bpe_equals_reference_library_and_round_trips(spark, docs):
     marks = ["'s", "'re", "'", "l", " ", "  ", "\n", "　", "1", "é", "中", "😀", "!", "abc", "\x85", "<|endoftext|>"]
     texts = ["".join(pick.choices(marks, k=pick.randrange(30))) for _ in range(2000)] + [None, "", "a" * 5000, " " * 3000]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    for r in byte_bpe.decode(byte_bpe.encode(rows)).collect():
+    for r in byte_bpe.decode(byte_bpe.encode(rows, offsets=True)).collect():
         text = texts[r.doc_id] or ""
         assert list(r.token_ids) == library.encode_ordinary(text) and bytes(r.decoded) == text.encode()
+        ends = [*r.token_starts, len(text.encode())]
+        assert [text.encode()[s:e] for s, e in zip(ends, ends[1:])] == library.decode_tokens_bytes(r.token_ids)
+    odd = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text UNION ALL SELECT 'c' WHERE false")
+    assert [bytes(r.decoded).decode() for r in byte_bpe.decode(byte_bpe.encode(odd)).collect()] == ["a\ufffdb"]
+    part = byte_bpe.encode(rows.where("doc_id = 0"), offsets=True).selectExpr(
+        "slice(token_ids, 3, 4) AS token_ids", "transform(slice(token_starts, 3, 4), x -> x - token_starts[2]) AS token_starts"
+    )
+    assert bytes(byte_bpe.decode(part).first().decoded) == b"".join(library.decode_tokens_bytes(part.first().token_ids))
 
 
 def test_classifier_tells_held_out_junk(spark, mid_dir):
@@ -178,8 +186,10 @@ def test_lookup_table_is_even_and_stable():
 
 
 def test_shards_follow_the_key(docs):
-    got = sharding.assign_shards(docs.withColumn("shard", F.lit("old")), ["a", "b"]).collect()
+    named = docs.withColumns({"shard": F.lit("old"), "Slot": F.lit(-1), "shard_name": F.lit("kept")})
+    got = sharding.assign_shards(named, ["a", "b"]).collect()
     assert len(got) == len(corpus()) and {r.shard for r in got} == {"a", "b"}
+    assert {(r.Slot, r.shard_name) for r in got} == {(-1, "kept")}
 
 
 def test_benchmark_passages_with_replaced_words(spark):

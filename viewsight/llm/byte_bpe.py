@@ -21,6 +21,7 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewsight.llm.bytetext import Chunk, chunks
@@ -36,6 +37,7 @@ WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 CACHED_PIECES = 200_000
 ENCODED_BYTES = 1 << 20  # of text at a time: a piece takes many times its bytes in memory
 DECODED_ROWS = 500
+DECODED_TOKENS = 1 << 18
 SHORT_PIECE = 64
 NO_RANK = 1 << 30
 
@@ -169,6 +171,8 @@ class Vocabulary:
         self.pairs = np.array(sorted(pairs) + [1 << 62])
         self.merged = np.array([pairs[pair] for pair in self.pairs[:-1].tolist()] + [NO_RANK])
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)])
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
@@ -255,23 +259,32 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str | None = None, offsets: bool = False) -> DataFrame:
     """The table with `token_ids` (array of int) in place of `text`.
 
+    With `offsets`, `token_starts` (array of int) tells at which byte of the text each token begins; `decode` uses it.
+
     `vocabulary` is the path of a rank file, by default byte_bpe_50k.tiktoken in the folder
     TOKENIZER_DIR. There are no special tokens: their names in a text are ordinary
-    text. A null or empty text has no tokens. An input column `token_ids` is replaced.
+    text. A null or empty text has no tokens. Bytes that are no UTF-8 count as the character U+FFFD. Input
+    columns `token_ids` and, with `offsets`, `token_starts` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(Vocabulary(read_ranks(vocabulary or default_vocabulary()))))
-    schema = with_fields(docs, T.StructField("token_ids", T.ArrayType(T.IntegerType(), False)), without=("text",))
+    numbers = T.ArrayType(T.IntegerType(), False)
+    names = ["token_ids", "token_starts"] if offsets else ["token_ids"]
+    schema = with_fields(docs, *[T.StructField(name, numbers) for name in names], without=("text",))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value  # one in each Python worker, which keeps its cache from task to task
         for chunk in chunks(batches, limit=ENCODED_BYTES):
             ids, at = encoder.encode(chunk)
-            yield with_columns(chunk.rows, schema, token_ids=_lists(at, ids))
+            columns = {"token_ids": _lists(at, ids)}
+            if offsets:
+                ends = np.concatenate([[0], np.cumsum(encoder.vocabulary.sizes[ids])])
+                columns["token_starts"] = _lists(at, ends[:-1] - np.repeat(ends[at[:-1]], np.diff(at)))
+            yield with_columns(chunk.rows, schema, **columns)
 
-    return docs.mapInArrow(run, schema)
+    return docs.withColumn("text", F.make_valid_utf8("text")).mapInArrow(run, schema)
 
 
 def _lists(at: np.ndarray, ids: np.ndarray) -> pa.Array:
@@ -282,20 +295,38 @@ def _lists(at: np.ndarray, ids: np.ndarray) -> pa.Array:
 def decode(tokens: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """The table with `decoded` (binary) added: the bytes of each row's `token_ids`, empty for null.
 
-    Token ids outside the vocabulary are an error.
+    If the table has `token_starts`, every token's bytes go to the place named there, so the starts of some tokens
+    of a text, less the first one, decode just that part. Token ids outside the vocabulary are an error.
     """
     ranks = read_ranks(vocabulary or default_vocabulary())
     words = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         words[rank] = token
-    table = tokens.sparkSession.sparkContext.broadcast(words)
+    ends = np.cumsum(list(map(len, words)))
+    table = tokens.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(words), np.uint8), np.append(0, ends)))
     schema = with_fields(tokens, T.StructField("decoded", T.BinaryType()))
 
+    def text(ids: pa.ListScalar, starts: pa.ListScalar | None) -> bytes:
+        if not ids.is_valid or not len(ids):
+            return b""
+        data, bounds = table.value
+        ids = ids.values.to_numpy()
+        if ids.min() < 0:
+            raise IndexError("negative token id")
+        sizes = bounds[ids + 1] - bounds[ids]
+        at = np.cumsum(sizes) - sizes if starts is None or not starts.is_valid else starts.values.to_numpy().astype(np.int64)
+        out = np.zeros(int((at + sizes).max()), np.uint8)
+        for part in (slice(i, i + DECODED_TOKENS) for i in range(0, len(ids), DECODED_TOKENS)):
+            size = sizes[part]
+            inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            out[np.repeat(at[part], size) + inside] = data[np.repeat(bounds[ids[part]], size) + inside]
+        return out.tobytes()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = table.value.__getitem__
         for batch in (whole.slice(i, DECODED_ROWS) for whole in batches for i in range(0, len(whole), DECODED_ROWS)):
             lists = batch.column(batch.schema.get_field_index("token_ids"))
-            texts = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in lists]
-            yield with_columns(batch, schema, decoded=pa.array(texts, pa.binary()))
+            known = batch.schema.get_field_index("token_starts")
+            starts = batch.column(known) if known >= 0 else [None] * len(lists)
+            yield with_columns(batch, schema, decoded=pa.array(map(text, lists, starts), pa.binary()))
 
     return tokens.mapInArrow(run, schema)

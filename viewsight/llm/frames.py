@@ -13,6 +13,14 @@ def with_fields(df: DataFrame, *fields: T.StructField, without: tuple[str, ...]
     return T.StructType([f for f in df.schema.fields if f.name.lower() not in gone] + list(fields))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until no column of the table has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_columns(rows: pa.Table | pa.RecordBatch, schema: T.StructType, **columns: pa.Array) -> pa.RecordBatch:
     """The batch in the order of `schema`, taking `columns` in place of its own."""
     return pa.RecordBatch.from_arrays(

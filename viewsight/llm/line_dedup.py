@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewsight.llm.bytetext import Chunk, as_long, chunks, span_hashes
-from viewsight.llm.frames import strings, with_columns, with_fields
+from viewsight.llm.frames import strings, unused_name, with_columns, with_fields
 from viewsight.session import materialize
 
 PROBES = 3
@@ -147,7 +147,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
     )
     span = suspected.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     repeated = materialize(span.where("first < last"), "repeated-lines")  # a table of its own, so that the join can split a very common line
-    dropped = suspected.join(repeated, "digest").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("key").alias("_repeated"))
+    keys_name = unused_name(docs, "repeated")
+    dropped = suspected.join(repeated, "digest").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("key").alias(keys_name))
 
     schema = with_fields(docs, T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType()))
 
@@ -157,7 +158,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
             gone = np.zeros(len(lines.doc), bool)
             texts = chunk.texts()
             first = np.concatenate([[0], np.cumsum(lines.per_doc)])
-            keys = chunk.rows.column(chunk.rows.schema.get_field_index("_repeated"))
+            keys = chunk.rows.column(chunk.rows.schema.get_field_index(keys_name))
             for doc in np.flatnonzero(np.asarray(keys.is_valid())).tolist():
                 own = slice(first[doc], first[doc + 1])
                 gone[own] = lines.long_enough[own] & np.isin(as_long(lines.key[own]), keys[doc].values.to_numpy())

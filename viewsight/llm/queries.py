@@ -35,7 +35,7 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document, with digests of its token ids and of the text decoded from them."""
-    tokens = decode(encode(_documents(spark, folder).select("doc_id", "text")))
+    tokens = decode(encode(_documents(spark, folder).select("doc_id", "text"), offsets=True))
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -12,6 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewsight.llm.frames import unused_name
+
 
 def lookup_table(shards: list[str], slots: int = 65_537) -> list[int]:
     """For each slot, the index of its shard. `slots` must be prime and at least the number of shards."""
@@ -40,7 +42,8 @@ def assign_shards(docs: DataFrame, shards: list[str], key: tuple[str, ...] = ("d
     `shard` is replaced.
     """
     table = [(slot, shards[shard]) for slot, shard in enumerate(lookup_table(shards, slots))]
-    placed = docs.sparkSession.createDataFrame(table, "_slot int, _shard string")
+    slot_name, shard_name = unused_name(docs, "slot"), unused_name(docs, "shard_name")
+    placed = docs.sparkSession.createDataFrame(table, f"{slot_name} int, {shard_name} string")
     slot = F.pmod(F.xxhash64(*key), F.lit(slots)).cast("int")
     others = [F.col(f"`{name}`") for name in docs.columns if name.lower() != "shard"]
-    return docs.withColumn("_slot", slot).join(F.broadcast(placed), "_slot").select(*others, F.col("_shard").alias("shard"))
+    return docs.withColumn(slot_name, slot).join(F.broadcast(placed), slot_name).select(*others, F.col(shard_name).alias("shard"))
