@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from sql_check import compare
-from viewsight.plans import feed, history, raw_log, stored_daily
+from viewsight.plans import feed, history, raw_log, stored_daily, subscribers
 
-MODULES = (raw_log, stored_daily, history, feed)
+MODULES = (raw_log, stored_daily, history, feed, subscribers)
 
 
 def _cases():

@@ -16,8 +16,10 @@ from viewsight.operators.devices import linked_contracts
 from viewsight.operators.overview import subscriber_overview
 from viewsight.operators.quality import clean_records
 from viewsight.operators.recommendations import recommend_apps
-from viewsight.plans import feed, history, jobs, raw_log, stored_daily, stored_loads, subscribers
+from viewsight.plans import feed, history, jobs, raw_log, segment_history, stored_daily, stored_loads, subscribers
 from viewsight.sources import files, tables
+from viewsight.streaming.feed import first_viewings, read_feed_stream, run_first_viewings
+from viewsight.streaming.messages import on_time, parse
 
 LABELS = ["Child", "Movie", "Relax", "Sport", "TV"]
 
@@ -104,12 +106,6 @@ def test_fit_of_equal_labels_and_of_separable_rows(spark):
     assert fit_logistic(df.limit(0), "y", ["u", "v"])[0] == -math.inf
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_app_recommendations(spark, request, which):
-    base = request.getfixturevalue(which)
-    assert not compare(subscribers.app_recommendations(spark, base), base, subscribers.APP_RECOMMENDATIONS_SQL)
-
-
 def test_recommendations_with_unused_apps(spark):
     days = [("a", dt.date(2022, 4, 1), "X"), ("a", dt.date(2022, 4, 1), "X"), ("b", dt.date(2022, 4, 1), "X"), ("b", dt.date(2022, 4, 2), "Y"), ("c", None, "other")]
     rows = spark.createDataFrame(days, "Contract string, Date date, AppName string")
@@ -190,3 +186,65 @@ def test_months_load_in_any_order_and_again(spark, small_dir, scratch):
     lines = [open(path, encoding="utf-8").read().splitlines() for path in glob.glob(f"{csv}/2022-04/*.csv")]
     assert [",".join(expected.columns)] in lines
     assert sum(len(open(path, encoding="utf-8").read().splitlines()) - 1 for path in glob.glob(f"{csv}/2022-03/*.csv")) == expected.filter("Month = '2022-03'").count()
+
+
+def segment_on(rows: list, day: dt.date) -> str | None:
+    recent = [r for r in rows if day - dt.timedelta(30) < r.Date <= day]
+    if not recent:
+        return None
+    away, active = (day - max(r.Date for r in recent)).days, len({r.Date for r in recent})
+    seconds = sum(x or 0 for r in recent for x in r[2:])
+    score = (3 if away < 6 else 2 if away < 15 else 1) + (3 if active > 14 else 2 if active > 5 else 1) + (3 if seconds >= 1_555_200 else 2 if seconds >= 777_600 else 1)
+    return "High" if score >= 6 else "Mid" if score == 5 else "Low"
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_segment_history(spark, request, which):
+    base = request.getfixturevalue(which)
+    days = defaultdict(list)
+    for r in history.union_daily_history(spark, base).collect():
+        days[r.Contract].append(r)
+    calendar = [dt.date(2022, 3, 30) + dt.timedelta(i) for i in range(32)]
+    expected = set()
+    for c, rows in days.items():
+        found = [segment_on(rows, day) for day in calendar]
+        starts = [i for i in range(32) if i == 0 or found[i] != found[i - 1]]
+        expected |= {(c, found[i], calendar[i], calendar[j - 1]) for i, j in zip(starts, [*starts[1:], 32]) if found[i]}
+    got = [tuple(r) for r in stored_loads.segment_history(spark, base).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_days_are_added_once_and_in_order(spark, scratch, small_dir):
+    daily, root, day = history.union_daily_history(spark, small_dir), f"{scratch}/runs", dt.date(2022, 4, 2)
+    assert segment_history.read(spark, root).count() == 0
+    segment_history.start(daily, root, day, day)
+    for more in (1, 2, 1, 2, 0):
+        segment_history.add_day(daily, root, day + dt.timedelta(more))
+    expected = segment_history.segment_runs(daily, day, day + dt.timedelta(2))
+    assert sorted(map(tuple, segment_history.read(spark, root).collect())) == sorted(map(tuple, expected.collect()))
+    with pytest.raises(ValueError, match="does not follow"):
+        segment_history.add_day(daily, root, day + dt.timedelta(9))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_returning_subscribers(spark, request, which):
+    base = request.getfixturevalue(which)
+    last, first = {}, {}
+    for r in history.union_daily_history(spark, base).collect():
+        last[r.Contract] = max(r.Date, last.get(r.Contract, r.Date))
+    for r in on_time(parse(tables.log_feed(spark, base))).filter("Category <> 'Error'").collect():
+        first[r.Contract] = min((r.event_time, r.seq, r.AppName), first.get(r.Contract, (dt.datetime.max,)))
+    away = {c: (first[c][0].date() - last[c]).days for c in {*first} & {*last}}
+    expected = {(c, last[c], first[c][0], first[c][2], n) for c, n in away.items() if n >= 15}
+    got = [tuple(r) for r in stored_loads.feed_returning_subscribers(spark, base).collect()]
+    assert len(got) == len(expected) and set(got) == expected and expected
+
+
+def test_return_is_corrected_by_an_earlier_message(spark, scratch):
+    """Messages made up for the test, in two files; the earlier viewing comes second."""
+    text = '{"@timestamp": "2022-05-%sT10:00:00Z", "_source": {"Contract": "ABC0000001", "AppName": "%s", "TotalDuration": 5}}'
+    for seq, day, app in ((1, "09", "VOD"), (2, "08", "KPLUS")):
+        row = spark.createDataFrame([(seq, text % (day, app))], "seq long, payload string")
+        row.selectExpr("seq", "0 AS shard", f"timestamp'2022-05-{day} 10:00:01' AS ingest_ts", "'k' AS msg_key", "payload").write.mode("append").parquet(f"{scratch}/feed")
+        run_first_viewings(read_feed_stream(spark, f"{scratch}/feed"), f"{scratch}/first", f"{scratch}/checkpoint")
+        assert [(r.event_time.day, r.AppName) for r in first_viewings(spark, f"{scratch}/first").collect()] == [(int(day), app)]

@@ -136,3 +136,16 @@ def weekday_category_profile(daily: DataFrame, spec: UsageSpec = DEFAULT_USAGE)
         "_v",
     )
     return long.select("weekday", "Category", F.col("_v.s").alias("seconds"), F.col("_v.n").alias("cells"))
+
+
+def returning(first: DataFrame, history: DataFrame, min_days: int = 15) -> DataFrame:
+    """Contracts whose first new viewing came `min_days` or more after the last date of a daily table.
+
+    `first` has one row (Contract, event_time, AppName) for each contract that views again; contracts without a history are new and left out.
+    """
+    last = history.groupBy("Contract").agg(F.max("Date").alias("last_date"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86_400).cast("int"))
+    found = first.join(last, "Contract").withColumn("days_away", F.datediff(day, "last_date"))
+    return found.filter(F.col("days_away") >= min_days).select(
+        "Contract", "last_date", F.col("event_time").alias("returned_at"), F.col("AppName").alias("app"), "days_away"
+    )

@@ -12,25 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewsight.operators import corrections, paths
 from viewsight.operators import profile as P
 from viewsight.operators import rfm as R
 from viewsight.operators.sessions import sessions
 from viewsight.plans.raw_log import PROFILE_FROM_DAILY_SQL
-from viewsight.session import fresh_path
-from viewsight.sources import tables
+from viewsight.session import fresh_path, materialize
+from viewsight.sources import files, tables
+from viewsight.spec import DEFAULT_USAGE
 from viewsight.streaming import by_date as B
 from viewsight.streaming import feed as S
 from viewsight.streaming import messages as M
 
 
-def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed table as a stream."""
     # The pattern matches the table whether it is one file or a folder of part files.
     return S.read_feed_stream(spark, f"{base_dir}/log_feed.parque[t]")
 
 
 def _ingest(spark: SparkSession, base_dir: str) -> str:
     work = fresh_path(spark, "feed_ingest")
-    S.run_ingest(_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
+    S.run_ingest(feed_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
     return f"{work}/out"
 
 
@@ -54,7 +57,7 @@ def feed_rejected_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct payload: first seq, number of deliveries, last arrival."""
     work = fresh_path(spark, "feed_dedup")
-    S.run_redeliveries(_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
+    S.run_redeliveries(feed_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
     return S.redeliveries(spark, f"{work}/out")
 
 
@@ -70,7 +73,7 @@ def feed_late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _by_date(spark: SparkSession, base_dir: str, build, schema: str, days_before: int = 0) -> DataFrame:
     work = fresh_path(spark, build.__name__)
-    B.run_by_date(_stream(spark, base_dir), work, f"{work}/checkpoint", build, days_before)
+    B.run_by_date(feed_stream(spark, base_dir), work, f"{work}/checkpoint", build, days_before)
     return B.read_by_date(spark, work, schema)
 
 
@@ -99,7 +102,7 @@ def feed_peak_streams(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_latest_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per contract: latest event time, its app and the number of first deliveries."""
     work = fresh_path(spark, "feed_latest")
-    S.run_activity(_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
+    S.run_activity(feed_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
     return S.latest_activity(spark, f"{work}/out")
 
 
@@ -107,7 +110,7 @@ def feed_approx_distinct_hourly(spark: SparkSession, base_dir: str) -> DataFrame
     """Approximate distinct contracts per event hour, updated continuously."""
     return _upsert(
         spark,
-        S.hourly_distinct_stream(_stream(spark, base_dir)),
+        S.hourly_distinct_stream(feed_stream(spark, base_dir)),
         "feed_distinct",
         ["window_start"],
         S.HOURLY_DISTINCT_SCHEMA,
@@ -134,6 +137,25 @@ def feed_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _viewings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First deliveries of valid messages for mapped apps, late ones too."""
+    first = M.first_deliveries(M.valid(M.parse(tables.log_feed(spark, base_dir))))
+    return first.filter(F.col("Category") != DEFAULT_USAGE.unmapped_label)
+
+
+def viewing_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each app follows another within a viewing session, and where sessions start and end."""
+    return paths.viewing_paths(_viewings(spark, base_dir).filter(~F.col("is_late")))
+
+
+def feed_late_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The subscribers' days that late messages change, after the corrected daily table was stored as a whole."""
+    days = materialize(corrections.live_and_corrected(_viewings(spark, base_dir)), "corrected-days")
+    corrected = days.filter(F.col("corrected").isNotNull()).select("Contract", "Date", "corrected.*")
+    files.replace_table(corrected, fresh_path(spark, "feed_daily_corrected"))
+    return corrections.corrections(days)
+
+
 # --- Expected-result SQL (DuckDB, over views named like the tables) -------
 
 # Parsed feed messages with the first failing test (`reason`), lateness and category.
@@ -327,3 +349,37 @@ SELECT Contract, Recency, Frequency, Monetary, R_Score, F_Score, M_Score,
        WHEN R_Score + F_Score + M_Score = 5 THEN 'Mid' ELSE 'Low' END AS Segment
 FROM sc"""
 )
+
+VIEWING_PATHS_SQL = (
+    PARSED_FEED_SQL
+    + """, gaps AS (
+  SELECT Contract, event_time, seq, AppName,
+    coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE, true) AS opens,
+    coalesce(lead(event_time) OVER w - event_time > INTERVAL 30 MINUTE, true) AS closes, lag(AppName) OVER w AS before
+  FROM counted WINDOW w AS (PARTITION BY Contract ORDER BY event_time, seq)
+), steps AS (
+  SELECT Contract, CASE WHEN opens THEN 'start' ELSE before END AS from_app, AppName AS to_app FROM gaps
+  UNION ALL SELECT Contract, AppName, 'end' FROM gaps WHERE closes
+)
+SELECT from_app, to_app, count(*) AS times, count(DISTINCT Contract) AS contracts,
+  count(*) / sum(count(*)) OVER (PARTITION BY from_app) AS share
+FROM steps GROUP BY from_app, to_app"""
+)
+
+FEED_LATE_CORRECTIONS_SQL = (
+    PARSED_FEED_SQL
+    + """, sums AS (
+  SELECT late, Contract, event_date AS Date, Category, sum(Duration) AS s
+  FROM first_valid, (VALUES (false), (true)) v(late) WHERE Category <> 'Error' AND (late OR NOT is_late) GROUP BY ALL
+), daily AS (
+  SELECT late, Contract, Date, struct_pack(
+    Relax_Duration := CAST(max(s) FILTER (Category = 'Relax') AS BIGINT), Movie_Duration := CAST(max(s) FILTER (Category = 'Movie') AS BIGINT),
+    Child_Duration := CAST(max(s) FILTER (Category = 'Child') AS BIGINT), Sport_Duration := CAST(max(s) FILTER (Category = 'Sport') AS BIGINT),
+    TV_Duration := CAST(max(s) FILTER (Category = 'TV') AS BIGINT)) AS cells
+  FROM sums WHERE s BETWEEN 0 AND 86400 GROUP BY ALL
+)
+SELECT coalesce(a.Contract, b.Contract) AS Contract, coalesce(a.Date, b.Date) AS Date,
+  CASE WHEN a.cells IS NULL THEN 'added' WHEN b.cells IS NULL THEN 'removed' ELSE 'changed' END AS change, unnest(b.cells)
+FROM (SELECT * FROM daily WHERE NOT late) a FULL JOIN (SELECT * FROM daily WHERE late) b ON a.Contract = b.Contract AND a.Date = b.Date
+WHERE a.cells IS DISTINCT FROM b.cells"""
+)

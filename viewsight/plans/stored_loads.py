@@ -6,17 +6,22 @@ shared work folder. The functions of `viewsight.plans.jobs` behind them take loc
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewsight.operators import overview, profile
+from viewsight.operators.activity import returning
 from viewsight.operators.profile import month_of
 from viewsight.operators.rfm import month_period
 from viewsight.plans import jobs
-from viewsight.plans.feed import feed_latest_activity
+from viewsight.plans import segment_history as segments
+from viewsight.plans.feed import feed_latest_activity, feed_stream
 from viewsight.plans.history import REBUILT_MONTH, STORED_MONTH, rebuilt_daily, union_daily_history
 from viewsight.plans.raw_log import devices_per_contract
-from viewsight.session import fresh_path
+from viewsight.session import fresh_path, materialize
 from viewsight.sources import files, tables
+from viewsight.streaming.feed import first_viewings, run_first_viewings
 
 
 def daily_usage_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,6 +55,24 @@ def subscriber_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.read_replaced(spark, root, rows.schema)
 
 
+def segment_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The segment of every subscriber on each day from 30 March to 30 April 2022; the last day is added as in daily use."""
+    root, last = fresh_path(spark, "segment_history"), month_period(REBUILT_MONTH)[1]
+    daily = materialize(union_daily_history(spark, base_dir), "daily-history")
+    segments.start(daily, root, month_period(STORED_MONTH)[0] + dt.timedelta(segments.PERIOD_DAYS - 1), last - dt.timedelta(1))
+    segments.add_day(daily, root, last)
+    return segments.read(spark, root)
+
+
+def feed_returning_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers who came back to the live feed 15 days or more after their last viewing, stored as a table that reruns replace."""
+    work = fresh_path(spark, "feed_returns")
+    run_first_viewings(feed_stream(spark, base_dir), f"{work}/first", f"{work}/checkpoint")
+    returns = returning(first_viewings(spark, f"{work}/first"), union_daily_history(spark, base_dir))
+    files.replace_table(returns, f"{work}/returns")
+    return files.read_replaced(spark, f"{work}/returns", returns.schema)
+
+
 def daily_usage_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored daily table after a fresh load of the raw log was merged into it."""
     root = fresh_path(spark, "daily_merged")

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewsight.operators import churn, devices, recommendations
+from viewsight.operators import churn, devices, reach, recommendations
+from viewsight.operators import daily as D
 from viewsight.operators import quality as Q
 from viewsight.operators import rfm as R
 from viewsight.operators.history import in_dates
@@ -38,6 +39,13 @@ def app_recommendations(spark: SparkSession, base_dir: str, month: str = REBUILT
     return recommendations.recommend_apps(rows, apps)
 
 
+def campaign_reach(spark: SparkSession, base_dir: str, month: str = REBUILT_MONTH) -> DataFrame:
+    """Subscribers who watched each category at least once, for every possible campaign period of a month."""
+    start, end = R.month_period(month)
+    cells = D.bounded_totals(D.category_totals(Q.clean_records(tables.view_log(spark, base_dir))))
+    return reach.period_reach(cells, start, end)
+
+
 # --- Expected-result SQL (DuckDB, over views named like the tables) -------
 
 APP_RECOMMENDATIONS_SQL = (
@@ -56,3 +64,14 @@ FROM n u CROSS JOIN apps b LEFT JOIN likeness l ON l.a = u.app AND l.b = b.app
 WHERE NOT EXISTS (SELECT 1 FROM n v WHERE v.Contract = u.Contract AND v.app = b.app)
 GROUP BY u.Contract, b.app"""
 )
+
+CAMPAIGN_REACH_SQL = (
+    VALIDATED_LOG_SQL
+    + """, watched AS (
+  SELECT Contract, Date, unnest([Category, 'All']) AS Category FROM cells WHERE TotalDuration BETWEEN 0 AND 86400
+), x AS (SELECT DISTINCT * FROM watched),
+days AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2022-04-01', DATE '2022-05-01', INTERVAL 1 DAY) t(d))
+SELECT f.d AS from_date, t.d AS to_date, k AS Category, count(DISTINCT Contract) AS contracts, count(Contract) AS contract_days
+FROM days f JOIN days t ON f.d <= t.d CROSS JOIN (SELECT unnest(['Child', 'Movie', 'Relax', 'Sport', 'TV', 'All']) AS k)
+LEFT JOIN x ON x.Category = k AND x.Date BETWEEN f.d AND t.d GROUP BY ALL"""
+)
