@@ -2,8 +2,9 @@
 
 A seed is a mask of word positions: it hashes the words under the mask and ignores
 those between, so a replaced word spoils only some of the hashes around it. The
-three masks together hit every overlap of 8 to 13 words in which four words of
-five agree. Around each hit the item is laid over the document and compared word by word.
+three masks together hit every overlap in which four words of five agree. The seed
+hashes of the benchmark and of the documents are joined; every hash carries the words around it,
+so that each hit is checked word by word without reading a text again.
 """
 
 from __future__ import annotations
@@ -12,19 +13,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from viewsight.llm.bytetext import Chunk, chunks, mix, span_hashes
+from viewsight.llm.bytetext import Chunk, as_long, chunks, mix, span_hashes
+from viewsight.session import materialize
 
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 7), (0, 1, 4, 5, 6))
 OVERLAP_WORDS = 13
 SIMILARITY = 0.8
 SHORTEST_ITEM = 5
 LONGEST_WHOLE = 4 * SHORTEST_ITEM
-ITEM_BYTES = 64 << 20
-FILTER_BITS = 22
+ROWS = 50_000
+ITEM_BYTES = 1 << 20
+
+# The filter of seed hashes: bits for each hash, bits set by each, and its greatest size (64 MB).
+BITS_A_KEY = 32
+PROBES = 4
+MOST_BITS = 1 << 29
 
 
 # Scripts without spaces, by the first two bytes of a character: how many of their characters make about one word.
@@ -79,92 +86,168 @@ def _seed_hashes(words: np.ndarray, owner: np.ndarray, seed: tuple[int, ...]) ->
     return mix(out[at]), at
 
 
-class Items:
-    """Benchmark items indexed by the hashes of their seeds."""
-
-    def __init__(self, table: pa.Table):
-        chunk = Chunk(table)
-        self.ids = chunk.rows.column(0)
-        self.words, owner, _, width = _words(chunk)
-        self.size = np.bincount(owner, minlength=len(chunk))
-        self.start = np.cumsum(self.size) - self.size
-        # In scripts without spaces, as many characters as make that many words.
-        chars = np.bincount(owner, width, len(chunk)) / np.maximum(self.size, 1)
-        self.span = np.minimum(self.size, np.ceil(OVERLAP_WORDS * chars)).astype(np.int64)
-        short = self.size < SHORTEST_ITEM * chars
-        self.need = np.where(self.span < 8, self.span, np.ceil(SIMILARITY * self.span)).astype(np.int64)
-        keys, at = (np.concatenate(x) for x in zip(*(_seed_hashes(self.words, owner, seed) for seed in SEEDS)))
-        keys, at = keys[~short[owner[at]]], at[~short[owner[at]]]
-        order = np.argsort(keys)
-        self.keys, self.at, self.item = keys[order], at[order], owner[at[order]]
-        self.known = np.zeros(1 << FILTER_BITS, bool)
-        self.known[keys >> np.uint64(64 - FILTER_BITS)] = True
-        whole, first = _whole_hashes(self.words, owner)
-        whole, item = whole[short[owner[first]]], owner[first][short[owner[first]]]
-        order = np.argsort(whole)
-        self.whole, self.whole_item = whole[order], item[order]
-
-    def overlaps(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(document, item, share of equal words in their best overlap) of a chunk, once for each pair."""
-        words, owner, starts, _ = _words(chunk)
-        found = [np.zeros((0, 3), np.int64)]
-        for seed in SEEDS:
-            keys, at = _seed_hashes(words, owner, seed)
-            maybe = self.known[keys >> np.uint64(64 - FILTER_BITS)]
-            keys, at = keys[maybe], at[maybe]
-            low, high = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
-            times = high - low
-            hit = np.repeat(low - (np.cumsum(times) - times), times) + np.arange(times.sum())
-            at = np.repeat(at, times)
-            found.append(np.stack([owner[at], self.item[hit], at - self.at[hit]], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        share = np.concatenate([np.zeros(0)] + [self._compare(pairs[i : i + 10_000], words, owner) for i in range(0, len(pairs), 10_000)])
-        kept = np.flatnonzero(share > 0)
-        kept = kept[np.lexsort((-share[kept], pairs[kept, 1], pairs[kept, 0]))]
-        first = np.append(True, np.any(pairs[kept[1:], :2] != pairs[kept[:-1], :2], axis=1))[: len(kept)]
-        short = self._whole(chunk, words, owner, starts)
-        pairs = np.concatenate([pairs[kept[first], :2], short])
-        return pairs[:, 0], pairs[:, 1], np.append(share[kept[first]], np.ones(len(short)))
-
-    def _whole(self, chunk: Chunk, words: np.ndarray, owner: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """(document, item) of the short items that are a whole line or document."""
-        found = [np.zeros((0, 2), np.int64)]
-        if len(self.whole):
+def _words_around(words: np.ndarray, owner: np.ndarray, at: np.ndarray, reach: int, outside: int) -> pa.Array:
+    """For each position, 32 bits of the hash of the word there and of `reach` - 1 words on both sides, as bytes.
+
+    Places beyond the text are `outside`, which is no word's value.
+    """
+    place = at[:, None] + np.arange(1 - reach, reach)
+    inside = (place >= 0) & (place < len(words))
+    place[~inside] = 0
+    inside &= owner[place] == owner[at][:, None]
+    around = np.where(inside, (words[place] >> np.uint64(32)).astype(np.uint32) | np.uint32(2), np.uint32(outside))
+    return _binary(around)
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def _item_sizes(chunk: Chunk, owner: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each item the words of a passage, how many of them must be equal, and whether it only counts as a whole line or document."""
+    size = np.bincount(owner, minlength=len(chunk))
+    # In scripts without spaces, as many characters as make that many words.
+    chars = np.bincount(owner, width, len(chunk)) / np.maximum(size, 1)
+    span = np.minimum(size, np.ceil(OVERLAP_WORDS * chars)).astype(np.int32)
+    need = np.where(span < 8, span, np.ceil(SIMILARITY * span)).astype(np.int32)
+    return span, need, size < SHORTEST_ITEM * chars
+
+
+def _longest_passage(benchmark: DataFrame) -> int:
+    """Words of the longest passage that any item asks for."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            _, owner, _, width = _words(chunk)
+            yield pa.RecordBatch.from_arrays([pa.array(_item_sizes(chunk, owner, width)[0], pa.int32())], names=["span"])
+
+    return benchmark.select("text").mapInArrow(run, "span int").agg(F.max("span")).first()[0] or 0
+
+
+def _item_seeds(benchmark: DataFrame, reach: int) -> DataFrame:
+    """The seeds of all items with the words around them; a short item has one hash of all its words, and a `span` of 0."""
+    schema = T.StructType([
+        T.StructField("key", T.LongType()), T.StructField("item_id", benchmark.schema["item_id"].dataType), T.StructField("span", T.IntegerType()),
+        T.StructField("need", T.IntegerType()), T.StructField("item_words", T.BinaryType()),
+    ])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, limit=ITEM_BYTES):
+            words, owner, _, width = _words(chunk)
+            span, need, short = _item_sizes(chunk, owner, width)
+            span, need = np.where(short, 0, span), np.where(short, 0, need)
+            whole, first = _whole_hashes(words, owner)
+            found = [(whole[short[owner[first]]], first[short[owner[first]]])]
+            for seed in SEEDS:
+                keys, at = _seed_hashes(words, owner, seed)
+                found.append((keys[~short[owner[at]]], at[~short[owner[at]]]))
+            for keys, at in found:
+                for i in range(0, len(keys), ROWS):
+                    part = at[i : i + ROWS]
+                    item = owner[part]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(as_long(keys[i : i + ROWS])), chunk.rows.column(0).take(pa.array(item)), pa.array(span[item], pa.int32()),
+                        pa.array(need[item], pa.int32()), _words_around(words, owner, part, reach, 1),
+                    ], names=schema.names)
+
+    return benchmark.select("item_id", "text").mapInArrow(run, schema)
+
+
+class KeyFilter:
+    """A Bloom filter of the keys of a table, of at most MOST_BITS bits: it passes every key and few other values.
+
+    Spark sets the bits; with more than MOST_BITS / BITS_A_KEY keys it passes more other values, which the join then drops.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self.bits = min(MOST_BITS, max(1 << 15, 1 << int(keys.count() * BITS_A_KEY).bit_length()))
+        low, high = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("key", 32)
+
+        def bit(probe: int) -> Column:
+            return (low + high * F.lit(probe)).bitwiseAND(F.lit(self.bits - 1)) + 1
+
+        places = keys.select(F.explode(F.array(*map(bit, range(PROBES)))).alias("bit"))
+        parts = places.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("set"))
+        self.set = np.zeros(self.bits >> 3, np.uint8)
+        for part, found in parts.toLocalIterator():
+            self.set[(part - 1) << 12 : part << 12] = np.frombuffer(found, np.uint8)
+
+    def passed(self, keys: np.ndarray) -> np.ndarray:
+        """Positions of the values that may be keys."""
+        at = np.arange(len(keys))
+        for probe in range(PROBES):
+            bit = ((keys & np.uint64(0xFFFFFFFF)) + (keys >> np.uint64(32)) * np.uint64(probe)) & np.uint64(self.bits - 1)
+            hit = (self.set[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+            keys, at = keys[hit], at[hit]
+        return at
+
+
+def _document_seeds(docs: DataFrame, items: DataFrame, reach: int) -> DataFrame:
+    """The seeds of documents, and their whole lines and texts, that pass the filter of the items' keys; `docs` has an id and `text`."""
+    known = docs.sparkSession.sparkContext.broadcast(KeyFilter(items.select("key")))
+    schema = T.StructType([T.StructField("key", T.LongType()), docs.schema[0], T.StructField("doc_words", T.BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words, owner, starts, _ = _words(chunk)
             line = np.searchsorted(np.flatnonzero(chunk.data == 10), starts) + owner
-            for group in (owner, line):
-                keys, at = _whole_hashes(words, group)
-                low, high = (np.searchsorted(self.whole, keys, side) for side in ("left", "right"))
-                times = high - low
-                hit = np.repeat(low - (np.cumsum(times) - times), times) + np.arange(times.sum())
-                found.append(np.stack([owner[np.repeat(at, times)], self.whole_item[hit]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def _compare(self, pairs: np.ndarray, words: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        """Share of equal words in the best stretch of each (document, item, shift), or 0 if too few are equal."""
-        doc, item, shift = pairs.T
-        size = self.size[item]
-        start = np.cumsum(size) - size
-        within = np.arange(size.sum()) - np.repeat(start, size)
-        own = within + np.repeat(self.start[item], size)
-        other = own + np.repeat(shift, size)
-        inside = (other >= 0) & (other < len(words))
-        other = np.where(inside, other, 0)
-        equal = inside & (owner[other] == np.repeat(doc, size)) & (words[other] == self.words[own])
-        sums = np.concatenate([[0], np.cumsum(equal)])
-        span = np.repeat(self.span[item], size)
-        fits = within + span <= np.repeat(size, size)
-        at = np.arange(len(equal))
-        best = np.maximum.reduceat(np.where(fits, sums[np.where(fits, at + span, at)] - sums[at], 0), start)
-        return np.where(best >= self.need[item], best / self.span[item], 0)
-
-
-def _indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
-    """The benchmark as indexes of at most about ITEM_BYTES of text each, however large it is."""
-    items = benchmark.select("item_id", "text")
-    slices = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES + 1
-    for i in range(slices):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == i)
-        yield benchmark.sparkSession.sparkContext.broadcast(Items(part.toArrow()))
+            for find, *more in [(_seed_hashes, owner, seed) for seed in SEEDS] + [(_whole_hashes, owner), (_whole_hashes, line)]:
+                keys, at = find(words, *more)
+                maybe = known.value.passed(keys)
+                keys, at = keys[maybe], at[maybe]
+                for i in range(0, len(keys), ROWS):
+                    part = at[i : i + ROWS]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(as_long(keys[i : i + ROWS])), chunk.rows.column(0).take(pa.array(owner[part])), _words_around(words, owner, part, reach, 0),
+                    ], names=schema.names)
+
+    return docs.mapInArrow(run, schema)
+
+
+def _best_shares(own: np.ndarray, other: np.ndarray, span: np.ndarray, need: np.ndarray) -> np.ndarray:
+    """Share of equal words in the best passage around each hit, or 0 if too few are equal. A span of 0 needs no words.
+
+    A passage that runs over the end of an item has no more equal words than one moved back into it.
+    """
+    reach = (own.shape[1] + 1) // 2
+    sums = np.zeros((len(own), own.shape[1] + 1), np.int32)
+    np.cumsum(own == other, axis=1, out=sums[:, 1:])
+    row, best = np.arange(len(own)), np.zeros(len(own), np.int32)
+    for before in range(int(span.max(initial=0))):
+        fits = before < span
+        first = reach - 1 - before
+        best = np.maximum(best, np.where(fits, sums[row, np.where(fits, first + span, 0)] - sums[:, first], 0))
+    return np.where(span == 0, 1.0, np.where(best >= need, best / np.maximum(span, 1), 0.0))
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(id, item_id, similarity) of the overlaps around each hit, pairs repeated; `docs` has an id and `text`."""
+    reach = max(1, _longest_passage(benchmark))
+    items = materialize(_item_seeds(benchmark, reach), "benchmark-seeds")
+    hits = _document_seeds(docs, items, reach).join(items, "key").drop("key")
+    schema = T.StructType([docs.schema[0], items.schema["item_id"], T.StructField("similarity", T.DoubleType())])
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            own, other = (_matrix(batch.column(batch.schema.get_field_index(name)), 2 * reach - 1) for name in ("item_words", "doc_words"))
+            span, need = (np.asarray(batch.column(batch.schema.get_field_index(name))) for name in ("span", "need"))
+            share = _best_shares(own, other, span, need)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(batch.schema.get_field_index("item_id")), pa.array(share)], names=schema.names
+            ).filter(pa.array(share > 0))
+
+    return hits.mapInArrow(check, schema)
+
+
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    """What `_binary` made of a matrix of 32-bit values."""
+    _, offsets, data = column.buffers()
+    first = np.frombuffer(offsets, np.int32)[column.offset]
+    return np.frombuffer(data, np.uint32, len(column) * width, int(first)).reshape(len(column), width)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -175,37 +258,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     not count. Items of 5 to 7 words must be there unchanged. Shorter ones are ordinary phrases
     within a text, and count where they are a whole line or document. In scripts without spaces
     words are counted by characters: 2 make a word in Chinese and Japanese, 4 in Thai, Lao, Khmer
-    and Burmese. Null texts overlap with nothing.
+    and Burmese. Null texts overlap with nothing. Each pair of ids is one row with its best overlap,
+    also where several rows of a table have the same id or none.
     """
-    kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, similarity double"
-
-    def search(index: Broadcast) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                doc, item, share = index.value.overlaps(chunk)
-                ids = index.value.ids.take(pa.array(item))
-                yield pa.RecordBatch.from_arrays(
-                    [chunk.rows.column(0).take(pa.array(doc)), ids.combine_chunks() if isinstance(ids, pa.ChunkedArray) else ids, pa.array(share)],
-                    names=["doc_id", "item_id", "similarity"],
-                )
-
-        return docs.select("doc_id", "text").mapInArrow(run, kinds)
-
-    first, *rest = map(search, _indexes(benchmark))
-    for more in rest:
-        first = first.union(more)
-    return first
+    return _overlaps(docs.select("doc_id", "text"), benchmark).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no passage of the benchmark, as `benchmark_overlaps` defines it, unchanged."""
-    for index in _indexes(benchmark):
-
-        def run(batches: Iterator[pa.RecordBatch], index: Broadcast = index) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                clean = np.ones(len(chunk), bool)
-                clean[index.value.overlaps(chunk)[0]] = False
-                yield chunk.rows.filter(pa.array(clean))
+    """The documents that hold no passage of the benchmark, as `benchmark_overlaps` defines it, unchanged.
 
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+    Rows are told apart by their text, so repeated and missing ids do no harm. The digests of the texts found are
+    stored first: while they are few, Spark broadcasts them and the documents are not shuffled.
+    """
+    digest = F.unhex(F.md5(F.col("text").cast("binary")))
+    found = materialize(_overlaps(docs.select(digest.alias("digest"), "text"), benchmark).select("digest").distinct(), "benchmark-leaks")
+    return docs.join(found, digest == found["digest"], "left_anti")
