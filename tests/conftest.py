@@ -62,3 +62,11 @@ def mid_dir() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="viewsight-test-", dir="/tmp")
+
+
+@pytest.fixture()
+def small_broadcasts(spark):
+    """A join that would broadcast 4 MB or more fails."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")

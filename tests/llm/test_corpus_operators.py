@@ -120,6 +120,11 @@ def test_simhash_links_equal_brute_force(spark):
         assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_variants_of_fingerprints_are_not_broadcast(spark, small_broadcasts):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    assert all(r.component_id == r.doc_id for r in simhash.near_duplicates(docs).collect())
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200), (101, 100)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

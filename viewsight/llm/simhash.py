@@ -91,14 +91,16 @@ def links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     """Pairs of different fingerprints (a, b: their ids) at most `max_distance` bits apart.
 
     `prints` has an id and a distinct `fingerprint` in each row. Each pair comes once,
-    from the first variant that both have.
+    from the first variant that both have. The join is a sort-merge join at any size:
+    Spark's estimate leaves out that each row becomes one for each of its variants, so it
+    would broadcast a table far larger than its threshold.
     """
     keyed = prints.select("id", "fingerprint", F.explode(_variants(max_distance)).alias("key"))
     x, y = keyed.alias("x"), keyed.alias("y")
     difference = F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))
     near = (F.col("x.id") < F.col("y.id")) & (F.bit_count(difference) <= max_distance)
     first = F.shiftrightunsigned("x.key", 56) == _first_common_key(difference, max_distance)
-    return x.join(y, (F.col("x.key") == F.col("y.key")) & near & first).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    return x.join(y.hint("merge"), (F.col("x.key") == F.col("y.key")) & near & first).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
