@@ -108,6 +108,11 @@ def test_copy_stage_keeps_the_first_of_each_group(spark):
     assert {r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()} == {3, 9, None, 11}
 
 
+def test_copy_stage_keeps_many_different_documents_without_a_large_broadcast(spark, small_broadcasts):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.sha2((F.col("id") % 4000).cast("string"), 256).alias("text"))
+    assert sorted(r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == list(range(4000))
+
+
 def test_benchmark_stage_drops_documents_by_their_text(spark, scratch):
     passage = " ".join(f"q{i}" for i in range(20))
     spark.createDataFrame([(1, passage), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
