@@ -113,6 +113,12 @@ def test_copy_stage_keeps_many_different_documents_without_a_large_broadcast(spa
     assert sorted(r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == list(range(4000))
 
 
+def test_copy_stage_broadcasts_nothing_with_a_row_for_each_document(spark, small_broadcasts):
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1k")
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    assert sorted(r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == list(range(300))
+
+
 def test_benchmark_stage_drops_documents_by_their_text(spark, scratch):
     passage = " ".join(f"q{i}" for i in range(20))
     spark.createDataFrame([(1, passage), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")

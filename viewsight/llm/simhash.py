@@ -111,9 +111,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     links, the document itself included. Documents with one fingerprint are
     one node, so copies are never paired. Texts without words are linked like
     any others. Rows without a `doc_id` get a component from rows that have one, or null.
+    The joins that name components are sort-merge joins at any size: both of their sides
+    may have a row for every document, which compressed files make look small enough to broadcast.
     """
     prints = materialize(fingerprints(docs, shingle), "fingerprints")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprint-nodes")
     parts = connected_components(links(nodes.where("id is not null"), max_distance))
-    named = nodes.join(parts, nodes.id == parts.node, "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = nodes.join(parts.hint("merge"), nodes.id == parts.node, "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
